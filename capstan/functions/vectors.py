@@ -1,0 +1,36 @@
+"""Vector expressions: squared distances and nearest-centroid search, all JVM-side.
+
+Centroid sets are small (k rows of d values), so they travel as one array column
+that is attached to every vector row through a one-row broadcast; the distance to
+every centroid is then an array expression on the row, with no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def squared_distance(a: Column, b: Column) -> Column:
+    """Squared Euclidean distance in float64 between two equal-length arrays."""
+    return F.aggregate(
+        F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) *
+                   (x.cast("double") - y.cast("double"))),
+        F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+
+
+def nearest(vector: Column, centroids: Column) -> Column:
+    """struct(distance, cluster_id) of the closest centroid; ties to the lowest id.
+
+    ``centroids`` is array<struct<cluster_id:int, centroid:array<double>>>.
+    """
+    candidates = F.transform(
+        centroids,
+        lambda c: F.struct(squared_distance(vector, c["centroid"]).alias("distance"),
+                           c["cluster_id"].alias("cluster_id")))
+    return F.array_min(candidates)
+
+
+def is_zero(vector: Column) -> Column:
+    """True when every value of the array is 0."""
+    return F.forall(vector, lambda x: x == 0)
