@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capstan.functions.keys import coin
 from capstan.operators import captions as cap
 from capstan.operators import clustering as km
+from capstan.operators import images as img
+from capstan.operators import inference as inf
 from capstan.operators import prompts as pr
 from capstan.operators import renders as rd
 from capstan.operators import reports as rep
 from capstan.operators import sampling as smp
+from capstan.operators import validation as val
+from capstan.plans import jobs
+from capstan.session import new_work_dir
+from capstan.sources.assignments_csv import read_assignments_csv, write_assignments_csv
 from capstan.sources.corpus import scan_corpus
 from capstan.sources.labels import label_dictionary as _label_dictionary
 from capstan.sources.tables import read_table, table_path
@@ -360,3 +367,160 @@ def cluster_vectors_sample(spark: SparkSession, root: str, n: int = SAMPLE_SIZE,
     sample = smp.seeded_sample(usable, n, seed)
     fit = km.kmeans_fit(sample, k, starts, seed)
     return km.assign(sample, fit.centroids).select("caption_id", "cluster_id", "distance")
+
+
+# ---------------------------------------------------------------- validation, images
+
+def record_validate(spark: SparkSession, root: str) -> DataFrame:
+    """The first fault (or null) of every annotation in both layouts."""
+    return val.record_validate(nested_corpus(spark, root), "nested").unionByName(
+        val.record_validate(list_corpus(spark, root), "list"))
+
+
+def record_quarantine(spark: SparkSession, root: str, abort: bool = False) -> DataFrame:
+    """Write valid and quarantined annotations per layout; rows per outcome."""
+    work = new_work_dir(spark, "quarantine")
+    return jobs.record_quarantine(nested_corpus(spark, root), "nested", work, abort) \
+        .unionByName(jobs.record_quarantine(list_corpus(spark, root), "list", work, abort))
+
+
+def training_rows(spark: SparkSession, root: str, n: int = TRAINING_SAMPLE_SIZE,
+                  seed: int = SEED) -> DataFrame:
+    """The valid annotations among a seeded sample of n."""
+    return jobs.training_rows(nested_corpus(spark, root), "nested", n, seed)
+
+
+def epoch_batches(spark: SparkSession, root: str, epochs: int = 3, batch_size: int = 8,
+                  seed: int = SEED) -> DataFrame:
+    """Shuffled batches of 8 per epoch over the training rows, with flips."""
+    rows = training_rows(spark, root, seed=seed)
+    return smp.epoch_batches(rows, epochs, batch_size, seed)
+
+
+def _dimensions(corpus, layout):
+    return img.image_dimensions(corpus).select(F.lit(layout).alias("layout"), "*")
+
+
+def image_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Byte length, decodability, size and channels of every stored image."""
+    return _dimensions(nested_corpus(spark, root), "nested").unionByName(
+        _dimensions(list_corpus(spark, root), "list"))
+
+
+def crop_geometry(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled size and centre-crop offsets of every decodable image."""
+    return img.crop_geometry(image_dimensions(spark, root)).select(
+        "layout", "image_id", "width", "height", "scaled_width", "scaled_height",
+        "crop_left", "crop_top")
+
+
+def tensor_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded RGB pixels of every decodable image, scaled to [-1, 1]."""
+    return img.tensor_scale(nested_corpus(spark, root))
+
+
+def image_preprocess(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """3 x 256 x 256 training tensors of the images used by the training rows."""
+    corpus = nested_corpus(spark, root)
+    used = training_rows(spark, root, seed=seed).select("image_id").distinct()
+    images = (img.representative_images(corpus).join(used, "image_id")
+              .withColumn("flip", coin(seed, F.lit("flip"), F.lit(0),
+                                            F.col("image_id"))))
+    return img.image_preprocess(images)
+
+
+def token_pad(spark: SparkSession, root: str) -> DataFrame:
+    """Stored token ids cut or padded to 77 with markers and an attention mask."""
+    ids = (nested_corpus(spark, root)
+           .select("caption_id", F.col("sentences.token_ids").alias("content_ids"))
+           .dropDuplicates(["caption_id"])
+           .filter(F.col("content_ids").isNotNull()))
+    return inf.token_pad(ids).select("caption_id", "content_tokens", "input_ids",
+                                     "attention_mask")
+
+
+def tokenize_captions(spark: SparkSession, root: str) -> DataFrame:
+    """Captions tokenised by the default word tokenizer, padded to 77."""
+    return inf.tokenize_captions(caption_extract_nested(spark, root))
+
+
+def embed_captions(spark: SparkSession, root: str) -> DataFrame:
+    """One vector per non-null caption from the default sentence encoder."""
+    return inf.embed_captions(caption_extract_nested(spark, root))
+
+
+# ---------------------------------------------------------------- jobs
+
+def cluster_captions(spark: SparkSession, root: str, layout: str = "nested",
+                     n: int = SAMPLE_SIZE, k: int = CLUSTERS, starts: int = STARTS,
+                     seed: int = SEED) -> DataFrame:
+    """Sample, embed and cluster captions; write the assignments CSV and sizes."""
+    corpus = nested_corpus(spark, root) if layout == "nested" else list_corpus(spark, root)
+    run = jobs.cluster_captions(jobs.eligible_captions(corpus, layout),
+                                new_work_dir(spark, "cluster-captions"),
+                                n=n, k=k, starts=starts, seed=seed)
+    return run.assignments
+
+
+def assignments_csv_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the assignments table as the exchange CSV and read it back."""
+    path = new_work_dir(spark, "assignments-csv") + "/assignments"
+    write_assignments_csv(assignments_table(spark, root), path)
+    return read_assignments_csv(spark, path)
+
+
+def training_examples(spark: SparkSession, root: str, epochs: int = 1,
+                      seed: int = SEED) -> DataFrame:
+    """Write training examples, image tensors and batches; return the batch plan
+    joined to the tokenised examples (tensors are stored per image)."""
+    tables = jobs.training_examples(nested_corpus(spark, root),
+                                    new_work_dir(spark, "training"), epochs=epochs,
+                                    seed=seed)
+    return tables.batches.join(tables.examples, "caption_id").select(
+        "epoch", "batch_id", "pos", "caption_id", "image_id", "flip", "content_tokens",
+        "input_ids", "attention_mask")
+
+
+def training_feature_cache(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Frozen-encoder features for every training example, stored once."""
+    work = new_work_dir(spark, "features")
+    tables = jobs.training_examples(nested_corpus(spark, root), work, seed=seed)
+    return jobs.training_feature_cache(tables, work)
+
+
+def generate_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Render the checkpoint comparison requests, one model load per checkpoint and task."""
+    requests = jobs.checkpoint_requests(checkpoint_sweep(spark, root))
+    return inf.generate_batch(requests)
+
+
+def prompt_matrix_render(spark: SparkSession, root: str) -> DataFrame:
+    """Render the prompt matrix under its matrix file names."""
+    requests = jobs.matrix_requests(pr.prompt_matrix(_parts(spark, root), keep_style=True))
+    return jobs.render(requests, new_work_dir(spark, "matrix-render"))
+
+
+def prompt_product_render(spark: SparkSession, root: str) -> DataFrame:
+    """Render every combination as all_combo files, five per grid row."""
+    requests = jobs.combo_requests(prompt_product(spark, root))
+    out = jobs.render(requests, new_work_dir(spark, "combo-render"))
+    return out.join(requests.select("request_id", "grid_row", "grid_col"), "request_id")
+
+
+def prompt_list_render(spark: SparkSession, root: str) -> DataFrame:
+    """Render the prompt list as specific files, two per grid row."""
+    requests = jobs.list_requests(prompt_list_requests(spark, root))
+    out = jobs.render(requests, new_work_dir(spark, "list-render"))
+    return out.join(requests.select("request_id", "grid_row", "grid_col"), "request_id")
+
+
+def checkpoint_evolution_render(spark: SparkSession, root: str) -> DataFrame:
+    """Render the comparison prompts with every saved checkpoint."""
+    requests = jobs.checkpoint_requests(checkpoint_sweep(spark, root))
+    return jobs.render(requests, new_work_dir(spark, "checkpoint-render"))
+
+
+def parameter_sweep_render(spark: SparkSession, root: str) -> DataFrame:
+    """Render the parameter sweep into a resumable results folder."""
+    results = new_work_dir(spark, "sweep-render") + "/results"
+    return jobs.sweep_render(generation_requests(spark, root), results)
