@@ -26,6 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from capstan.functions import png
@@ -116,16 +117,15 @@ def _chunks(values: list, size: int):
         yield values[start:start + size]
 
 
-def embed_captions(captions: DataFrame, model_factory: Callable = HashingSentenceEncoder,
-                   batch_size: int = EMBED_BATCH, text_col: str = "caption",
-                   key_col: str = "caption_id") -> DataFrame:
-    """One vector per row with a non-null text: key, embedding array<float>.
+def embedding_udf(model_factory: Callable = HashingSentenceEncoder,
+                  batch_size: int = EMBED_BATCH):
+    """An Arrow-batched UDF: text -> array<float> vector from the supplied model.
 
     The model is created once per task and fed ``batch_size`` texts at a time; the
     last, partial batch is encoded too.
     """
 
-    @pandas_udf("array<float>")
+    @pandas_udf(T.ArrayType(T.FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = model_factory()
         for texts in batches:
@@ -134,6 +134,14 @@ def embed_captions(captions: DataFrame, model_factory: Callable = HashingSentenc
                        for v in np.asarray(model.encode(chunk), dtype=np.float32)]
             yield pd.Series([v.tolist() for v in vectors], dtype="object")
 
+    return encode
+
+
+def embed_captions(captions: DataFrame, model_factory: Callable = HashingSentenceEncoder,
+                   batch_size: int = EMBED_BATCH, text_col: str = "caption",
+                   key_col: str = "caption_id") -> DataFrame:
+    """One vector per row with a non-null text: key, embedding array<float>."""
+    encode = embedding_udf(model_factory, batch_size)
     rows = captions.filter(F.col(text_col).isNotNull())
     return rows.select(key_col, encode(F.col(text_col)).alias("embedding"))
 
@@ -142,7 +150,7 @@ def content_ids(captions: DataFrame, tokenizer_factory: Callable = HashingWordTo
                 text_col: str = "caption") -> DataFrame:
     """Adds ``content_ids``: the tokenizer's ids for each non-null text, no markers."""
 
-    @pandas_udf("array<bigint>")
+    @pandas_udf(T.ArrayType(T.LongType()))
     def tokenize(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = tokenizer_factory()
         for texts in batches:

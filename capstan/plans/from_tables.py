@@ -27,6 +27,7 @@ from capstan.sources.assignments_csv import read_assignments_csv, write_assignme
 from capstan.sources.corpus import scan_corpus
 from capstan.sources.labels import label_dictionary as _label_dictionary
 from capstan.sources.tables import read_table, table_path
+from capstan.streaming import jobs as st
 
 # Defaults of the clustering and preview jobs.
 SAMPLE_SIZE = 50_000
@@ -524,3 +525,71 @@ def parameter_sweep_render(spark: SparkSession, root: str) -> DataFrame:
     """Render the parameter sweep into a resumable results folder."""
     results = new_work_dir(spark, "sweep-render") + "/results"
     return jobs.sweep_render(generation_requests(spark, root), results)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark, purpose):
+    work = new_work_dir(spark, purpose)
+    return work, f"{work}/out", f"{work}/checkpoint"
+
+
+def stream_captions(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Captions extracted from the nested corpus read as a stream."""
+    _, out, chk = _stream_dirs(spark, "stream-captions")
+    return st.stream_captions(spark, root, out, chk, file_glob="caption_records.parquet",
+                              limit=limit).select("caption_id", "image_id", "caption")
+
+
+def stream_embed(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors for captions arriving from the nested corpus stream."""
+    _, out, chk = _stream_dirs(spark, "stream-embed")
+    return st.stream_embed(spark, root, out, chk, file_glob="caption_records.parquet") \
+        .select("caption_id", "embedding")
+
+
+def stream_validate_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Validation of both corpus layouts read as streams."""
+    work = new_work_dir(spark, "stream-validate")
+    nested = st.stream_validate_quarantine(
+        spark, root, f"{work}/nested", f"{work}/nested-checkpoint", layout="nested",
+        file_glob="caption_records.parquet")
+    listed = st.stream_validate_quarantine(
+        spark, root, f"{work}/list", f"{work}/list-checkpoint", layout="list",
+        file_glob="caption_lists.parquet")
+    return nested.unionByName(listed)
+
+
+def stream_assign_clusters(spark: SparkSession, root: str, k: int = CLUSTERS) -> DataFrame:
+    """Running sizes of fixed centroids as vectors arrive."""
+    usable = km.usable_vectors(_vectors(spark, root))
+    centroids = km.lowest_id_centroids(usable, k)
+    if not centroids:
+        raise km.EmptyInput("no usable vectors")
+    _, out, chk = _stream_dirs(spark, "stream-assign")
+    return st.stream_assign_clusters(spark, root, out, chk, centroids,
+                                     file_glob="caption_vectors.parquet")
+
+
+def stream_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Running rows per cluster as assignment rows arrive."""
+    _, out, chk = _stream_dirs(spark, "stream-sizes")
+    return st.stream_cluster_sizes(spark, root, out, chk,
+                                   file_glob="caption_clusters.parquet")
+
+
+def stream_render_index(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every generated file, maintained from a stream."""
+    _, out, chk = _stream_dirs(spark, "stream-renders")
+    return st.stream_render_index(spark, root, out, chk, file_glob="render_outputs.parquet")
+
+
+def cluster_captions_streaming(spark: SparkSession, root: str, layout: str = "nested",
+                               n: int = SAMPLE_SIZE, k: int = CLUSTERS,
+                               starts: int = STARTS, seed: int = SEED) -> DataFrame:
+    """First n arriving captions, embedded as they arrive, then clustered once."""
+    glob = "caption_records.parquet" if layout == "nested" else "caption_lists.parquet"
+    run = st.cluster_captions_streaming(spark, root, new_work_dir(spark, "stream-cluster"),
+                                        layout=layout, file_glob=glob, n=n, k=k,
+                                        starts=starts, seed=seed)
+    return run.assignments
