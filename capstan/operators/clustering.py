@@ -2,28 +2,31 @@
 
 Vectors arrive as ``caption_id, embedding array<float>``. A usable vector is one row
 per caption_id, non-null and of the table's common length. Centroid sets are small
-(k x d values): they are shipped to tasks as one constant column, so assigning a
-vector is an array expression on its own row, with no join and no shuffle. New
-means are per-cluster ``Summarizer`` aggregates, combined map-side, so a dominant
-cluster never concentrates rows in one task; only k means reach the driver.
+(k x d values) and travel to the tasks with the plan. Assignment runs inside Arrow
+batches with numpy (distances in float64, exact ties to the lowest index), adding
+``cluster_id`` and ``distance`` to each row and passing every other column through
+untouched, so no join or shuffle is needed. New means are per-cluster weighted
+``Summarizer`` aggregates of per-batch partial means, combined map-side, so a
+dominant cluster never concentrates rows in one task; only k means per start reach
+the driver. All random starts advance together, one pass over the data per
+iteration.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from capstan.functions.vectors import nearest
-
-CENTROID_TYPE = "array<struct<cluster_id:int,centroid:array<double>>>"
-
+from capstan.functions.keys import seeded_hash
 
 class EmptyInput(ValueError):
     """No usable vector to cluster."""
@@ -70,31 +73,62 @@ def usable_vectors(vectors: DataFrame, length: int | None = None) -> DataFrame:
                           & (F.size("embedding") == F.lit(length)))
 
 
-def centroid_column(centroids: list[list[float]]) -> Column:
-    """A constant array<struct<cluster_id, centroid>> column holding ``centroids``.
-
-    The JSON literal is folded into a constant when the plan is optimised, so each
-    task receives it once with the plan.
-    """
-    payload = json.dumps([{"cluster_id": i, "centroid": [float(v) for v in c]}
-                          for i, c in enumerate(centroids)])
-    return F.from_json(F.lit(payload), CENTROID_TYPE)
-
-
 def lowest_id_centroids(usable: DataFrame, k: int = 50) -> list[list[float]]:
     """The vectors of the k lowest caption_ids, in caption_id order (k rows only)."""
     rows = usable.orderBy("caption_id").limit(k).select("embedding").collect()
     return [[float(v) for v in r[0]] for r in rows]
 
 
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    """A list<float> Arrow column of equal-length vectors as an (n, d) float64 array."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    n = len(vectors)
+    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(n, -1) if n else flat.reshape(0, 0)
+
+
+def nearest_centroids(matrix: np.ndarray, centroids: np.ndarray):
+    """(index, squared distance) of the closest centroid per row; ties to the lowest.
+
+    Candidates come from the fast expanded form |x|^2 + |c|^2 - 2 x.c (one matrix
+    product); every centroid within rounding distance of the best candidate is then
+    re-scored exactly as sum((x - c)^2), so the choice and the distance are exact.
+    """
+    n = matrix.shape[0]
+    if n == 0:
+        return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.float64)
+    x2 = np.einsum("nd,nd->n", matrix, matrix)
+    c2 = np.einsum("kd,kd->k", centroids, centroids)
+    approx = x2[:, None] + c2[None, :] - 2.0 * (matrix @ centroids.T)
+    slack = 1e-9 * (x2[:, None] + c2.max()) + 1e-12
+    close = approx <= approx.min(axis=1, keepdims=True) + slack
+    rows, cols = np.nonzero(close)
+    diff = matrix[rows] - centroids[cols]
+    exact = np.full(approx.shape, np.inf)
+    exact[rows, cols] = np.einsum("nd,nd->n", diff, diff)
+    best = np.argmin(exact, axis=1).astype(np.int32)
+    return best, exact[np.arange(n), best]
+
+
 def assign(usable: DataFrame, centroids: list[list[float]],
            vector_col: str = "embedding") -> DataFrame:
-    """Each vector with its nearest centroid (ties to the lowest id) and the distance."""
-    best = nearest(F.col(vector_col), centroid_column(centroids))
-    return (usable.withColumn("_best", best)
-            .withColumn("cluster_id", F.col("_best.cluster_id"))
-            .withColumn("distance", F.col("_best.distance"))
-            .drop("_best"))
+    """Each row with its nearest centroid (``cluster_id``, ties to the lowest id) and the
+    squared distance (``distance``); every other column passes through unchanged."""
+    matrix_c = np.asarray(centroids, dtype=np.float64)
+    schema = T.StructType(usable.schema.fields + [
+        T.StructField("cluster_id", T.IntegerType()),
+        T.StructField("distance", T.DoubleType())])
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, dist = nearest_centroids(
+                _as_matrix(batch.column(vector_col)), matrix_c)
+            yield pa.RecordBatch.from_arrays(
+                list(batch.columns) + [pa.array(best, pa.int32()), pa.array(dist)],
+                names=list(batch.schema.names) + ["cluster_id", "distance"])
+
+    return usable.mapInArrow(kernel, schema)
 
 
 def cluster_means(assigned: DataFrame, vector_col: str = "embedding") -> DataFrame:
@@ -146,62 +180,133 @@ class KMeansFit:
     k: int
 
 
-def _collect_means(means: DataFrame) -> dict[int, list[float]]:
-    return {r["cluster_id"]: list(r["centroid"])
-            for r in means.select("cluster_id", "centroid").collect()}
-
-
-def lloyd(usable: DataFrame, centroids: list[list[float]], max_iter: int = 300
-          ) -> tuple[list[list[float]], float]:
-    """Run assignment/mean steps until the centroids stop moving.
-
-    Returns the fixed point (clusters that lost all members are dropped) and its
-    cost. At the fixed point every vector is nearest to its own cluster's mean.
-    """
-    current = [list(c) for c in centroids]
-    for _ in range(max_iter):
-        means = _collect_means(cluster_means(assign(usable, current)))
-        updated = [means[i] for i in sorted(means)]
-        if updated == current:
-            break
-        current = updated
-    cost_row = assignment_cost(assign(usable, current)).first()
-    return current, float(cost_row["total_cost"] or 0.0)
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("start", T.IntegerType()), T.StructField("cluster_id", T.IntegerType()),
+    T.StructField("members", T.LongType()), T.StructField("cost", T.DoubleType()),
+    T.StructField("total", T.ArrayType(T.DoubleType()))])
+
+
+def _partial_sums(features: DataFrame, centroid_sets: dict[int, np.ndarray],
+                  vector_col: str = "embedding") -> DataFrame:
+    """Per batch, start and nearest centroid: member count, cost and vector sum."""
+    sets = {s: np.asarray(c, dtype=np.float64) for s, c in centroid_sets.items()}
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = _as_matrix(batch.column(vector_col))
+            if matrix.shape[0] == 0:
+                continue
+            parts = []
+            for start, cents in sets.items():
+                best, dist = nearest_centroids(matrix, cents)
+                k = cents.shape[0]
+                counts = np.bincount(best, minlength=k)
+                costs = np.bincount(best, weights=dist, minlength=k)
+                onehot = np.zeros((k, matrix.shape[0]))
+                onehot[best, np.arange(matrix.shape[0])] = 1.0
+                sums = onehot @ matrix
+                used = np.nonzero(counts)[0]
+                parts.append((start, used, counts[used], costs[used], sums[used]))
+            starts = np.concatenate([np.full(len(u), s, np.int32) for s, u, _, _, _ in parts])
+            ids = np.concatenate([u for _, u, _, _, _ in parts]).astype(np.int32)
+            members = np.concatenate([c for _, _, c, _, _ in parts]).astype(np.int64)
+            cost = np.concatenate([c for _, _, _, c, _ in parts])
+            totals = np.concatenate([t for _, _, _, _, t in parts])
+            d = totals.shape[1]
+            total = pa.ListArray.from_arrays(
+                pa.array(np.arange(0, (len(ids) + 1) * d, d, dtype=np.int32)),
+                pa.array(totals.ravel()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(starts), pa.array(ids), pa.array(members), pa.array(cost), total],
+                names=PARTIAL_SCHEMA.names)
+
+    partial = features.select(vector_col).mapInArrow(kernel, PARTIAL_SCHEMA)
+    return (partial.withColumn("_v", array_to_vector("total"))
+            .groupBy("start", "cluster_id")
+            .agg(F.sum("members").alias("members"), F.sum("cost").alias("cost"),
+                 Summarizer.sum(F.col("_v")).alias("_sum"))
+            .select("start", "cluster_id", "members", "cost",
+                    vector_to_array("_sum", "float64").alias("total")))
+
+
+def _step(features: DataFrame, centroid_sets: dict[int, np.ndarray]):
+    """One Lloyd step for every start: {start: (new centroids, cost under old ones)}."""
+    rows = _partial_sums(features, centroid_sets).collect()
+    out: dict[int, tuple[list, float]] = {}
+    grouped: dict[int, list] = {}
+    for r in rows:
+        grouped.setdefault(r["start"], []).append(r)
+    for start in centroid_sets:
+        members = sorted(grouped.get(start, []), key=lambda r: r["cluster_id"])
+        means = np.array([np.asarray(r["total"]) / r["members"] for r in members])
+        out[start] = (means, float(sum(r["cost"] for r in members)))
+    return out
+
+
+def random_starts(usable: DataFrame, k: int, starts: int, seed: int,
+                  vector_col: str = "embedding") -> dict[int, np.ndarray]:
+    """For each start, k distinct vectors chosen by a seeded hash (k x starts rows)."""
+    distinct = usable.select(vector_col).distinct()
+    per_start = distinct.withColumn("start", F.explode(F.sequence(F.lit(0),
+                                                                  F.lit(starts - 1))))
+    order = Window.partitionBy("start").orderBy(
+        seeded_hash(seed, F.lit("start"), F.col("start"), F.xxhash64(vector_col)),
+        F.to_json(F.col(vector_col)))
+    chosen = (per_start.withColumn("_r", F.row_number().over(order))
+              .filter(F.col("_r") <= k).select("start", "_r", vector_col).collect())
+    sets: dict[int, list] = {}
+    for r in sorted(chosen, key=lambda r: (r["start"], r["_r"])):
+        sets.setdefault(r["start"], []).append([float(v) for v in r[vector_col]])
+    return {s: np.asarray(v, dtype=np.float64) for s, v in sets.items()}
 
 
 def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
                max_iter: int = 300) -> KMeansFit:
-    """Best of ``starts`` k-means fits (k-means|| starts from MLlib).
+    """Best of ``starts`` Lloyd runs from seeded random starts, each run to a fixed point.
 
-    k is cut to the number of distinct vectors. Each start runs MLlib's KMeans; the
-    start with the lowest cost is then iterated to an exact fixed point so that every
-    vector is nearest to its own cluster's mean. Empty input is an error.
+    k is cut to the number of distinct vectors. All starts advance together, one
+    pass over the persisted vectors per iteration; a start stops when its centroids
+    no longer change, so every vector is nearest to its own cluster's mean. Clusters
+    that lose all members are dropped. Empty input is an error.
     """
     spark = usable.sparkSession
-    features = (usable.select("caption_id", "embedding",
-                              array_to_vector("embedding").alias("features"))
-                .repartition("caption_id").sortWithinPartitions("caption_id")
+    partitions = max(spark.sparkContext.defaultParallelism,
+                     int(spark.conf.get("spark.sql.shuffle.partitions")))
+    features = (usable.select("caption_id", "embedding")
+                .repartition(partitions, "caption_id").sortWithinPartitions("caption_id")
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         distinct = features.select("embedding").distinct().count()
         if distinct == 0:
             raise EmptyInput("no usable vectors to cluster")
         k_used = min(k, distinct)
-        if k_used == 1:
-            mean = _collect_means(cluster_means(
-                features.withColumn("cluster_id", F.lit(0)).withColumn("distance", F.lit(0.0))))
-            centroids, cost = lloyd(features, [mean[0]], max_iter)
-            return KMeansFit(centroids, cost, [cost], 1)
-        fits = []
-        for start in range(starts):
-            model = KMeans(k=k_used, seed=seed + start, maxIter=max_iter, tol=0.0,
-                           featuresCol="features", solver="row").fit(features)
-            fits.append((model.summary.trainingCost,
-                         [[float(v) for v in c] for c in model.clusterCenters()]))
-        start_costs = [c for c, _ in fits]
-        best = min(range(len(fits)), key=lambda i: fits[i][0])
-        centroids, cost = lloyd(features, fits[best][1], max_iter)
-        return KMeansFit(centroids, cost, start_costs, k_used)
+        active = random_starts(features, k_used, starts, seed)
+        done: dict[int, tuple[np.ndarray, float]] = {}
+        last: dict[int, tuple[np.ndarray, float]] = {}
+        for _ in range(max_iter):
+            if not active:
+                break
+            stepped = _step(features, active)
+            nxt = {}
+            for start, (means, cost) in stepped.items():
+                if means.shape == active[start].shape and np.array_equal(means, active[start]):
+                    done[start] = (active[start], cost)
+                else:
+                    nxt[start] = means
+                    last[start] = (means, cost)
+            active = nxt
+        for start, cents in active.items():
+            done[start] = (cents, last[start][1])
+        costs = [done[s][1] for s in sorted(done)]
+        best = min(sorted(done), key=lambda s: done[s][1])
+        centroids = done[best][0]
+        if best in active:
+            for _ in range(max_iter):
+                means, cost = _step(features, {best: centroids})[best]
+                if means.shape == centroids.shape and np.array_equal(means, centroids):
+                    break
+                centroids = means
+        return KMeansFit(centroids.tolist(), done[best][1], costs, k_used)
     finally:
         features.unpersist()
 
