@@ -177,10 +177,11 @@ def _resample_weights(src: int, dst: int) -> np.ndarray:
 def resize_bicubic(image: np.ndarray, width: int, height: int) -> np.ndarray:
     """Separable bicubic resize (a = -0.5, antialiased when shrinking) to uint8."""
     src = image.astype(np.float64)
-    horizontal = _resample_weights(image.shape[1], width)
-    vertical = _resample_weights(image.shape[0], height)
-    out = np.einsum("xw,hwc->hxc", horizontal, src)
-    out = np.einsum("yh,hxc->yxc", vertical, out)
+    h, w, c = src.shape
+    horizontal = _resample_weights(w, width)
+    vertical = _resample_weights(h, height)
+    rows = np.matmul(horizontal, src)
+    out = (vertical @ rows.reshape(h, width * c)).reshape(height, width, c)
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 

@@ -13,3 +13,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Broadcast ``df`` only after checking its row count; otherwise leave the join
     strategy to the planner (shuffle join, with AQE skew splitting)."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def parallelism(spark) -> int:
+    """Task slots to spread compute-heavy stages over: the larger of the cluster's
+    default parallelism and the shuffle partition count."""
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` over all task slots before a CPU-heavy Python stage.
+
+    Adaptive execution would otherwise merge a stage that is small in bytes but
+    expensive per row (image decoding, model inference) into very few tasks.
+    """
+    return df.repartition(parallelism(df.sparkSession), *keys)

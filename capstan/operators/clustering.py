@@ -8,7 +8,7 @@ batches with numpy (distances in float64, exact ties to the lowest index), addin
 untouched, so no join or shuffle is needed. New means are per-cluster weighted
 ``Summarizer`` aggregates of per-batch partial means, combined map-side, so a
 dominant cluster never concentrates rows in one task; only k means per start reach
-the driver. All random starts advance together, one pass over the data per
+the driver. All starts advance together, one pass over the data per
 iteration.
 """
 
@@ -243,9 +243,29 @@ def _step(features: DataFrame, centroid_sets: dict[int, np.ndarray]):
     return out
 
 
-def random_starts(usable: DataFrame, k: int, starts: int, seed: int,
-                  vector_col: str = "embedding") -> dict[int, np.ndarray]:
-    """For each start, k distinct vectors chosen by a seeded hash (k x starts rows)."""
+def _plus_plus(candidates: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding on a candidate set: each next centre is drawn with
+    probability proportional to its squared distance from the chosen ones."""
+    chosen = [int(rng.integers(len(candidates)))]
+    nearest = ((candidates - candidates[chosen[0]]) ** 2).sum(axis=1)
+    while len(chosen) < k:
+        total = nearest.sum()
+        if total <= 0:
+            break
+        pick = int(rng.choice(len(candidates), p=nearest / total))
+        chosen.append(pick)
+        nearest = np.minimum(nearest, ((candidates - candidates[pick]) ** 2).sum(axis=1))
+    return candidates[chosen]
+
+
+def seeded_starts(usable: DataFrame, k: int, starts: int, seed: int,
+                  oversample: int = 10, vector_col: str = "embedding") -> dict[int, np.ndarray]:
+    """k initial centres per start, by k-means++ over a seeded candidate set.
+
+    Each start draws its own ``oversample * k`` distinct vectors by seeded hash (a
+    set bounded by k, not by the data, as in k-means||) and seeds k-means++ on them
+    in the driver.
+    """
     distinct = usable.select(vector_col).distinct()
     per_start = distinct.withColumn("start", F.explode(F.sequence(F.lit(0),
                                                                   F.lit(starts - 1))))
@@ -253,16 +273,19 @@ def random_starts(usable: DataFrame, k: int, starts: int, seed: int,
         seeded_hash(seed, F.lit("start"), F.col("start"), F.xxhash64(vector_col)),
         F.to_json(F.col(vector_col)))
     chosen = (per_start.withColumn("_r", F.row_number().over(order))
-              .filter(F.col("_r") <= k).select("start", "_r", vector_col).collect())
-    sets: dict[int, list] = {}
+              .filter(F.col("_r") <= oversample * k).select("start", "_r", vector_col)
+              .collect())
+    pools: dict[int, list] = {}
     for r in sorted(chosen, key=lambda r: (r["start"], r["_r"])):
-        sets.setdefault(r["start"], []).append([float(v) for v in r[vector_col]])
-    return {s: np.asarray(v, dtype=np.float64) for s, v in sets.items()}
+        pools.setdefault(r["start"], []).append([float(v) for v in r[vector_col]])
+    return {s: _plus_plus(np.asarray(v, dtype=np.float64), k,
+                          np.random.default_rng([seed, s]))
+            for s, v in pools.items()}
 
 
 def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
                max_iter: int = 300) -> KMeansFit:
-    """Best of ``starts`` Lloyd runs from seeded random starts, each run to a fixed point.
+    """Best of ``starts`` Lloyd runs from seeded k-means++ starts, each to a fixed point.
 
     k is cut to the number of distinct vectors. All starts advance together, one
     pass over the persisted vectors per iteration; a start stops when its centroids
@@ -280,7 +303,7 @@ def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
         if distinct == 0:
             raise EmptyInput("no usable vectors to cluster")
         k_used = min(k, distinct)
-        active = random_starts(features, k_used, starts, seed)
+        active = seeded_starts(features, k_used, starts, seed)
         done: dict[int, tuple[np.ndarray, float]] = {}
         last: dict[int, tuple[np.ndarray, float]] = {}
         for _ in range(max_iter):

@@ -31,6 +31,7 @@ from pyspark.sql.functions import pandas_udf
 
 from capstan.functions import png
 from capstan.functions.tokens import attention_mask, padded_ids
+from capstan.operators._util import parallelism, spread
 
 EMBED_BATCH = 128
 WORD = re.compile(r"\w+", re.UNICODE)
@@ -142,7 +143,7 @@ def embed_captions(captions: DataFrame, model_factory: Callable = HashingSentenc
                    key_col: str = "caption_id") -> DataFrame:
     """One vector per row with a non-null text: key, embedding array<float>."""
     encode = embedding_udf(model_factory, batch_size)
-    rows = captions.filter(F.col(text_col).isNotNull())
+    rows = spread(captions.filter(F.col(text_col).isNotNull()), key_col)
     return rows.select(key_col, encode(F.col(text_col)).alias("embedding"))
 
 
@@ -190,7 +191,7 @@ def generate_batch(requests: DataFrame, generator_factory: Callable = SketchImag
     spark = requests.sparkSession
     if "checkpoint" not in requests.columns:
         requests = requests.withColumn("checkpoint", F.lit(None).cast("bigint"))
-    partitions = partitions or spark.sparkContext.defaultParallelism
+    partitions = partitions or parallelism(spark)
     ordered = (requests.select("request_id", "file_name", "prompt", "steps", "guidance",
                                F.col("checkpoint").cast("bigint").alias("checkpoint"))
                .repartitionByRange(partitions, "checkpoint", "request_id")
