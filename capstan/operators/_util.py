@@ -22,10 +22,12 @@ def parallelism(spark) -> int:
                int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` over all task slots before a CPU-heavy Python stage.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` evenly over all task slots before a CPU-heavy Python stage.
 
-    Adaptive execution would otherwise merge a stage that is small in bytes but
-    expensive per row (image decoding, model inference) into very few tasks.
+    A stage that is small in bytes but expensive per row (image decoding, model
+    inference) would otherwise be merged into very few tasks by adaptive execution,
+    and a key-hashed layout it inherits may be uneven. A fixed-count round-robin
+    exchange is kept as requested and is made repeatable by Spark's local sort.
     """
-    return df.repartition(parallelism(df.sparkSession), *keys)
+    return df.repartition(parallelism(df.sparkSession))

@@ -143,7 +143,7 @@ def embed_captions(captions: DataFrame, model_factory: Callable = HashingSentenc
                    key_col: str = "caption_id") -> DataFrame:
     """One vector per row with a non-null text: key, embedding array<float>."""
     encode = embedding_udf(model_factory, batch_size)
-    rows = spread(captions.filter(F.col(text_col).isNotNull()), key_col)
+    rows = spread(captions.filter(F.col(text_col).isNotNull()))
     return rows.select(key_col, encode(F.col(text_col)).alias("embedding"))
 
 
@@ -224,10 +224,13 @@ def encode_features(examples: DataFrame, encoders_factory: Callable = SketchFeat
                     ) -> DataFrame:
     """Frozen-encoder features per example, stored once for a trainer.
 
-    ``examples`` holds caption_id, pixels (float32 bytes, 3x256x256), input_ids and
-    attention_mask. Latents keep mean and standard deviation so a trainer can draw a
-    fresh sample each step. Arrays are little-endian float32 bytes plus a shape.
+    ``examples`` holds caption_id, the encoded image (``bytes``), ``flip``,
+    input_ids and attention_mask. Images are decoded and preprocessed inside the
+    task, so only compact bytes enter Python. Latents keep mean and standard
+    deviation so a trainer can draw a fresh sample each step. Arrays are
+    little-endian float32 bytes plus a shape.
     """
+    from capstan.operators.images import preprocess_array
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoders = encoders_factory()
@@ -235,8 +238,7 @@ def encode_features(examples: DataFrame, encoders_factory: Callable = SketchFeat
             out = {k: [] for k in ("caption_id", "latent_mean", "latent_std",
                                    "latent_shape", "text_states", "text_shape")}
             for row in frame.itertuples(index=False):
-                pixels = np.frombuffer(row.pixels, dtype="<f4").reshape(3, 256, 256)
-                mean, std = encoders.encode_images(pixels)
+                mean, std = encoders.encode_images(preprocess_array(row.bytes, bool(row.flip)))
                 states = encoders.encode_text(np.asarray(row.input_ids, dtype=np.int64),
                                               np.asarray(row.attention_mask, dtype=np.float32))
                 out["caption_id"].append(row.caption_id)
@@ -247,8 +249,9 @@ def encode_features(examples: DataFrame, encoders_factory: Callable = SketchFeat
                 out["text_shape"].append(list(states.shape))
             yield pd.DataFrame(out)
 
-    return examples.select("caption_id", "pixels", "input_ids", "attention_mask") \
-        .mapInPandas(run, FEATURE_TYPE)
+    rows = spread(examples.select("caption_id", "bytes", "flip", "input_ids",
+                                  "attention_mask"))
+    return rows.mapInPandas(run, FEATURE_TYPE)
 
 
 LATENT_SCALE = 0.18215

@@ -485,8 +485,9 @@ def training_examples(spark: SparkSession, root: str, epochs: int = 1,
 def training_feature_cache(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Frozen-encoder features for every training example, stored once."""
     work = new_work_dir(spark, "features")
-    tables = jobs.training_examples(nested_corpus(spark, root), work, seed=seed)
-    return jobs.training_feature_cache(tables, work)
+    corpus = nested_corpus(spark, root)
+    tables = jobs.training_examples(corpus, work, seed=seed)
+    return jobs.training_feature_cache(corpus, tables, work)
 
 
 def generate_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -162,13 +162,14 @@ def training_examples(corpus: DataFrame, work_dir: str, *, layout: str = "nested
     return TrainingTables(examples, tensors, batches)
 
 
-def training_feature_cache(tables: TrainingTables, work_dir: str,
+def training_feature_cache(corpus: DataFrame, tables: TrainingTables, work_dir: str,
                            encoders_factory: Callable = inf.SketchFeatureEncoders
                            ) -> DataFrame:
     """Frozen-encoder latents and text states for every example, stored once."""
-    joined = tables.examples.join(
-        tables.images.select("image_id", "pixels"), "image_id").select(
-        "caption_id", "pixels", "input_ids", "attention_mask")
+    images = img.representative_images(corpus)
+    flips = tables.images.select("image_id", "flip")
+    joined = (tables.examples.join(images, "image_id").join(flips, "image_id")
+              .select("caption_id", "bytes", "flip", "input_ids", "attention_mask"))
     return materialize(inf.encode_features(joined, encoders_factory),
                        os.path.join(work_dir, "features"))
 
