@@ -212,8 +212,9 @@ def grid_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generation_requests(spark: SparkSession, root: str) -> DataFrame:
-    """The parameter sweep as a request table with ids, slugs and grid cells."""
-    return pr.generation_requests(_parts(spark, root), _settings(spark, root))
+    """The parameter sweep as a stored request table with ids, slugs and grid cells."""
+    requests = pr.generation_requests(_parts(spark, root), _settings(spark, root))
+    return jobs.write_requests(requests, new_work_dir(spark, "requests") + "/requests")
 
 
 # ---------------------------------------------------------------- renders
@@ -268,7 +269,8 @@ def pending_sweep_requests(spark: SparkSession, root: str, run: str | None = Non
     """
     latest = render_latest(spark, root)
     run = run or latest_sweep_run(latest) or "runs/run_000001"
-    return rd.pending_requests(generation_requests(spark, root), latest, run)
+    requests = pr.generation_requests(_parts(spark, root), _settings(spark, root))
+    return rd.pending_requests(requests, latest, run)
 
 
 # ---------------------------------------------------------------- vectors
@@ -388,7 +390,9 @@ def record_quarantine(spark: SparkSession, root: str, abort: bool = False) -> Da
 def training_rows(spark: SparkSession, root: str, n: int = TRAINING_SAMPLE_SIZE,
                   seed: int = SEED) -> DataFrame:
     """The valid annotations among a seeded sample of n."""
-    return jobs.training_rows(nested_corpus(spark, root), "nested", n, seed)
+    quarantine = new_work_dir(spark, "training-rows") + "/quarantine"
+    return jobs.training_rows(nested_corpus(spark, root), "nested", n, seed,
+                              quarantine_dir=quarantine)
 
 
 def epoch_batches(spark: SparkSession, root: str, epochs: int = 3, batch_size: int = 8,

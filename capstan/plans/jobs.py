@@ -73,9 +73,16 @@ def cluster_captions(captions: DataFrame, work_dir: str, *, n: int = 50_000, k:
     assignments = chosen.join(assigned, "caption_id").select(
         "caption_id", "image_id", "caption", "cluster_id")
     assignments = materialize(assignments, os.path.join(work_dir, "assignments"))
+    return finish_cluster_run(assignments, work_dir, fit)
+
+
+def finish_cluster_run(assignments: DataFrame, work_dir: str, fit: km.KMeansFit
+                       ) -> ClusterRun:
+    """Write the assignments CSV and the rows-per-cluster report of a clustering run."""
     csv_path = os.path.join(work_dir, "assignments_csv")
     write_assignments_csv(assignments, csv_path)
-    return ClusterRun(assignments, rep.cluster_sizes(assignments), csv_path, fit)
+    sizes = materialize(rep.cluster_sizes(assignments), os.path.join(work_dir, "sizes"))
+    return ClusterRun(assignments, sizes.orderBy("cluster_id"), csv_path, fit)
 
 
 def cluster_report(spark: SparkSession, csv_path: str, n: int = 5, seed=42) -> DataFrame:
@@ -112,17 +119,21 @@ def record_quarantine(corpus: DataFrame, layout: str, work_dir: str,
 
 
 def training_rows(corpus: DataFrame, layout: str = "nested", n: int = 300_000, seed=42,
-                  abort: bool = False) -> DataFrame:
+                  abort: bool = False, quarantine_dir: str | None = None) -> DataFrame:
     """A seeded sample of n annotations, keeping only those that pass validation.
 
-    The sample is drawn first and not refilled. In abort mode an invalid sampled row
-    fails the job instead.
+    The sample is drawn first and not refilled. Invalid sampled rows are written with
+    their reason to ``quarantine_dir`` when given; in abort mode an invalid sampled
+    row fails the job instead, before anything is written.
     """
     captions = cap.extract_captions(corpus, layout)
     sampled = smp.seeded_sample(captions, n, seed).select("caption_id")
     checked = val.record_validate(corpus, layout).join(sampled, "caption_id")
     if abort:
         val.raise_on_fault(checked, layout)
+    if quarantine_dir is not None:
+        checked.filter(F.col("reason").isNotNull()).write.mode("errorifexists") \
+            .parquet(quarantine_dir)
     keep = checked.filter(F.col("reason").isNull()).select("caption_id")
     return captions.join(keep, "caption_id").select("caption_id", "image_id", "caption")
 
@@ -145,7 +156,8 @@ def training_examples(corpus: DataFrame, work_dir: str, *, layout: str = "nested
     Image tensors are stored once per image (with that image's epoch-0 flip) rather
     than once per caption, and examples refer to them by image_id.
     """
-    rows = materialize(training_rows(corpus, layout, n, seed),
+    rows = materialize(training_rows(corpus, layout, n, seed,
+                                     quarantine_dir=os.path.join(work_dir, "quarantine")),
                        os.path.join(work_dir, "rows"))
     tokens = inf.tokenize_captions(rows, tokenizer_factory)
     examples = materialize(
@@ -241,6 +253,11 @@ def sweep_render(requests: DataFrame, results_dir: str,
         "file_name", "image")
 
 
+def write_requests(requests: DataFrame, path: str) -> DataFrame:
+    """Store a request table; a stopped generation run resumes by request_id from it."""
+    return materialize(requests, path)
+
+
 def sweep_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh output folder for a generation run."""
     return new_work_dir(spark, purpose)

@@ -25,9 +25,7 @@ from capstan.operators import inference as inf
 from capstan.operators import renders as rd
 from capstan.operators import validation as val
 from capstan.operators.captions import caption_column
-from capstan.operators.reports import cluster_sizes
-from capstan.plans.jobs import ClusterRun, materialize
-from capstan.sources.assignments_csv import write_assignments_csv
+from capstan.plans.jobs import finish_cluster_run, materialize
 from capstan.sources.corpus import LAYOUT_SCHEMAS
 
 VECTOR_SCHEMA = T.StructType([T.StructField("caption_id", T.LongType()),
@@ -239,6 +237,4 @@ def cluster_captions_streaming(spark: SparkSession, folder: str, work_dir: str,
     assignments = materialize(
         assigned.select("caption_id", "image_id", "caption", "cluster_id"),
         os.path.join(work_dir, "assignments"))
-    csv_path = os.path.join(work_dir, "assignments_csv")
-    write_assignments_csv(assignments, csv_path)
-    return ClusterRun(assignments, cluster_sizes(assignments), csv_path, fit)
+    return finish_cluster_run(assignments, work_dir, fit)
