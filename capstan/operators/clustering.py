@@ -186,41 +186,55 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("total", T.ArrayType(T.DoubleType()))])
 
 
+# Largest partial-sum table (partitions x starts x k x d values) summed on the driver;
+# beyond it the partial sums are combined by a Spark aggregation.
+DRIVER_SUM_VALUES = 20_000_000
+
+
 def _partial_sums(features: DataFrame, centroid_sets: dict[int, np.ndarray],
                   vector_col: str = "embedding") -> DataFrame:
-    """Per batch, start and nearest centroid: member count, cost and vector sum."""
+    """Per task, start and nearest centroid: member count, cost and vector sum."""
     sets = {s: np.asarray(c, dtype=np.float64) for s, c in centroid_sets.items()}
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc = {s: (np.zeros(len(c)), np.zeros(len(c)), np.zeros_like(c))
+               for s, c in sets.items()}
         for batch in batches:
             matrix = _as_matrix(batch.column(vector_col))
             if matrix.shape[0] == 0:
                 continue
-            parts = []
             for start, cents in sets.items():
                 best, dist = nearest_centroids(matrix, cents)
                 k = cents.shape[0]
-                counts = np.bincount(best, minlength=k)
-                costs = np.bincount(best, weights=dist, minlength=k)
+                counts, costs, sums = acc[start]
+                counts += np.bincount(best, minlength=k)
+                costs += np.bincount(best, weights=dist, minlength=k)
                 onehot = np.zeros((k, matrix.shape[0]))
                 onehot[best, np.arange(matrix.shape[0])] = 1.0
-                sums = onehot @ matrix
-                used = np.nonzero(counts)[0]
-                parts.append((start, used, counts[used], costs[used], sums[used]))
-            starts = np.concatenate([np.full(len(u), s, np.int32) for s, u, _, _, _ in parts])
-            ids = np.concatenate([u for _, u, _, _, _ in parts]).astype(np.int32)
-            members = np.concatenate([c for _, _, c, _, _ in parts]).astype(np.int64)
-            cost = np.concatenate([c for _, _, _, c, _ in parts])
-            totals = np.concatenate([t for _, _, _, _, t in parts])
-            d = totals.shape[1]
-            total = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, (len(ids) + 1) * d, d, dtype=np.int32)),
-                pa.array(totals.ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(starts), pa.array(ids), pa.array(members), pa.array(cost), total],
-                names=PARTIAL_SCHEMA.names)
-
-    partial = features.select(vector_col).mapInArrow(kernel, PARTIAL_SCHEMA)
+                sums += onehot @ matrix
+        parts = []
+        for start, (counts, costs, sums) in acc.items():
+            used = np.nonzero(counts)[0]
+            parts.append((start, used, counts[used], costs[used], sums[used]))
+        starts = np.concatenate([np.full(len(u), s, np.int32) for s, u, _, _, _ in parts])
+        if len(starts) == 0:
+            return
+        ids = np.concatenate([u for _, u, _, _, _ in parts]).astype(np.int32)
+        members = np.concatenate([c for _, _, c, _, _ in parts]).astype(np.int64)
+        cost = np.concatenate([c for _, _, _, c, _ in parts])
+        totals = np.concatenate([t for _, _, _, _, t in parts])
+        d = totals.shape[1]
+        total = pa.ListArray.from_arrays(
+            pa.array(np.arange(0, (len(ids) + 1) * d, d, dtype=np.int32)),
+            pa.array(totals.ravel()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(starts), pa.array(ids), pa.array(members), pa.array(cost), total],
+            names=PARTIAL_SCHEMA.names)
+
+    return features.select(vector_col).mapInArrow(kernel, PARTIAL_SCHEMA)
+
+
+def _combined(partial: DataFrame) -> DataFrame:
     return (partial.withColumn("_v", array_to_vector("total"))
             .groupBy("start", "cluster_id")
             .agg(F.sum("members").alias("members"), F.sum("cost").alias("cost"),
@@ -231,15 +245,25 @@ def _partial_sums(features: DataFrame, centroid_sets: dict[int, np.ndarray],
 
 def _step(features: DataFrame, centroid_sets: dict[int, np.ndarray]):
     """One Lloyd step for every start: {start: (new centroids, cost under old ones)}."""
-    rows = _partial_sums(features, centroid_sets).collect()
-    out: dict[int, tuple[list, float]] = {}
-    grouped: dict[int, list] = {}
+    partial = _partial_sums(features, centroid_sets)
+    width = next(iter(centroid_sets.values())).shape
+    bound = features.rdd.getNumPartitions() * len(centroid_sets) * width[0] * width[1]
+    if bound <= DRIVER_SUM_VALUES:
+        rows = partial.collect()
+    else:
+        rows = _combined(partial).collect()
+    sums: dict[int, dict[int, list]] = {}
     for r in rows:
-        grouped.setdefault(r["start"], []).append(r)
+        entry = sums.setdefault(r["start"], {}).setdefault(
+            r["cluster_id"], [0, 0.0, np.zeros(width[1])])
+        entry[0] += r["members"]
+        entry[1] += r["cost"]
+        entry[2] += np.asarray(r["total"])
+    out: dict[int, tuple[np.ndarray, float]] = {}
     for start in centroid_sets:
-        members = sorted(grouped.get(start, []), key=lambda r: r["cluster_id"])
-        means = np.array([np.asarray(r["total"]) / r["members"] for r in members])
-        out[start] = (means, float(sum(r["cost"] for r in members)))
+        clusters = sums.get(start, {})
+        means = np.array([clusters[c][2] / clusters[c][0] for c in sorted(clusters)])
+        out[start] = (means, float(sum(v[1] for v in clusters.values())))
     return out
 
 
