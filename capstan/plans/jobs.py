@@ -25,6 +25,7 @@ from capstan.operators import renders as rd
 from capstan.operators import reports as rep
 from capstan.operators import sampling as smp
 from capstan.operators import validation as val
+from capstan.operators._util import BROADCAST_MAX_ROWS
 from capstan.session import new_work_dir
 from capstan.sources.assignments_csv import (read_assignments_any_id,
                                              write_assignments_csv)
@@ -128,7 +129,11 @@ def training_rows(corpus: DataFrame, layout: str = "nested", n: int = 300_000, s
     """
     captions = cap.extract_captions(corpus, layout)
     sampled = smp.seeded_sample(captions, n, seed).select("caption_id")
-    checked = val.record_validate(corpus, layout).join(sampled, "caption_id")
+    # Only sampled annotations are decoded. The sample holds at most n ids, so up to
+    # BROADCAST_MAX_ROWS it is broadcast and the corpus is filtered where it is stored.
+    lookup = F.broadcast(sampled) if n <= BROADCAST_MAX_ROWS else sampled
+    chosen = corpus.join(lookup, "caption_id", "left_semi")
+    checked = val.record_validate(chosen, layout)
     if abort:
         val.raise_on_fault(checked, layout)
     if quarantine_dir is not None:
