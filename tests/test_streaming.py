@@ -3,9 +3,13 @@
 import datetime as dt
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from capstan.functions.png import encode_rgb
+from capstan.operators import clustering as km
 from capstan.operators.captions import extract_captions
+from capstan.operators.validation import record_validate
 from capstan.operators.renders import render_latest
 from capstan.sources.corpus import NESTED_SCHEMA
 from capstan.streaming import jobs as st
@@ -67,3 +71,35 @@ def test_render_index_ignores_late_older_versions(spark, scratch):
     assert len(index) == 1 and index[0].content == b"NN" and index[0].versions == 2
     listing = spark.read.parquet(os.path.join(src, "*"))
     assert sorted(map(tuple, index)) == sorted(map(tuple, render_latest(listing).collect()))
+
+
+def test_validation_stream_equals_batch_after_restart(spark, scratch):
+    good = encode_rgb(np.zeros((2, 2, 3), np.uint8))
+    # Rows with missing captions, missing images and truncated bytes, made up for the test.
+    rows = [((good, "p"), i, i, (f"c{i}" if i % 4 else None, None, None)) for i in range(12)]
+    rows += [(None, 20, 20, ("x", None, None)), ((good[:20], "p"), 21, 21, ("y", None, None))]
+    src = os.path.join(scratch, "in")
+    spark.createDataFrame(rows[:7], NESTED_SCHEMA).write.parquet(os.path.join(src, "a"))
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    st.stream_validate_quarantine(spark, os.path.join(src, "*"), out, chk)
+    spark.createDataFrame(rows[5:], NESTED_SCHEMA).write.parquet(os.path.join(src, "b"))
+    got = st.stream_validate_quarantine(spark, os.path.join(src, "*"), out, chk)
+    batch = record_validate(spark.createDataFrame(rows, NESTED_SCHEMA), "nested")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 5
+
+
+def test_assignment_stream_counts_each_vector_once(spark, scratch):
+    schema = "caption_id bigint, embedding array<float>"
+    rows = [(i, [float(i % 3), 0.0]) for i in range(9)] + [(9, None), (10, [1.0])]
+    src = os.path.join(scratch, "in")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(src, "a"))
+    spark.createDataFrame(rows[:4], schema).write.parquet(os.path.join(src, "b"))
+    centroids = [[0.0, 0.0], [1.0, 0.0], [2.0, 0.0], [5.0, 5.0]]
+    got = st.stream_assign_clusters(spark, os.path.join(src, "*"), scratch + "/out",
+                                    scratch + "/chk", centroids)
+    sizes = {r.cluster_id: r.rows for r in got.collect()}
+    assert sizes == {0: 3, 1: 3, 2: 3, 3: 0}
+    usable = km.usable_vectors(spark.createDataFrame(rows, schema))
+    batch = km.sizes_with_empty(km.assign(usable, centroids), spark, 4)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
