@@ -21,12 +21,10 @@ from capstan.operators import captions as cap
 from capstan.operators import clustering as km
 from capstan.operators import images as img
 from capstan.operators import inference as inf
-from capstan.operators import renders as rd
 from capstan.operators import reports as rep
 from capstan.operators import sampling as smp
 from capstan.operators import validation as val
 from capstan.operators._util import BROADCAST_MAX_ROWS
-from capstan.session import new_work_dir
 from capstan.sources.assignments_csv import (read_assignments_any_id,
                                              write_assignments_csv)
 
@@ -261,13 +259,3 @@ def sweep_render(requests: DataFrame, results_dir: str,
 def write_requests(requests: DataFrame, path: str) -> DataFrame:
     """Store a request table; a stopped generation run resumes by request_id from it."""
     return materialize(requests, path)
-
-
-def sweep_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh output folder for a generation run."""
-    return new_work_dir(spark, purpose)
-
-
-def pending_from_listing(requests: DataFrame, listing: DataFrame, run: str) -> DataFrame:
-    """Requests of ``run`` still lacking a non-empty file in a file listing."""
-    return rd.pending_requests(requests, rd.render_latest(listing), run)

@@ -78,14 +78,3 @@ def scan_corpus(spark: SparkSession, path: str, layout: str) -> DataFrame:
     found = spark.read.option("mergeSchema", "true").parquet(path).schema
     check_schema(found, declared, f"{layout} corpus at {path}")
     return spark.read.schema(declared).parquet(path)
-
-
-def stream_corpus(spark: SparkSession, folder: str, layout: str,
-                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-                  ) -> DataFrame:
-    """Read corpus files as they arrive in ``folder`` with the declared schema."""
-    reader = (spark.readStream.schema(LAYOUT_SCHEMAS[layout])
-              .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)

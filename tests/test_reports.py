@@ -1,7 +1,7 @@
 """Cluster previews, labels and coverage on small tables built in the test."""
 
 from capstan.operators import reports as rep
-from capstan.sources.labels import label_dictionary
+from capstan.sources.labels import label_dictionary, read_label_json
 
 ROWS = [(1, "a", 0), (1, "a", 0), (2, "b", 0), (3, None, 0), (4, "d", 0), (5, "e", 1),
         (6, "f", 2), (7, "g", 2), (8, "h", 9)]
@@ -48,3 +48,11 @@ def test_ids_and_members(spark):
         (1, 0), (2, 1), (3, 2), (4, 9)]
     assert rep.cluster_members(rows, 0).count() == 5
     assert rep.cluster_members(rows, 37).count() == 0
+
+
+def test_label_json_file_is_read_by_key(spark, scratch):
+    path = scratch + "/labels.json"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write('{"0": "Zero", "1": "Caf\\u00e9 scenes", "12": "Zero"}')
+    got = sorted(tuple(r) for r in read_label_json(spark, path).collect())
+    assert got == [(0, "Zero"), (1, "Café scenes"), (12, "Zero")]
