@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CAPTION_COLUMNS = ["caption_id", "image_id", "caption"]
-
 
 def caption_column(layout: str):
     """The caption of a row: ``sentences.raw`` (nested) or the first list element.

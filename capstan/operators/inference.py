@@ -33,6 +33,7 @@ from capstan.functions import png
 from capstan.functions.tokens import attention_mask, padded_ids
 from capstan.operators._util import parallelism, spread
 
+# Captions per sentence-encoder call.
 EMBED_BATCH = 128
 WORD = re.compile(r"\w+", re.UNICODE)
 
@@ -254,6 +255,7 @@ def encode_features(examples: DataFrame, encoders_factory: Callable = SketchFeat
     return rows.mapInPandas(run, FEATURE_TYPE)
 
 
+# Scaling factor applied to image latents before training.
 LATENT_SCALE = 0.18215
 
 

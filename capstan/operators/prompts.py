@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from capstan.functions.text import model_dir, prompt_slug, style_tag, zero_pad
 
+# Denoising steps of the prompt matrix and combination jobs, the prompt-list job and
+# the checkpoint comparison, and the guidance scale all three use.
 MATRIX_STEPS = 150
 LIST_STEPS = 50
 CHECKPOINT_STEPS = 32

@@ -29,13 +29,14 @@ from capstan.sources.labels import label_dictionary as _label_dictionary
 from capstan.sources.tables import read_table, table_path
 from capstan.streaming import jobs as st
 
-# Defaults of the clustering and preview jobs.
+# Job defaults: captions sampled for clustering, annotations sampled for training,
+# clusters, random starts, seed, preview examples, nearest examples per centroid and
+# rows taken by the unshuffled loader.
 SAMPLE_SIZE = 50_000
 TRAINING_SAMPLE_SIZE = 300_000
 CLUSTERS = 50
 STARTS = 10
 SEED = 42
-REPORT_EXAMPLES = 5
 PREVIEW_EXAMPLES = 3
 NEAREST_EXAMPLES = 5
 LOADER_TAKE = 1000
