@@ -496,9 +496,10 @@ def training_feature_cache(spark: SparkSession, root: str, seed: int = SEED) ->
 
 
 def generate_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Render the checkpoint comparison requests, one model load per checkpoint and task."""
+    """Render the checkpoint comparison requests, one model load per checkpoint and
+    task, and store one image per request under its file name."""
     requests = jobs.checkpoint_requests(checkpoint_sweep(spark, root))
-    return inf.generate_batch(requests)
+    return jobs.render(requests, new_work_dir(spark, "generate"))
 
 
 def prompt_matrix_render(spark: SparkSession, root: str) -> DataFrame:
