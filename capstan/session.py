@@ -48,8 +48,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir``). Only when it is unset, as in
-    local runs and tests, a fresh folder is made and registered.
+    Read from the session (``spark.checkpoint.dir``). Only when it is unset in local
+    mode, as in tests, a fresh temporary folder is made and registered; on a cluster
+    an unset folder is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage: "
+                             "jobs write intermediate tables and stream checkpoints there")
         current = tempfile.mkdtemp(prefix="capstan-checkpoints-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
