@@ -32,16 +32,21 @@ class EmptyInput(ValueError):
     """No usable vector to cluster."""
 
 
+def vector_length(col: str):
+    """Number of values in a vector column; null for a null vector."""
+    return F.when(F.col(col).isNotNull(), F.size(col))
+
+
 def vector_shape(vectors: DataFrame) -> DataFrame:
     """One row: stored rows, distinct ids, null vectors and vector lengths.
 
     common_length is the most frequent length over distinct caption_ids, ties to
     the larger length.
     """
-    per_id = vectors.groupBy("caption_id").agg(F.first("embedding").alias("embedding"),
-                                               F.count(F.lit(1)).alias("copies"))
-    lengths = per_id.select("copies", F.size("embedding").alias("n"),
-                            F.col("embedding").isNull().alias("missing"))
+    per_id = (vectors.select("caption_id", vector_length("embedding").alias("n"))
+              .groupBy("caption_id")
+              .agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("copies")))
+    lengths = per_id.select("copies", "n", F.col("n").isNull().alias("missing"))
     by_length = (lengths.filter(~F.col("missing")).groupBy("n")
                  .agg(F.count(F.lit(1)).alias("ids")))
     common = by_length.agg(F.max_by("n", F.struct("ids", "n")).alias("common_length"))
@@ -66,11 +71,13 @@ def usable_vectors(vectors: DataFrame, length: int | None = None) -> DataFrame:
     """One row per caption_id with a non-null vector of the common length."""
     if length is None:
         length = common_length(vectors)
-    deduped = vectors.dropDuplicates(["caption_id"])
     if length is None:
-        return deduped.limit(0)
-    return deduped.filter(F.col("embedding").isNotNull()
-                          & (F.size("embedding") == F.lit(length)))
+        return vectors.limit(0)
+    # Copies of a caption_id are identical, so filtering first is exact and keeps
+    # unusable vectors out of the de-duplication shuffle.
+    return (vectors.filter(F.col("embedding").isNotNull()
+                           & (F.size("embedding") == F.lit(length)))
+            .dropDuplicates(["caption_id"]))
 
 
 def lowest_id_centroids(usable: DataFrame, k: int = 50) -> list[list[float]]:

@@ -341,14 +341,15 @@ def vector_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Corpus captions with usable, null, wrong-length or no vectors, and orphans."""
     vectors = _vectors(spark, root)
     length = km.common_length(vectors)
-    per_id = vectors.groupBy("caption_id").agg(F.first("embedding").alias("embedding"))
+    per_id = (vectors.select("caption_id", km.vector_length("embedding").alias("n"))
+              .groupBy("caption_id").agg(F.first("n").alias("n")))
     corpus_ids = nested_corpus(spark, root).select("caption_id").distinct()
     joined = (corpus_ids.withColumn("_corpus", F.lit(True))
               .join(per_id.withColumn("_vector", F.lit(True)), "caption_id", "full"))
     status = (F.when(F.col("_corpus").isNull(), "no_caption")
               .when(F.col("_vector").isNull(), "no_vector")
-              .when(F.col("embedding").isNull(), "null_vector")
-              .when(F.size("embedding") != F.lit(length), "wrong_length")
+              .when(F.col("n").isNull(), "null_vector")
+              .when(F.col("n") != F.lit(length), "wrong_length")
               .otherwise("usable"))
     return (joined.groupBy(status.alias("status"))
             .agg(F.count(F.lit(1)).alias("captions")))
