@@ -53,3 +53,11 @@ def test_id_column_choice(spark, scratch):
 def test_missing_file_is_a_clear_error(spark, scratch):
     with pytest.raises(AssignmentsFileError, match="missing or unreadable"):
         read_assignments_csv(spark, os.path.join(scratch, "nope"))
+
+
+def test_file_without_assignment_columns_is_a_clear_error(spark, scratch):
+    path = os.path.join(scratch, "other.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("a,b\n1,2\n")
+    with pytest.raises(AssignmentsFileError, match="cluster_id"):
+        read_assignments_csv(spark, path)
