@@ -99,8 +99,9 @@ def nearest_centroids(matrix: np.ndarray, centroids: np.ndarray):
     """(index, squared distance) of the closest centroid per row; ties to the lowest.
 
     Candidates come from the fast expanded form |x|^2 + |c|^2 - 2 x.c (one matrix
-    product); every centroid within rounding distance of the best candidate is then
-    re-scored exactly as sum((x - c)^2), so the choice and the distance are exact.
+    product). Rows whose best candidate is clear by more than the rounding slack keep
+    it; rows with several candidates inside the slack are re-scored exactly against
+    every centroid. Distances are always computed exactly as sum((x - c)^2).
     """
     n = matrix.shape[0]
     if n == 0:
@@ -108,14 +109,16 @@ def nearest_centroids(matrix: np.ndarray, centroids: np.ndarray):
     x2 = np.einsum("nd,nd->n", matrix, matrix)
     c2 = np.einsum("kd,kd->k", centroids, centroids)
     approx = x2[:, None] + c2[None, :] - 2.0 * (matrix @ centroids.T)
-    slack = 1e-9 * (x2[:, None] + c2.max()) + 1e-12
-    close = approx <= approx.min(axis=1, keepdims=True) + slack
-    rows, cols = np.nonzero(close)
-    diff = matrix[rows] - centroids[cols]
-    exact = np.full(approx.shape, np.inf)
-    exact[rows, cols] = np.einsum("nd,nd->n", diff, diff)
-    best = np.argmin(exact, axis=1).astype(np.int32)
-    return best, exact[np.arange(n), best]
+    best = np.argmin(approx, axis=1)
+    slack = 1e-9 * (x2 + c2.max()) + 1e-12
+    unclear = np.nonzero((approx <= (approx[np.arange(n), best] + slack)[:, None])
+                         .sum(axis=1) > 1)[0]
+    if len(unclear):
+        diff = matrix[unclear][:, None, :] - centroids[None, :, :]
+        exact = np.einsum("mkd,mkd->mk", diff, diff)
+        best[unclear] = np.argmin(exact, axis=1)
+    diff = matrix - centroids[best]
+    return best.astype(np.int32), np.einsum("nd,nd->n", diff, diff)
 
 
 def assign(usable: DataFrame, centroids: list[list[float]],
