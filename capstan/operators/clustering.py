@@ -317,14 +317,23 @@ def seeded_starts(usable: DataFrame, k: int, starts: int, seed: int,
             for s, v in pools.items()}
 
 
+def _mean_variance(features: DataFrame, vector_col: str = "embedding") -> float:
+    """Mean over dimensions of the per-dimension variance (one aggregate)."""
+    row = features.select(Summarizer.variance(array_to_vector(vector_col)).alias("v")).first()
+    values = row["v"].toArray() if row and row["v"] is not None else np.zeros(1)
+    return float(np.mean(values))
+
+
 def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
-               max_iter: int = 300) -> KMeansFit:
-    """Best of ``starts`` Lloyd runs from seeded k-means++ starts, each to a fixed point.
+               max_iter: int = 300, tol: float = 1e-4) -> KMeansFit:
+    """Best of ``starts`` Lloyd runs from seeded k-means++ starts.
 
     k is cut to the number of distinct vectors. All starts advance together, one
-    pass over the persisted vectors per iteration; a start stops when its centroids
-    no longer change, so every vector is nearest to its own cluster's mean. Clusters
-    that lose all members are dropped. Empty input is an error.
+    pass over the persisted vectors per iteration, until the total squared move of
+    a start's centroids is at most ``tol`` times the mean feature variance. The start
+    with the lowest cost is then iterated alone to an exact fixed point, so every
+    vector is nearest to its own cluster's mean and the kept cost is the lowest of
+    all starts. Clusters that lose all members are dropped. Empty input is an error.
     """
     spark = usable.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism,
@@ -337,33 +346,31 @@ def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
         if distinct == 0:
             raise EmptyInput("no usable vectors to cluster")
         k_used = min(k, distinct)
+        threshold = tol * _mean_variance(features)
         active = seeded_starts(features, k_used, starts, seed)
-        done: dict[int, tuple[np.ndarray, float]] = {}
-        last: dict[int, tuple[np.ndarray, float]] = {}
+        stopped: dict[int, tuple[np.ndarray, float]] = {}
         for _ in range(max_iter):
             if not active:
                 break
-            stepped = _step(features, active)
-            nxt = {}
-            for start, (means, cost) in stepped.items():
-                if means.shape == active[start].shape and np.array_equal(means, active[start]):
-                    done[start] = (active[start], cost)
+            moved = {}
+            for start, (means, cost) in _step(features, active).items():
+                old = active[start]
+                if means.shape == old.shape and float(((means - old) ** 2).sum()) <= threshold:
+                    stopped[start] = (means, cost)
                 else:
-                    nxt[start] = means
-                    last[start] = (means, cost)
-            active = nxt
-        for start, cents in active.items():
-            done[start] = (cents, last[start][1])
-        costs = [done[s][1] for s in sorted(done)]
-        best = min(sorted(done), key=lambda s: done[s][1])
-        centroids = done[best][0]
-        if best in active:
-            for _ in range(max_iter):
-                means, cost = _step(features, {best: centroids})[best]
-                if means.shape == centroids.shape and np.array_equal(means, centroids):
-                    break
-                centroids = means
-        return KMeansFit(centroids.tolist(), done[best][1], costs, k_used)
+                    moved[start] = means
+                    stopped[start] = (means, cost)
+            active = moved
+        costs = {s: stopped[s][1] for s in stopped}
+        best = min(sorted(costs), key=lambda s: costs[s])
+        centroids = stopped[best][0]
+        for _ in range(max_iter):
+            means, cost = _step(features, {best: centroids})[best]
+            if means.shape == centroids.shape and np.array_equal(means, centroids):
+                break
+            centroids = means
+        costs[best] = cost
+        return KMeansFit(centroids.tolist(), cost, [costs[s] for s in sorted(costs)], k_used)
     finally:
         features.unpersist()
 
