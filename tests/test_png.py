@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from capstan.functions import png
-from capstan.operators.images import preprocess_array
+from capstan.operators.images import preprocess_array, tensor_scale
+from capstan.sources.corpus import NESTED_SCHEMA
 
 
 def make_png(pixels: np.ndarray, colour: int, filters=None) -> bytes:
@@ -107,3 +108,21 @@ def test_extreme_pixels_scale_to_minus_one_and_one():
     data = make_png(np.array([[[0, 0, 0], [255, 255, 255]]], dtype=np.uint8), 2)
     out = preprocess_array(data, flip=False)
     assert out.min() == -1.0 and out.max() == 1.0
+
+
+def test_tensor_scale_job_matches_direct_decoding(spark):
+    rng = np.random.default_rng(5)
+    grey = rng.integers(0, 256, (3, 4, 1), dtype=np.uint8)
+    rgba = rng.integers(0, 256, (2, 5, 4), dtype=np.uint8)
+    rgb = rng.integers(0, 256, (4, 2, 3), dtype=np.uint8)
+    images = {1: (make_png(grey, 0), np.repeat(grey, 3, axis=2)),
+              2: (make_png(rgba, 6), rgba[:, :, :3]), 3: (make_png(rgb, 2, [4]), rgb)}
+    # Image 4 has truncated bytes, made up for the test; it is left out.
+    rows = [((data, None), i, 10 * i, ("c", None, None)) for i, (data, _) in images.items()]
+    rows.append(((images[3][0][:30], None), 4, 40, ("c", None, None)))
+    out = {r.image_id: r for r in tensor_scale(spark.createDataFrame(rows, NESTED_SCHEMA)).collect()}
+    assert set(out) == {1, 2, 3}
+    for image_id, (_, pixels) in images.items():
+        expected = (pixels.transpose(2, 0, 1).astype(np.float32) / 255.0 - 0.5) / 0.5
+        assert (out[image_id].width, out[image_id].height) == (pixels.shape[1], pixels.shape[0])
+        assert np.allclose(out[image_id].pixels, expected.ravel())
