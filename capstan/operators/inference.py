@@ -178,6 +178,9 @@ def tokenize_captions(captions: DataFrame,
     return padded.select("caption_id", "content_tokens", "input_ids", "attention_mask")
 
 
+# Rows per batch written back by jobs whose rows hold images or large tensors.
+OUTPUT_ROWS = 32
+
 GENERATED_TYPE = "request_id bigint, file_name string, checkpoint bigint, image binary"
 
 
@@ -202,17 +205,20 @@ def generate_batch(requests: DataFrame, generator_factory: Callable = SketchImag
         generator = generator_factory()
         loaded = object()
         for frame in frames:
-            images = []
-            for row in frame.itertuples(index=False):
-                checkpoint = None if pd.isna(row.checkpoint) else int(row.checkpoint)
-                if checkpoint != loaded:
-                    generator.load(checkpoint)
-                    loaded = checkpoint
-                images.append(generator.generate(row.prompt, int(row.steps),
-                                                 float(row.guidance)))
-            yield pd.DataFrame({"request_id": frame["request_id"],
-                                "file_name": frame["file_name"],
-                                "checkpoint": frame["checkpoint"], "image": images})
+            for lo in range(0, len(frame), OUTPUT_ROWS):
+                part = frame.iloc[lo:lo + OUTPUT_ROWS]
+                images = []
+                for row in part.itertuples(index=False):
+                    checkpoint = None if pd.isna(row.checkpoint) else int(row.checkpoint)
+                    if checkpoint != loaded:
+                        generator.load(checkpoint)
+                        loaded = checkpoint
+                    images.append(generator.generate(row.prompt, int(row.steps),
+                                                     float(row.guidance)))
+                yield pd.DataFrame({"request_id": part["request_id"].to_numpy(),
+                                    "file_name": part["file_name"].to_numpy(),
+                                    "checkpoint": part["checkpoint"].to_numpy(),
+                                    "image": images})
 
     return ordered.mapInPandas(run, GENERATED_TYPE)
 
@@ -236,19 +242,22 @@ def encode_features(examples: DataFrame, encoders_factory: Callable = SketchFeat
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoders = encoders_factory()
         for frame in frames:
-            out = {k: [] for k in ("caption_id", "latent_mean", "latent_std",
-                                   "latent_shape", "text_states", "text_shape")}
-            for row in frame.itertuples(index=False):
-                mean, std = encoders.encode_images(preprocess_array(row.bytes, bool(row.flip)))
-                states = encoders.encode_text(np.asarray(row.input_ids, dtype=np.int64),
-                                              np.asarray(row.attention_mask, dtype=np.float32))
-                out["caption_id"].append(row.caption_id)
-                out["latent_mean"].append(mean.astype("<f4").tobytes())
-                out["latent_std"].append(std.astype("<f4").tobytes())
-                out["latent_shape"].append(list(mean.shape))
-                out["text_states"].append(states.astype("<f4").tobytes())
-                out["text_shape"].append(list(states.shape))
-            yield pd.DataFrame(out)
+            for lo in range(0, len(frame), OUTPUT_ROWS):
+                out = {k: [] for k in ("caption_id", "latent_mean", "latent_std",
+                                       "latent_shape", "text_states", "text_shape")}
+                for row in frame.iloc[lo:lo + OUTPUT_ROWS].itertuples(index=False):
+                    mean, std = encoders.encode_images(
+                        preprocess_array(row.bytes, bool(row.flip)))
+                    states = encoders.encode_text(
+                        np.asarray(row.input_ids, dtype=np.int64),
+                        np.asarray(row.attention_mask, dtype=np.float32))
+                    out["caption_id"].append(row.caption_id)
+                    out["latent_mean"].append(mean.astype("<f4").tobytes())
+                    out["latent_std"].append(std.astype("<f4").tobytes())
+                    out["latent_shape"].append(list(mean.shape))
+                    out["text_states"].append(states.astype("<f4").tobytes())
+                    out["text_shape"].append(list(states.shape))
+                yield pd.DataFrame(out)
 
     rows = spread(examples.select("caption_id", "bytes", "flip", "input_ids",
                                   "attention_mask"))
