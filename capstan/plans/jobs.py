@@ -237,7 +237,7 @@ def sweep_render(requests: DataFrame, results_dir: str,
 
     Requests that already have a non-empty image (by request_id) are skipped; new
     results are appended as their own part. Returns one row per request with its
-    steps-by-guidance grid cell and image.
+    steps-by-guidance grid cell and its image (null if none is stored yet).
     """
     spark = requests.sparkSession
     named = requests.withColumn("file_name", F.format_string(
@@ -250,8 +250,9 @@ def sweep_render(requests: DataFrame, results_dir: str,
         done.select("request_id"), "request_id", "left_anti")
     if todo.limit(1).count() > 0:
         inf.generate_batch(todo, generator_factory).write.mode("append").parquet(results_dir)
-    results = spark.read.parquet(results_dir).dropDuplicates(["request_id"])
-    return named.join(results.select("request_id", "image"), "request_id").select(
+    results = (spark.read.parquet(results_dir).filter(F.length("image") > 0)
+               .dropDuplicates(["request_id"]))
+    return named.join(results.select("request_id", "image"), "request_id", "left").select(
         "request_id", "slug", "prompt", "steps", "guidance", "grid_row", "grid_col",
         "file_name", "image")
 
