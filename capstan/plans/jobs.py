@@ -11,6 +11,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,9 +112,14 @@ def record_quarantine(corpus: DataFrame, layout: str, work_dir: str,
     """
     if abort:
         val.raise_on_fault(val.record_validate(corpus, layout), layout)
-    valid, bad = val.split_valid(corpus, layout)
-    valid = materialize(valid, os.path.join(work_dir, f"{layout}_valid"))
-    bad = materialize(bad, os.path.join(work_dir, f"{layout}_quarantine"))
+    # Both tables come from one validation pass, kept until the second one is written.
+    checked = val.checked_rows(corpus, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, bad = val.split_valid(checked, corpus.columns)
+        valid = materialize(valid, os.path.join(work_dir, f"{layout}_valid"))
+        bad = materialize(bad, os.path.join(work_dir, f"{layout}_quarantine"))
+    finally:
+        checked.unpersist()
     return val.outcome_counts(valid, bad, layout)
 
 
