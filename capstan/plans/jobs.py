@@ -127,9 +127,10 @@ def training_rows(corpus: DataFrame, layout: str = "nested", n: int = 300_000, s
                   abort: bool = False, quarantine_dir: str | None = None) -> DataFrame:
     """A seeded sample of n annotations, keeping only those that pass validation.
 
-    The sample is drawn first and not refilled. Invalid sampled rows are written with
-    their reason to ``quarantine_dir`` when given; in abort mode an invalid sampled
-    row fails the job instead, before anything is written.
+    The sample is drawn first and not refilled. When ``quarantine_dir`` is given the
+    validated sample is written there once, partitioned by outcome (``valid`` or
+    ``quarantined``, the latter with each row's reason); in abort mode an invalid
+    sampled row fails the job instead, before anything is written.
     """
     captions = cap.extract_captions(corpus, layout)
     sampled = smp.seeded_sample(captions, n, seed).select("caption_id")
@@ -141,8 +142,15 @@ def training_rows(corpus: DataFrame, layout: str = "nested", n: int = 300_000, s
     if abort:
         val.raise_on_fault(checked, layout)
     if quarantine_dir is not None:
-        checked.filter(F.col("reason").isNotNull()).write.mode("errorifexists") \
-            .parquet(quarantine_dir)
+        # One validation pass: sampled rows are written once, split by outcome; the
+        # quarantine table is the outcome=quarantined part, with each row's reason.
+        outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+        checked.withColumn("outcome", outcome).write.mode("errorifexists") \
+            .partitionBy("outcome").parquet(quarantine_dir)
+        try:
+            checked = checked.sparkSession.read.parquet(quarantine_dir).drop("outcome")
+        except AnalysisException:
+            checked = checked.limit(0)
     keep = checked.filter(F.col("reason").isNull()).select("caption_id")
     return captions.join(keep, "caption_id").select("caption_id", "image_id", "caption")
 
