@@ -29,7 +29,8 @@ def axis(parts: DataFrame, name: str, rank_col: str, value_col: str,
             .dropDuplicates(["axis", "ordinal"]))
     value = F.col("value") if value_type is None else F.col("value").cast(value_type)
     return rows.select(
-        (F.row_number().over(Window.orderBy("ordinal")) - 1).cast("int").alias(rank_col),
+        (F.row_number().over(Window.partitionBy("axis").orderBy("ordinal")) - 1)
+        .cast("int").alias(rank_col),
         value.alias(value_col))
 
 
