@@ -23,28 +23,26 @@ GUIDANCE = 7.5
 
 
 def axis(parts: DataFrame, name: str, rank_col: str, value_col: str,
-         value_type: str | None = None) -> DataFrame:
-    """One axis: values of ``name`` without nulls, ranked from 0 by ordinal."""
+         value_type: str | None = None, size_col: str | None = None) -> DataFrame:
+    """One axis: values of ``name`` without nulls, ranked from 0 by ordinal, with the
+    axis length in ``size_col`` when asked for."""
     rows = (parts.filter((F.col("axis") == name) & F.col("value").isNotNull())
             .dropDuplicates(["axis", "ordinal"]))
     value = F.col("value") if value_type is None else F.col("value").cast(value_type)
-    return rows.select(
-        (F.row_number().over(Window.partitionBy("axis").orderBy("ordinal")) - 1)
-        .cast("int").alias(rank_col),
-        value.alias(value_col))
-
-
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return F.broadcast(df.agg(F.count(F.lit(1)).cast("int").alias(name)))
+    per_axis = Window.partitionBy("axis")
+    columns = [(F.row_number().over(per_axis.orderBy("ordinal")) - 1).cast("int")
+               .alias(rank_col), value.alias(value_col)]
+    if size_col:
+        columns.append(F.count(F.lit(1)).over(per_axis).cast("int").alias(size_col))
+    return rows.select(*columns)
 
 
 def prompt_matrix(parts: DataFrame, keep_style: bool = False) -> DataFrame:
     """Subjects x settings with the rank-0 style: prompt 'subject style setting'."""
     subjects = axis(parts, "subject", "subj", "subject")
-    settings = axis(parts, "setting", "sett", "setting")
+    settings = axis(parts, "setting", "sett", "setting", size_col="n_settings")
     style = axis(parts, "style", "style_rank", "style").filter("style_rank = 0")
-    grid = (subjects.crossJoin(F.broadcast(settings)).crossJoin(F.broadcast(style))
-            .crossJoin(_count(settings, "n_settings")))
+    grid = subjects.crossJoin(F.broadcast(settings)).crossJoin(F.broadcast(style))
     out = grid.select(
         (F.col("subj") * F.col("n_settings") + F.col("sett")).cast("int").alias("idx"),
         "subj", "sett",
@@ -57,10 +55,9 @@ def prompt_matrix(parts: DataFrame, keep_style: bool = False) -> DataFrame:
 def prompt_product(parts: DataFrame) -> DataFrame:
     """Every subject, style and setting; idx numbers settings fastest."""
     subjects = axis(parts, "subject", "subj", "subject")
-    styles = axis(parts, "style", "style_rank", "style")
-    settings = axis(parts, "setting", "sett", "setting")
-    grid = (subjects.crossJoin(F.broadcast(styles)).crossJoin(F.broadcast(settings))
-            .crossJoin(_count(styles, "n_styles")).crossJoin(_count(settings, "n_settings")))
+    styles = axis(parts, "style", "style_rank", "style", size_col="n_styles")
+    settings = axis(parts, "setting", "sett", "setting", size_col="n_settings")
+    grid = subjects.crossJoin(F.broadcast(styles)).crossJoin(F.broadcast(settings))
     idx = ((F.col("subj") * F.col("n_styles") + F.col("style_rank")) * F.col("n_settings")
            + F.col("sett"))
     return grid.select(
@@ -84,10 +81,10 @@ def prompt_list_requests(parts: DataFrame, columns: int = 2) -> DataFrame:
 def parameter_sweep(parts: DataFrame, settings: DataFrame) -> DataFrame:
     """Every prompt x step count x guidance scale, numbered prompt-major."""
     prompts = axis(parts, "prompt", "prompt_rank", "prompt")
-    steps = axis(settings, "steps", "step_rank", "steps", "int")
-    guidance = axis(settings, "guidance", "guidance_rank", "guidance", "double")
-    grid = (prompts.crossJoin(F.broadcast(steps)).crossJoin(F.broadcast(guidance))
-            .crossJoin(_count(steps, "n_steps")).crossJoin(_count(guidance, "n_guidance")))
+    steps = axis(settings, "steps", "step_rank", "steps", "int", size_col="n_steps")
+    guidance = axis(settings, "guidance", "guidance_rank", "guidance", "double",
+                    size_col="n_guidance")
+    grid = prompts.crossJoin(F.broadcast(steps)).crossJoin(F.broadcast(guidance))
     idx = ((F.col("prompt_rank") * F.col("n_steps") + F.col("step_rank"))
            * F.col("n_guidance") + F.col("guidance_rank"))
     return grid.select(idx.cast("int").alias("idx"), "prompt_rank", "step_rank",
@@ -97,9 +94,8 @@ def parameter_sweep(parts: DataFrame, settings: DataFrame) -> DataFrame:
 def checkpoint_sweep(parts: DataFrame, settings: DataFrame) -> DataFrame:
     """Every saved checkpoint x comparison prompt at 32 steps, guidance 7.5."""
     checkpoints = axis(settings, "checkpoint", "checkpoint_rank", "checkpoint", "bigint")
-    prompts = axis(parts, "checkpoint_prompt", "prompt_rank", "prompt")
-    grid = (checkpoints.crossJoin(F.broadcast(prompts))
-            .crossJoin(_count(prompts, "n_prompts")))
+    prompts = axis(parts, "checkpoint_prompt", "prompt_rank", "prompt", size_col="n_prompts")
+    grid = checkpoints.crossJoin(F.broadcast(prompts))
     return grid.select(
         (F.col("checkpoint_rank") * F.col("n_prompts") + F.col("prompt_rank"))
         .cast("int").alias("idx"),
@@ -125,7 +121,7 @@ def generation_requests(parts: DataFrame, settings: DataFrame) -> DataFrame:
 
 def grid_position(items: DataFrame, kind: str, columns: int) -> DataFrame:
     """Contact-grid cell of each numbered item: row idx div columns, column idx mod."""
-    total = _count(items, "_items")
+    total = F.broadcast(items.agg(F.count(F.lit(1)).cast("int").alias("_items")))
     return items.select("idx").crossJoin(total).select(
         F.lit(kind).alias("kind"), "idx",
         (F.col("idx") / columns).cast("int").alias("grid_row"),
