@@ -1,8 +1,9 @@
 """Caption tables from the two corpus layouts.
 
 Every operator here keeps one row per caption_id: stored copies of an annotation
-carry the same caption_id and identical values, so any one of them stands for all.
-Only the needed columns are selected first, so image bytes are never read.
+carry the same caption_id and identical values, so de-duplicating the projected row
+keeps exactly one per id, as a hash aggregation on the row (no sort). Only the
+needed columns are selected first, so image bytes are never read.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def extract_captions(corpus: DataFrame, layout: str) -> DataFrame:
     """One row per distinct caption_id: caption_id, image_id, caption (text unchanged)."""
     return (corpus
             .select("caption_id", "image_id", caption_column(layout).alias("caption"))
-            .dropDuplicates(["caption_id"]))
+            .distinct())
 
 
 def caption_table(nested: DataFrame, listed: DataFrame) -> DataFrame:
@@ -41,10 +42,9 @@ def caption_table(nested: DataFrame, listed: DataFrame) -> DataFrame:
 def corpus_count(corpus: DataFrame, layout: str) -> DataFrame:
     """stored_rows, distinct captions, distinct images and null captions of one layout."""
     per_caption = (corpus
-                   .groupBy("caption_id")
-                   .agg(F.count(F.lit(1)).alias("copies"),
-                        F.first("image_id").alias("image_id"),
-                        F.first(caption_column(layout)).alias("caption")))
+                   .select("caption_id", "image_id", caption_column(layout).alias("caption"))
+                   .groupBy("caption_id", "image_id", "caption")
+                   .agg(F.count(F.lit(1)).alias("copies")))
     return per_caption.agg(
         F.lit(layout).alias("layout"),
         F.sum("copies").cast("bigint").alias("stored_rows"),

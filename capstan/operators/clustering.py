@@ -74,10 +74,11 @@ def usable_vectors(vectors: DataFrame, length: int | None = None) -> DataFrame:
     if length is None:
         return vectors.limit(0)
     # Copies of a caption_id are identical, so filtering first is exact and keeps
-    # unusable vectors out of the de-duplication shuffle.
+    # unusable vectors out of the de-duplication shuffle, and de-duplicating the whole
+    # row keeps one per id with a hash aggregation.
     return (vectors.filter(F.col("embedding").isNotNull()
                            & (F.size("embedding") == F.lit(length)))
-            .dropDuplicates(["caption_id"]))
+            .select("caption_id", "embedding").distinct())
 
 
 def lowest_id_centroids(usable: DataFrame, k: int = 50) -> list[list[float]]:

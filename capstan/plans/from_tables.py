@@ -440,7 +440,7 @@ def token_pad(spark: SparkSession, root: str) -> DataFrame:
     """Stored token ids cut or padded to 77 with markers and an attention mask."""
     ids = (nested_corpus(spark, root)
            .select("caption_id", F.col("sentences.token_ids").alias("content_ids"))
-           .dropDuplicates(["caption_id"])
+           .distinct()
            .filter(F.col("content_ids").isNotNull()))
     return inf.token_pad(ids).select("caption_id", "content_tokens", "input_ids",
                                      "attention_mask")
