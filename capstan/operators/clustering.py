@@ -293,15 +293,14 @@ def _plus_plus(candidates: np.ndarray, k: int, rng: np.random.Generator) -> np.n
     return candidates[chosen]
 
 
-def seeded_starts(usable: DataFrame, k: int, starts: int, seed: int,
+def seeded_starts(distinct: DataFrame, k: int, starts: int, seed: int,
                   oversample: int = 10, vector_col: str = "embedding") -> dict[int, np.ndarray]:
     """k initial centres per start, by k-means++ over a seeded candidate set.
 
     Each start draws its own ``oversample * k`` distinct vectors by seeded hash (a
     set bounded by k, not by the data, as in k-means||) and seeds k-means++ on them
-    in the driver.
+    in the driver. ``distinct`` holds each distinct vector once.
     """
-    distinct = usable.select(vector_col).distinct()
     per_start = distinct.withColumn("start", F.explode(F.sequence(F.lit(0),
                                                                   F.lit(starts - 1))))
     order = Window.partitionBy("start").orderBy(
@@ -342,13 +341,15 @@ def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
     features = (usable.select("caption_id", "embedding")
                 .repartition(partitions, "caption_id").sortWithinPartitions("caption_id")
                 .persist(StorageLevel.MEMORY_AND_DISK))
+    distinct = features.select("embedding").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        distinct = features.select("embedding").distinct().count()
-        if distinct == 0:
+        distinct_count = distinct.count()
+        if distinct_count == 0:
             raise EmptyInput("no usable vectors to cluster")
-        k_used = min(k, distinct)
+        k_used = min(k, distinct_count)
         threshold = tol * _mean_variance(features)
-        active = seeded_starts(features, k_used, starts, seed)
+        active = seeded_starts(distinct, k_used, starts, seed)
+        distinct.unpersist()
         stopped: dict[int, tuple[np.ndarray, float]] = {}
         for _ in range(max_iter):
             if not active:
@@ -373,6 +374,7 @@ def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
         costs[best] = cost
         return KMeansFit(centroids.tolist(), cost, [costs[s] for s in sorted(costs)], k_used)
     finally:
+        distinct.unpersist()
         features.unpersist()
 
 
