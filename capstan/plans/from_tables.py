@@ -400,7 +400,8 @@ def training_rows(spark: SparkSession, root: str, n: int = TRAINING_SAMPLE_SIZE,
 def epoch_batches(spark: SparkSession, root: str, epochs: int = 3, batch_size: int = 8,
                   seed: int = SEED) -> DataFrame:
     """Shuffled batches of 8 per epoch over the training rows, with flips."""
-    rows = training_rows(spark, root, seed=seed)
+    rows = jobs.training_rows(nested_corpus(spark, root), "nested",
+                              TRAINING_SAMPLE_SIZE, seed)
     return smp.epoch_batches(rows, epochs, batch_size, seed)
 
 
@@ -429,7 +430,8 @@ def tensor_scale(spark: SparkSession, root: str) -> DataFrame:
 def image_preprocess(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """3 x 256 x 256 training tensors of the images used by the training rows."""
     corpus = nested_corpus(spark, root)
-    used = training_rows(spark, root, seed=seed).select("image_id").distinct()
+    used = (jobs.training_rows(corpus, "nested", TRAINING_SAMPLE_SIZE, seed)
+            .select("image_id").distinct())
     images = (img.representative_images(corpus).join(used, "image_id")
               .withColumn("flip", coin(seed, F.lit("flip"), F.lit(0),
                                             F.col("image_id"))))
