@@ -5,6 +5,8 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from capstan.functions import png
 from capstan.operators.images import preprocess_array, tensor_scale
@@ -126,3 +128,19 @@ def test_tensor_scale_job_matches_direct_decoding(spark):
         expected = (pixels.transpose(2, 0, 1).astype(np.float32) / 255.0 - 0.5) / 0.5
         assert (out[image_id].width, out[image_id].height) == (pixels.shape[1], pixels.shape[0])
         assert np.allclose(out[image_id].pixels, expected.ravel())
+
+
+@settings(max_examples=60, deadline=None)
+@given(height=st.integers(1, 9), width=st.integers(1, 9),
+       colour=st.sampled_from([0, 2, 4, 6]),
+       filters=st.lists(st.integers(0, 4), min_size=1, max_size=5),
+       seed=st.integers(0, 2**32 - 1))
+def test_decoder_inverts_every_filter_and_colour_type(height, width, colour, filters, seed):
+    channels = {0: 1, 2: 3, 4: 2, 6: 4}[colour]
+    pixels = np.random.default_rng(seed).integers(0, 256, (height, width, channels),
+                                                  dtype=np.uint8)
+    data = make_png(pixels, colour, filters)
+    assert png.info(data) == (width, height, {0: 1, 2: 3, 4: 2, 6: 4}[colour])
+    expected = {0: np.repeat(pixels, 3, axis=2), 2: pixels,
+                4: np.repeat(pixels[:, :, :1], 3, axis=2), 6: pixels[:, :, :3]}[colour]
+    assert np.array_equal(png.decode_rgb(data), expected)
