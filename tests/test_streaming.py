@@ -103,3 +103,15 @@ def test_assignment_stream_counts_each_vector_once(spark, scratch):
     usable = km.usable_vectors(spark.createDataFrame(rows, schema))
     batch = km.sizes_with_empty(km.assign(usable, centroids), spark, 4)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_limited_embedding_stream_stops_at_n_across_restarts(spark, scratch):
+    src = os.path.join(scratch, "in")
+    _corpus(spark, [1, 2, 3]).coalesce(1).write.parquet(os.path.join(src, "a"))
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    first = st.stream_embed(spark, os.path.join(src, "*"), out, chk, limit=5)
+    assert first.count() == 3
+    _corpus(spark, [4, 6, 7, 8, 9]).coalesce(1).write.parquet(os.path.join(src, "b"))
+    second = st.stream_embed(spark, os.path.join(src, "*"), out, chk, limit=5)
+    assert second.count() == 5 and second.select("caption_id").distinct().count() == 5
+    assert second.filter(F.col("caption_id").isin(1, 2, 3)).count() == 3
