@@ -1,5 +1,8 @@
 """Scalar expressions: slugs, names, token padding, crop geometry, grid cells."""
 
+import random
+import re
+
 from pyspark.sql import functions as F
 
 from capstan.functions.geometry import crop_offset, scaled_size
@@ -50,3 +53,31 @@ def test_grid_of_27_items_in_5_columns(spark):
     assert cells[26].grid_row == 5 and cells[26].grid_col == 1
     assert {r.grid_rows for r in cells.values()} == {6}
     assert len({(r.grid_row, r.grid_col) for r in cells.values()}) == 27
+
+
+def test_slug_matches_the_plain_rule_on_generated_text(spark):
+    alphabet = "aZ09 _-!?’'.,éÉçß\t\nxyz"
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30)))
+             for _ in range(300)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, p string")
+    got = {r.i: r.s for r in rows.select("i", prompt_slug(F.col("p")).alias("s")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == re.sub(r"[^a-z0-9]+", "_", text.lower()).strip("_"), text
+
+
+def test_crop_geometry_matches_the_plain_formula(spark):
+    rng = random.Random(4)
+    sizes = [(rng.randint(1, 3000), rng.randint(1, 3000)) for _ in range(300)]
+    rows = spark.createDataFrame(sizes, "w int, h int")
+    sw, sh = scaled_size(F.col("w"), F.col("h"))
+    out = rows.select("w", "h", sw.alias("sw"), sh.alias("sh")).select(
+        "w", "h", "sw", "sh", crop_offset(F.col("sw")).alias("l"),
+        crop_offset(F.col("sh")).alias("t")).collect()
+    for r in out:
+        if r.w <= r.h:
+            sw_, sh_ = 256, (256 * r.h) // r.w
+        else:
+            sw_, sh_ = (256 * r.w) // r.h, 256
+        assert (r.sw, r.sh, r.l, r.t) == (sw_, sh_, round((sw_ - 256) / 2),
+                                          round((sh_ - 256) / 2))
