@@ -18,7 +18,7 @@ def jobs() -> dict:
     """Public job functions of ``capstan.plans.from_tables`` taking (spark, tables)."""
     found = {}
     for name, fn in inspect.getmembers(from_tables, inspect.isfunction):
-        if fn.__module__ != from_tables.__name__ or name.startswith("_"):
+        if fn.__module__ != from_tables.__name__ or name.startswith("_") or not fn.__doc__:
             continue
         params = list(inspect.signature(fn).parameters)
         if params[:2] == ["spark", "root"]:
