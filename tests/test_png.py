@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from capstan.functions import png
-from capstan.operators.images import preprocess_array, tensor_scale
+from capstan.operators.images import preprocess_array, representative_images, tensor_scale
 from capstan.sources.corpus import NESTED_SCHEMA
 
 
@@ -144,3 +144,14 @@ def test_decoder_inverts_every_filter_and_colour_type(height, width, colour, fil
     expected = {0: np.repeat(pixels, 3, axis=2), 2: pixels,
                 4: np.repeat(pixels[:, :, :1], 3, axis=2), 6: pixels[:, :, :3]}[colour]
     assert np.array_equal(png.decode_rgb(data), expected)
+
+
+def test_lowest_caption_id_decides_an_images_bytes(spark):
+    first = make_png(np.zeros((2, 3, 3), np.uint8), 2)
+    other = make_png(np.full((4, 4, 3), 9, np.uint8), 2)
+    rows = [((other, "a"), 1, 12, ("x", None, None)), ((first, "a"), 1, 11, ("x", None, None)),
+            ((first, "a"), 1, 11, ("x", None, None)), ((None, "a"), 1, 10, ("x", None, None)),
+            ((other, "b"), 2, 20, ("y", None, None))]
+    got = {r.image_id: bytes(r.bytes) for r in
+           representative_images(spark.createDataFrame(rows, NESTED_SCHEMA)).collect()}
+    assert got == {1: first, 2: other}
