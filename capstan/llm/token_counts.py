@@ -43,7 +43,8 @@ class WordCounter:
         """The vocabulary's words, with their space, that encode alone as one token."""
         words = [p.replace(MARK, " ") for p in pieces
                  if p.startswith(MARK) and p.strip(MARK)]
-        return [w for w, ids in zip(words, self.encode(words)) if len(ids) == 1]
+        # A last space alone is the mark itself, which can't be encoded as a text.
+        return [" "] + [w for w, ids in zip(words, self.encode(words)) if len(ids) == 1]
 
     def encode(self, words: list[str]) -> list[list[int]]:
         # The model puts a space before every text, which stands for the word's first.
