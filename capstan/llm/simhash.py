@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capstan.llm.components import connected_components
@@ -92,10 +92,10 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     are linked to the smallest of them, which is also within two bits.
     """
     reached = prints.select("fingerprint", F.explode(cells(F.col("fingerprint"))).alias("cell"))
-    shared = (reached.groupBy("cell").agg(F.min("fingerprint").alias("least"),
-                                          F.max("fingerprint").alias("most"))
-              .filter("least < most").select("cell"))
-    candidates = reached.join(shared, "cell", "left_semi").select("fingerprint").distinct()
+    cell = Window.partitionBy("cell")
+    candidates = (reached.withColumn("shared", F.min("fingerprint").over(cell)
+                                     < F.max("fingerprint").over(cell))
+                  .filter("shared").select("fingerprint").distinct())
     flips = [0] + [1 << i if i < 63 else -(1 << 63) for i in range(64)]
     near = candidates.select("fingerprint", F.explode(F.transform(
         F.array(*[F.lit(f).cast("long") for f in flips]),
