@@ -25,11 +25,13 @@ from capstan.llm.storage import stored
 
 # Characters that end a run of text for byte-level tokenizers.
 BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# A run of text with the space before it, or white space, whose last character stands
-# alone if text follows: byte-level splitting never joins characters of two such runs.
-RUN = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]")
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+# A word before a full stop or comma, else a run of text, each with the space before it, or
+# white space, whose last character stands alone if text follows. Byte-level splitting never
+# joins characters of two such parts.
+RUN = re.compile(f" ?[{LATIN}]+(?=[.,])| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]")
 # Entries of the memo of one Python worker, and characters of the longest run in it.
-MEMO_RUNS = 400_000
+MEMO_RUNS = 900_000
 MEMO_CHARACTERS = 64
 # Parts of a queue that are summed in separate tasks, and rounds in a part of the order.
 RANGE_BITS = 12
