@@ -31,7 +31,7 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 # joins characters of two such parts.
 RUN = re.compile(f" ?[{LATIN}]+(?=[.,])| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]")
 # Entries of the memo of one Python worker, and characters of the longest run in it.
-MEMO_RUNS = 900_000
+MEMO_RUNS = 800_000
 MEMO_CHARACTERS = 64
 # Parts of a queue that are summed in separate tasks, and rounds in a part of the order.
 RANGE_BITS = 12
@@ -67,17 +67,18 @@ class TokenIds:
         if not self.by_run or any(token in text for token in self.special):
             return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
         runs = RUN.findall(text)
-        if len(self.memo) > MEMO_RUNS:
-            self.memo = {}
-        known = self.memo
-        missing = [r for r in dict.fromkeys(runs) if r not in known]
-        long_runs = {}
-        for run, found in zip(missing, self.tokenizer.encode_batch_fast(
-                missing, add_special_tokens=False)):
-            (known if len(run) <= MEMO_CHARACTERS else long_runs)[run] = self.packed(found.ids)
-        if long_runs:
-            return b"".join([known.get(r) or long_runs.get(r, b"") for r in runs]) + self.end
-        return b"".join(map(known.__getitem__, runs)) + self.end
+        found = list(map(self.memo.get, runs))
+        if None in found:
+            missing = [i for i, ids in enumerate(found) if ids is None]
+            if len(self.memo) > MEMO_RUNS:
+                self.memo = {}
+            encoded = self.tokenizer.encode_batch_fast([runs[i] for i in missing],
+                                                       add_special_tokens=False)
+            for i, encoding in zip(missing, encoded):
+                found[i] = self.packed(encoding.ids)
+                if len(runs[i]) <= MEMO_CHARACTERS:
+                    self.memo[runs[i]] = found[i]
+        return b"".join(found) + self.end
 
 
 @lru_cache(maxsize=1)
