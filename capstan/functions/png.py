@@ -2,8 +2,8 @@
 
 Covers what the training pipeline needs without an imaging library: a strict
 validity check (signature, chunk checksums, header, data and end chunks, data that
-inflates to exactly the declared size), decoding of non-interlaced 8-bit images to a
-uint8 array, colour conversion, bicubic resizing and a minimal encoder.
+inflates to exactly the declared size), decoding of non-interlaced images to a uint8
+array, colour conversion, bicubic resizing and a minimal encoder.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import numpy as np
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel for each PNG colour type: grey, RGB, palette, grey+alpha, RGBA.
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Bits per sample that each colour type allows.
+DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 
 
 class PngError(ValueError):
@@ -57,11 +59,13 @@ def parse(data: bytes):
         elif kind == b"IDAT":
             idat.append(body)
         elif kind == b"PLTE":
+            if not body or len(body) % 3:
+                raise PngError("palette length is not a multiple of 3")
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
     if header is None:
         raise PngError("no header chunk")
     width, height, depth, colour, _, _, interlace = header
-    if width == 0 or height == 0 or colour not in CHANNELS:
+    if width == 0 or height == 0 or depth not in DEPTHS.get(colour, ()):
         raise PngError("invalid header")
     if interlace != 0:
         raise PngError("interlaced images are not supported")
@@ -78,6 +82,8 @@ def parse(data: bytes):
         raise PngError("image data stream is incomplete")
     if len(raw) != expected:
         raise PngError(f"image data inflates to {len(raw)} bytes, expected {expected}")
+    if max(raw[::row_bytes + 1]) > 4:
+        raise PngError("unknown row filter")
     if colour == 3 and palette is None:
         raise PngError("palette image without a palette")
     return width, height, depth, colour, raw, palette
@@ -136,13 +142,20 @@ def decode_rgb(data: bytes) -> np.ndarray:
     """Decode to an (height, width, 3) uint8 array.
 
     Grey is copied to three channels and an alpha channel is dropped, not blended.
-    Only 8-bit samples (and 8-bit palettes) are decoded.
+    16-bit samples keep their high byte; samples under 8 bits are scaled to 0-255. A pixel
+    beyond the palette gets its last colour.
     """
     width, height, depth, colour, raw, palette = parse(data)
-    if depth != 8:
-        raise PngError(f"bit depth {depth} is not supported")
     channels = CHANNELS[colour]
-    rows = _unfilter(raw, height, width * channels, channels)
+    rows = _unfilter(raw, height, (width * channels * depth + 7) // 8,
+                     max(channels * depth // 8, 1))
+    if depth == 16:
+        rows = rows[:, ::2]
+    elif depth < 8:
+        bits = np.unpackbits(rows, axis=1).reshape(height, -1, depth)
+        rows = (bits @ (1 << np.arange(depth)[::-1]))[:, :width].astype(np.uint8)
+        if colour == 0:
+            rows *= 255 // (2 ** depth - 1)
     pixels = rows.reshape(height, width, channels)
     if colour == 0:
         return np.repeat(pixels, 3, axis=2)
@@ -151,7 +164,7 @@ def decode_rgb(data: bytes) -> np.ndarray:
     if colour == 6:
         return np.ascontiguousarray(pixels[:, :, :3])
     if colour == 3:
-        return palette[pixels[:, :, 0]]
+        return palette[np.minimum(pixels[:, :, 0], len(palette) - 1)]
     return pixels
 
 

@@ -17,7 +17,8 @@ GRID_GUIDANCE = [5.0, 7.5]
 
 
 def _path_versions(listing: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("modification_time", "length", "content"))
+    latest = F.max(F.struct(*[name for name in ("modification_time", "length", "content")
+                              if name in listing.columns]))
     return listing.groupBy("path").agg(
         latest.alias("_latest"),
         F.size(F.collect_set("modification_time")).cast("bigint").alias("versions"),
@@ -25,10 +26,11 @@ def _path_versions(listing: DataFrame) -> DataFrame:
 
 
 def render_latest(listing: DataFrame) -> DataFrame:
-    """One row per path: its latest version and the number of distinct versions."""
-    return _path_versions(listing).select(
-        "path", "_latest.modification_time", "_latest.length", "_latest.content",
-        "versions")
+    """One row per path: its latest version and the number of distinct versions.
+
+    A listing without ``content`` gives a result without it.
+    """
+    return _path_versions(listing).select("path", "_latest.*", "versions")
 
 
 def _nonempty(pattern: str, group: int = 1):
@@ -67,7 +69,7 @@ def render_manifest(latest: DataFrame) -> DataFrame:
 
 def render_run_summary(listing: DataFrame) -> DataFrame:
     """Per run: files, versions, rewritten files, empty files and the write span."""
-    per_path = _path_versions(listing).select(
+    per_path = _path_versions(listing.drop("content")).select(
         "path", "versions", "first_write",
         F.col("_latest.modification_time").alias("last_write"),
         (F.col("_latest.length") == 0).alias("empty"))

@@ -231,7 +231,7 @@ def render_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def render_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Current generated files with run, kind and settings parsed from the path."""
-    return rd.render_manifest(render_latest(spark, root))
+    return rd.render_manifest(rd.render_latest(_listing(spark, root).drop("content")))
 
 
 def render_run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -268,7 +268,7 @@ def pending_sweep_requests(spark: SparkSession, root: str, run: str | None = Non
 
     Without ``run``, the run whose sweep files were written last is checked.
     """
-    latest = render_latest(spark, root)
+    latest = rd.render_latest(_listing(spark, root).drop("content"))
     run = run or latest_sweep_run(latest) or "runs/run_000001"
     requests = pr.generation_requests(_parts(spark, root), _settings(spark, root))
     return rd.pending_requests(requests, latest, run)
@@ -384,9 +384,13 @@ def record_validate(spark: SparkSession, root: str) -> DataFrame:
 
 def record_quarantine(spark: SparkSession, root: str, abort: bool = False) -> DataFrame:
     """Write valid and quarantined annotations per layout; rows per outcome."""
+    nested, lists = nested_corpus(spark, root), list_corpus(spark, root)
+    if abort:  # both layouts are checked before either is written
+        val.raise_on_fault(val.record_validate(nested, "nested"), "nested")
+        val.raise_on_fault(val.record_validate(lists, "list"), "list")
     work = new_work_dir(spark, "quarantine")
-    return jobs.record_quarantine(nested_corpus(spark, root), "nested", work, abort) \
-        .unionByName(jobs.record_quarantine(list_corpus(spark, root), "list", work, abort))
+    return jobs.record_quarantine(nested, "nested", work).unionByName(
+        jobs.record_quarantine(lists, "list", work))
 
 
 def training_rows(spark: SparkSession, root: str, n: int = TRAINING_SAMPLE_SIZE,

@@ -25,6 +25,8 @@ _READ_OPTIONS = {
     "header": "true", "multiLine": "true", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8", "mode": "FAILFAST", "nullValue": "", "emptyValue": "",
+    # A part file with its columns in another order fails instead of swapping values.
+    "enforceSchema": "false",
 }
 
 

@@ -155,3 +155,30 @@ def test_lowest_caption_id_decides_an_images_bytes(spark):
     got = {r.image_id: bytes(r.bytes) for r in
            representative_images(spark.createDataFrame(rows, NESTED_SCHEMA)).collect()}
     assert got == {1: first, 2: other}
+
+
+def _png(width, height, depth, colour, raw, palette=None):
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    header = struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, 0)
+    return (png.SIGNATURE + chunk(b"IHDR", header) + (chunk(b"PLTE", palette) if palette else b"")
+            + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+
+
+def test_other_bit_depths_decode():
+    deep = png.decode_rgb(_png(2, 1, 16, 0, b"\0" + bytes([200, 1, 7, 255])))
+    assert deep[0].tolist() == [[200] * 3, [7] * 3]
+    bits = png.decode_rgb(_png(3, 1, 1, 0, b"\0" + bytes([0b10100000])))
+    assert bits[0, :, 0].tolist() == [255, 0, 255]
+    indexed = png.decode_rgb(_png(2, 1, 4, 3, b"\0" + bytes([0x01]), bytes(range(6))))
+    assert indexed[0].tolist() == [[0, 1, 2], [3, 4, 5]]
+
+
+@pytest.mark.parametrize("data", [
+    _png(1, 1, 8, 3, b"\0\0", bytes(4)),   # a palette that is cut off
+    _png(1, 1, 8, 0, b"\x09\0"),           # a row filter that doesn't exist
+])
+def test_faulty_images_are_found_when_validated(data):
+    with pytest.raises(png.PngError):
+        png.parse(data)
