@@ -24,6 +24,9 @@ SAMPLE_DOCUMENTS = 1_500
 CALIBRATION_SHARE = 0.2
 # Times the highest cost per letter among the calibration documents that is accepted.
 REJECT_ABOVE = 1.25
+# Bits by which a text of one letter may cost more; the square root of the letters divides
+# it, so that a name or a code in a short text doesn't reject it.
+SHORT_TEXT_BITS = 12.0
 # Letters at which the confidence in a language stops growing.
 EVIDENCE_LETTERS = 50
 # Letters that are scored at once.
@@ -127,13 +130,13 @@ class LanguageModels:
                               + self.bits(low(keys[missing], letters - 1), letters - 1))
         return found
 
-    def score(self, text: str | None) -> tuple[str, float, float]:
-        """Language, confidence from 0 to 1, and bits per letter."""
+    def score(self, text: str | None) -> tuple[str, float, float, int]:
+        """Language, confidence from 0 to 1, bits per letter, and letters."""
         codes = letter_codes(text or "")
         if not codes.any():
             if any(map(str.isalpha, text or "")):  # letters outside the 16-bit range only
-                return self.languages[0], 0.0, np.inf
-            return UNKNOWN, 0.0, np.inf
+                return self.languages[0], 0.0, np.inf, 0
+            return UNKNOWN, 0.0, np.inf, 0
         total = np.zeros(len(self.languages))
         keys = sequence_keys(codes)
         for start in range(0, len(keys), BLOCK):
@@ -141,7 +144,7 @@ class LanguageModels:
         mean = total / len(codes)
         best = int(mean.argmin())
         odds = np.exp2(-(mean - mean[best]) * min(len(codes), EVIDENCE_LETTERS))
-        return self.languages[best], float(1 / odds.sum()), float(mean[best])
+        return self.languages[best], float(1 / odds.sum()), float(mean[best]), len(codes)
 
 
 def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,19 +161,21 @@ def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def scored(rows: DataFrame, models: LanguageModels, kind: str) -> DataFrame:
-    """``id, language, score, bits`` of every row (``id, text``)."""
+    """``id, language, score, bits, letters`` of every row (``id, text``)."""
     shipped = rows.sparkSession.sparkContext.broadcast(models)  # bounded by the sample
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shipped.value.score(text.as_py()) for text in batch.column(1)]
-            language, confidence, bits = zip(*found) if found else ((), (), ())
+            language, confidence, bits, letters = zip(*found) if found else [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(language, pa.string()),
-                 pa.array(confidence, pa.float64()), pa.array(bits, pa.float64())],
-                names=["id", "language", "score", "bits"])
+                 pa.array(confidence, pa.float64()), pa.array(bits, pa.float64()),
+                 pa.array(letters, pa.int64())],
+                names=["id", "language", "score", "bits", "letters"])
 
-    return rows.mapInArrow(score, f"id {kind}, language string, score double, bits double")
+    return rows.mapInArrow(score, f"id {kind}, language string, score double, "
+                                  "bits double, letters long")
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", language_col: str = "lang",
@@ -214,7 +219,8 @@ def identify_languages(docs: DataFrame, training: Column, id_col: str = "doc_id"
     ``lang_pred`` is one of the learned languages, or ``und`` if the text is null or has no
     letter, or if nothing could be learned. ``score`` is the confidence from 0 to 1, ``bits``
     the cost per letter (null for ``und``). ``rejected`` marks ``und`` and texts that cost
-    over ``REJECT_ABOVE`` times what any calibration document of the language did.
+    over ``REJECT_ABOVE`` times what any calibration document of the language did, with more
+    room for short texts.
     """
     models = fit_languages(docs.filter(training), text_col, language_col, id_col)
     if models is None:
@@ -227,7 +233,8 @@ def identify_languages(docs: DataFrame, training: Column, id_col: str = "doc_id"
                          for name, bits in zip(models.languages, models.highest)], F.lit(0.0))
     return rows.select(F.col("id").alias(id_col), F.col("language").alias("lang_pred"), "score",
                        F.when(F.col("bits") < float("inf"), F.col("bits")).alias("bits"),
-                       (F.col("bits") > limit).alias("rejected"))
+                       (F.col("bits") > limit + SHORT_TEXT_BITS / F.sqrt(F.greatest("letters", F.lit(1))))
+                       .alias("rejected"))
 
 
 def keep_identified(docs: DataFrame, training: Column, id_col: str = "doc_id",
