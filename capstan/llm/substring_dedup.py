@@ -23,6 +23,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from capstan.llm.storage import stored
 from capstan.llm.text import single_spaced, word_blocks
@@ -83,9 +85,11 @@ def around(hits: np.ndarray, words: int) -> np.ndarray:
 
 def repeated_windows(rows: DataFrame, windows: Callable[..., Windows], buckets: int,
                      indexed: bool) -> DataFrame:
-    """Windows that documents share: ``id, keys`` (arrays of 64-bit keys, several per id).
+    """Windows that documents share, packed by ``home`` (the id modulo ``buckets``).
 
-    ``windows`` makes a document's windows from its columns after ``id``. With ``indexed``,
+    One row holds the ``keys`` of all documents (``holders``, ``counts``) of a home that met
+    in one bucket. ``windows`` makes a document's windows from its columns after ``id``. With
+    ``indexed``,
     keys are short, and a document is told those it shares with another if one of the two
     has the key as an indexed block. Without, keys are whole hashes, and a document is told
     those that a document with a smaller id has.
@@ -119,12 +123,18 @@ def repeated_windows(rows: DataFrame, windows: Callable[..., Windows], buckets:
                        np.packbits(blocks[part]).tobytes())
 
     def told(owner: np.ndarray, keys: np.ndarray) -> Iterator[tuple]:
-        order = np.argsort(owner, kind="stable")
-        ids, starts = np.unique(owner[order], return_index=True)
-        for number, part in zip(ids.tolist(), np.split(keys[order], starts[1:])):
-            yield number % buckets, number, part.tobytes(), None, None, None
-
-    names = ["bucket", "id", "keys", "holders", "counts", "blocks"]
+        homes = owner % buckets
+        order = np.lexsort((owner, homes))
+        owner, keys = owner[order], keys[order]
+        numbers, starts = np.unique(homes[order], return_index=True)
+        for home, ids, part in zip(numbers.tolist(), np.split(owner, starts[1:]),
+                                   np.split(keys, starts[1:])):
+            if len(ids):
+                holders, counts = np.unique(ids, return_counts=True)
+                yield (home, home, part.tobytes(), holders.tobytes(),
+                       counts.astype("<i4").tobytes(), None)
+
+    names = ["bucket", "home", "keys", "holders", "counts", "blocks"]
     types = [pa.int64(), pa.int64()] + [pa.binary()] * 4
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
@@ -149,9 +159,9 @@ def repeated_windows(rows: DataFrame, windows: Callable[..., Windows], buckets:
             yield table(list(entries(ids, found)))
 
     def meet(group: pa.Table) -> pa.Table:
-        answers = [(row["id"], row["keys"]) for row in group.filter(
-            pc.is_valid(group["id"])).select(["id", "keys"]).to_pylist()]
-        packed = group.filter(pc.is_null(group["id"])).to_pylist()
+        known = pc.is_valid(group["home"])
+        answers = [tuple(row.values())[1:5] for row in group.filter(known).to_pylist()]
+        packed = group.filter(pc.invert(known)).to_pylist()
         if packed:
             keys = np.concatenate([np.frombuffer(row["keys"], "<u4" if indexed else "<u8")
                                    for row in packed]).astype(np.uint64)
@@ -174,23 +184,46 @@ def repeated_windows(rows: DataFrame, windows: Callable[..., Windows], buckets:
                 shared = np.repeat(hit, sizes)
             else:
                 shared = owner > np.repeat(least, sizes)
-            answers += [row[1:3] for row in told(owner[shared], keys[shared])]
-        return pa.table({"id": pa.array([a[0] for a in answers], pa.int64()),
-                         "keys": pa.array([a[1] for a in answers], pa.binary())})
+            answers += [row[1:5] for row in told(owner[shared], keys[shared])]
+        columns = zip(*answers) if answers else [()] * 4
+        return pa.table([pa.array(column, kind) for column, kind in zip(columns, types[1:5])],
+                        names=names[1:5])
 
-    sent = rows.mapInArrow(send, "bucket long, id long, keys binary, holders binary, "
+    sent = rows.mapInArrow(send, "bucket long, home long, keys binary, holders binary, "
                                  "counts binary, blocks binary")
-    return sent.groupBy("bucket").applyInArrow(meet, "id long, keys binary")
+    return sent.groupBy("bucket").applyInArrow(
+        meet, "home long, keys binary, holders binary, counts binary")
 
 
-def with_keys(rows: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add each row's keys as ``told``: an array of binaries, null if there are none."""
-    gathered = answers.groupBy("id").agg(F.collect_list("keys").alias("told"))
-    return rows.join(gathered, "id", "left")
+def with_answers(rows: DataFrame, answers: DataFrame, buckets: int, work: Callable,
+                 schema: str) -> DataFrame:
+    """Run ``work(row, keys)`` on each row, with the keys that its document was told.
 
-
-def marked(words_keys: np.ndarray, told: list[bytes] | None) -> np.ndarray:
-    return np.isin(words_keys, np.frombuffer(b"".join(told or []), np.uint64))
+    ``work`` gets the row's columns as a dict and returns a tuple for ``schema``. A home's
+    documents and keys meet in one task; homes hold about ``BUCKET_WINDOWS`` words each.
+    """
+    def run(documents: pa.Table, told: pa.Table) -> pa.Table:
+        packed = told.to_pylist()
+        keys = np.concatenate([np.zeros(0, np.uint64)] + [
+            np.frombuffer(row["keys"], np.uint64) for row in packed])
+        owner = np.concatenate([np.zeros(0, np.int64)] + [
+            np.repeat(np.frombuffer(row["holders"], np.int64),
+                      np.frombuffer(row["counts"], "<i4")) for row in packed])
+        order = np.argsort(owner, kind="stable")
+        owner, keys = owner[order], keys[order]
+        out = []
+        for batch in documents.to_batches(max_chunksize=64):
+            for row in batch.to_pylist():
+                low, high = ((0, 0) if row["id"] is None else
+                             np.searchsorted(owner, [row["id"], row["id"] + 1]))
+                out.append(work(row, keys[low:high]))
+        columns = zip(*out) if out else [()] * len(kinds)
+        return pa.table([pa.array(column, field.type) for column, field in zip(columns, kinds)],
+                        schema=kinds)
+
+    kinds = to_arrow_schema(T.StructType.fromDDL(schema))
+    at_home = rows.withColumn("home", F.coalesce(F.pmod("id", F.lit(buckets)), F.lit(0)))
+    return at_home.groupBy("home").cogroup(answers.groupBy("home")).applyInArrow(run, schema)
 
 
 def kept_words(text: str | None, removed: np.ndarray | None) -> Iterator[list[bytes]]:
@@ -234,29 +267,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hits = repeated_windows(rows.filter("id is not null and text is not null"), blocks,
                             buckets, indexed=True)
 
-    def review(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[tuple] = []
-            for number, text, told in zip(*[batch.column(name) for name in ("id", "text", "told")]):
-                text, told = text.as_py(), told.as_py()
-                if told:
-                    words = word_hashes(text)
-                    near = around(marked(block_keys(words, buckets), told), len(words))
-                    if near.any():
-                        out.append((number.as_py(), len(words), None, text,
-                                    np.packbits(near).tobytes()))
-                        continue
-                count = sum(map(len, word_blocks(text, 0)))
-                out.append((number.as_py(), count, joined_digest(word_blocks(text, 0)),
-                            text if with_text else None, None))
-            columns = zip(*out) if out else [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, (
-                    pa.int64(), pa.int64(), pa.string(), pa.string(), pa.binary()))],
-                names=["id", "n_words", "kept_sha256", "text", "near"])
-
-    reviewed = stored(with_keys(rows, hits).select("id", "text", "told").mapInArrow(
-        review, "id long, n_words long, kept_sha256 string, text string, near binary"),
+    def review(row: dict, told: np.ndarray) -> tuple:
+        number, text = row["id"], row["text"]
+        if len(told):
+            words = word_hashes(text)
+            near = around(np.isin(block_keys(words, buckets), told), len(words))
+            if near.any():
+                return number, len(words), None, text, np.packbits(near).tobytes()
+        count = sum(map(len, word_blocks(text, 0)))
+        return (number, count, joined_digest(word_blocks(text, 0)),
+                text if with_text else None, None)
+
+    reviewed = stored(with_answers(
+        rows, hits, buckets, review,
+        "id long, n_words long, kept_sha256 string, text string, near binary"),
         "repeat-candidates")
     candidates = reviewed.filter("near is not null")
 
@@ -269,27 +293,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeats = repeated_windows(candidates.select("id", "text", "near"), long_windows, buckets,
                                indexed=False)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for number, text, told in zip(*batch.columns):
-                text, told = text.as_py(), told.as_py()
-                words = word_hashes(text)
-                removed = spans(marked(window_hashes(words, WINDOW), told), WINDOW)
-                removed = removed[:len(words)]
-                kept = b" ".join(b" ".join(part) for part in kept_words(text, removed)).decode() \
-                    if with_text else None
-                out.append((number.as_py(), len(words), int(removed.sum()),
-                            joined_digest(kept_words(text, removed)), kept))
-            columns = zip(*out) if out else [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, (
-                    pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
-                names=["id", "n_words", "n_removed", "kept_sha256", "kept_text"])
-
-    changed = with_keys(candidates.select("id", "text"), repeats).select(
-        "id", "text", "told").mapInArrow(
-            cut, "id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    def cut(row: dict, told: np.ndarray) -> tuple:
+        text, words = row["text"], word_hashes(row["text"])
+        removed = spans(np.isin(window_hashes(words, WINDOW), told), WINDOW)[:len(words)]
+        kept = (b" ".join(b" ".join(part) for part in kept_words(text, removed)).decode()
+                if with_text else None)
+        return (row["id"], len(words), int(removed.sum()),
+                joined_digest(kept_words(text, removed)), kept)
+
+    changed = with_answers(
+        candidates.select("id", "text"), repeats, buckets, cut,
+        "id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
     same = reviewed.filter("near is null").select(
         "id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256",
         F.trim(single_spaced(F.col("text"))).alias("kept_text"))
