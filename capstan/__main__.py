@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--shuffle-partitions", type=int, default=8)
+    parser.add_argument("--work-dir", help="folder on shared storage for a job's steps; run "
+                        "again with the same folder, the job goes on where it stopped")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     available = jobs()
@@ -42,7 +44,12 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.tables and args.output) or args.job not in available:
         parser.error("give a job name (see --list), a tables folder and an output folder")
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
-    available[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
+    job, options = available[args.job], {}
+    if args.work_dir:
+        if "work_dir" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} keeps no steps, so it takes no --work-dir")
+        options["work_dir"] = args.work_dir
+    job(spark, args.tables, **options).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -2,8 +2,7 @@
 
 Covers what the training pipeline needs without an imaging library: a strict
 validity check (signature, chunk checksums, header, data and end chunks, data that
-inflates to exactly the declared size), decoding of non-interlaced images to a uint8
-array, colour conversion, bicubic resizing and a minimal encoder.
+inflates to exactly the declared size), decoding to a uint8 array, colour conversion, bicubic resizing and a minimal encoder.
 """
 
 from __future__ import annotations
@@ -18,6 +17,9 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 # Bits per sample that each colour type allows.
 DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+# First column, first row, column step and row step of each pass of an interlaced image.
+INTERLACED = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4),
+              (1, 0, 2, 2), (0, 1, 1, 2))
 
 
 class PngError(ValueError):
@@ -46,8 +48,18 @@ def _chunks(data: bytes):
         pos = end + 4
 
 
+def _passes(width: int, height: int, bits: int, interlaced: bool) -> list[tuple]:
+    """(left, top, column step, row step, columns, rows, bytes a row) of each stored pass."""
+    found = []
+    for left, top, dx, dy in INTERLACED if interlaced else ((0, 0, 1, 1),):
+        columns, rows = -(-(width - left) // dx), -(-(height - top) // dy)
+        if columns > 0 and rows > 0:
+            found.append((left, top, dx, dy, columns, rows, (columns * bits + 7) // 8))
+    return found
+
+
 def parse(data: bytes):
-    """Validate and return (width, height, bit_depth, colour_type, raw, palette)."""
+    """Validate and return (width, height, bit_depth, colour_type, raw, palette, passes)."""
     header = None
     idat = []
     palette = None
@@ -67,12 +79,12 @@ def parse(data: bytes):
     width, height, depth, colour, _, _, interlace = header
     if width == 0 or height == 0 or depth not in DEPTHS.get(colour, ()):
         raise PngError("invalid header")
-    if interlace != 0:
-        raise PngError("interlaced images are not supported")
+    if interlace > 1:
+        raise PngError("unknown interlace method")
     if not idat:
         raise PngError("no image data")
-    row_bytes = (width * CHANNELS[colour] * depth + 7) // 8
-    expected = height * (row_bytes + 1)
+    passes = _passes(width, height, CHANNELS[colour] * depth, interlace == 1)
+    expected = sum(rows * (row_bytes + 1) for *_, rows, row_bytes in passes)
     inflater = zlib.decompressobj()
     try:
         raw = inflater.decompress(b"".join(idat), expected + 1)
@@ -82,16 +94,20 @@ def parse(data: bytes):
         raise PngError("image data stream is incomplete")
     if len(raw) != expected:
         raise PngError(f"image data inflates to {len(raw)} bytes, expected {expected}")
-    if max(raw[::row_bytes + 1]) > 4:
-        raise PngError("unknown row filter")
+    start = 0
+    for *_, rows, row_bytes in passes:
+        end = start + rows * (row_bytes + 1)
+        if max(raw[start:end:row_bytes + 1]) > 4:
+            raise PngError("unknown row filter")
+        start = end
     if colour == 3 and palette is None:
         raise PngError("palette image without a palette")
-    return width, height, depth, colour, raw, palette
+    return width, height, depth, colour, raw, palette, passes
 
 
 def info(data: bytes):
     """(width, height, channels) of a valid PNG; raises ``PngError`` otherwise."""
-    width, height, _, colour, _, _ = parse(data)
+    width, height, _, colour, *_ = parse(data)
     return width, height, (3 if colour == 3 else CHANNELS[colour])
 
 
@@ -138,6 +154,17 @@ def _unfilter(raw: bytes, height: int, row_bytes: int, bpp: int) -> np.ndarray:
     return out
 
 
+def _samples(rows: np.ndarray, depth: int, columns: int, colour: int) -> np.ndarray:
+    """8-bit samples of unfiltered rows: palette indexes as they are, others scaled."""
+    if depth == 16:
+        return rows[:, ::2]
+    if depth == 8:
+        return rows
+    bits = np.unpackbits(rows, axis=1).reshape(len(rows), -1, depth)
+    values = (bits @ (1 << np.arange(depth)[::-1]))[:, :columns].astype(np.uint8)
+    return values * np.uint8(255 // (2 ** depth - 1)) if colour == 0 else values
+
+
 def decode_rgb(data: bytes) -> np.ndarray:
     """Decode to an (height, width, 3) uint8 array.
 
@@ -145,18 +172,16 @@ def decode_rgb(data: bytes) -> np.ndarray:
     16-bit samples keep their high byte; samples under 8 bits are scaled to 0-255. A pixel
     beyond the palette gets its last colour.
     """
-    width, height, depth, colour, raw, palette = parse(data)
+    width, height, depth, colour, raw, palette, passes = parse(data)
     channels = CHANNELS[colour]
-    rows = _unfilter(raw, height, (width * channels * depth + 7) // 8,
-                     max(channels * depth // 8, 1))
-    if depth == 16:
-        rows = rows[:, ::2]
-    elif depth < 8:
-        bits = np.unpackbits(rows, axis=1).reshape(height, -1, depth)
-        rows = (bits @ (1 << np.arange(depth)[::-1]))[:, :width].astype(np.uint8)
-        if colour == 0:
-            rows *= 255 // (2 ** depth - 1)
-    pixels = rows.reshape(height, width, channels)
+    pixels = np.empty((height, width, channels), dtype=np.uint8)
+    start = 0
+    for left, top, dx, dy, columns, rows, row_bytes in passes:
+        end = start + rows * (row_bytes + 1)
+        samples = _samples(_unfilter(raw[start:end], rows, row_bytes,
+                                     max(channels * depth // 8, 1)), depth, columns, colour)
+        pixels[top::dy, left::dx] = samples.reshape(rows, columns, channels)
+        start = end
     if colour == 0:
         return np.repeat(pixels, 3, axis=2)
     if colour == 4:
@@ -174,27 +199,33 @@ def _cubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
                     np.where(x < 2, (((x - 5) * x + 8) * x - 4) * a, 0.0))
 
 
-def _resample_weights(src: int, dst: int) -> np.ndarray:
-    """(dst, src) weight matrix of an antialiased bicubic resize along one axis."""
-    scale = src / dst
-    support = 2.0 * max(scale, 1.0)
-    centers = (np.arange(dst) + 0.5) * scale
-    taps = np.arange(src) + 0.5
-    dist = (taps[None, :] - centers[:, None]) / max(scale, 1.0)
-    weights = np.where(np.abs(taps[None, :] - centers[:, None]) < support,
-                       _cubic(dist), 0.0)
-    weights /= weights.sum(axis=1, keepdims=True)
-    return weights
-
-
-def resize_bicubic(image: np.ndarray, width: int, height: int) -> np.ndarray:
-    """Separable bicubic resize (a = -0.5, antialiased when shrinking) to uint8."""
-    src = image.astype(np.float64)
-    h, w, c = src.shape
-    horizontal = _resample_weights(w, width)
-    vertical = _resample_weights(h, height)
-    rows = np.matmul(horizontal, src)
-    out = (vertical @ rows.reshape(h, width * c)).reshape(height, width, c)
+def _resample(image: np.ndarray, size: int, low: int, high: int) -> np.ndarray:
+    """Rows low..high-1 of the image resized along its first axis to ``size`` rows.
+
+    Antialiased bicubic; only the source rows near the wanted ones carry weight, so the
+    work grows with what is wanted, not with the product of old and new size.
+    """
+    scale = len(image) / size
+    wide = max(scale, 1.0)
+    out = np.empty((high - low, *image.shape[1:]))
+    for row in range(low, high):
+        centre = (row + 0.5) * scale
+        first = max(int(np.floor(centre - 2 * wide)), 0)
+        last = min(int(np.ceil(centre + 2 * wide)), len(image))
+        weights = _cubic((np.arange(first, last) + 0.5 - centre) / wide)
+        out[row - low] = np.tensordot(weights / weights.sum(), image[first:last], axes=1)
+    return out
+
+
+def resize_bicubic(image: np.ndarray, width: int, height: int,
+                   window: tuple[int, int, int, int] | None = None) -> np.ndarray:
+    """Separable bicubic resize (a = -0.5, antialiased when shrinking) to uint8.
+
+    ``window`` (left, top, right, bottom) asks for that part of the result only.
+    """
+    left, top, right, bottom = window or (0, 0, width, height)
+    rows = _resample(image, height, top, bottom)
+    out = _resample(rows.transpose(1, 0, 2), width, left, right).transpose(1, 0, 2)
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 
@@ -212,3 +243,19 @@ def encode_rgb(pixels: np.ndarray) -> bytes:
     header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
     return (SIGNATURE + chunk(b"IHDR", header)
             + chunk(b"IDAT", zlib.compress(rows.tobytes(), 6)) + chunk(b"IEND", b""))
+
+
+class PngCodec:
+    """The default image codec of the image jobs.
+
+    A codec for another format offers the same two methods. Both raise an exception for
+    bytes that are not a complete image of the format.
+    """
+
+    def probe(self, data: bytes) -> tuple[int, int, int]:
+        """(width, height, channels), after checking the whole image."""
+        return info(data)
+
+    def decode(self, data: bytes) -> np.ndarray:
+        """(height, width, 3) uint8 colour pixels."""
+        return decode_rgb(data)

@@ -8,7 +8,7 @@ needed columns are selected first, so image bytes are never read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -64,3 +64,57 @@ def captions_per_image(captions: DataFrame) -> DataFrame:
     return (per_image.crossJoin(F.broadcast(total))
             .select("image_id", "captions",
                     (F.col("captions") / F.col("_total")).alias("share")))
+
+
+def duplicate_captions(captions: DataFrame) -> DataFrame:
+    """Texts that two or more captions share, as stored and with case and space folded.
+
+    ``captions`` has source, caption_id, image_id and caption, each caption once; an image is
+    a source and an image_id. Null captions are left out.
+    """
+    folded = F.trim(F.regexp_replace(F.lower("caption"), r"[\x09-\x0D\x20]+", " "))
+    texts = captions.filter(F.col("caption").isNotNull()).select(
+        "source", "image_id", "caption", F.explode(F.array(
+            F.struct(F.lit("exact").alias("match"), F.col("caption").alias("text")),
+            F.struct(F.lit("folded").alias("match"), folded.alias("text")))).alias("_t"))
+    return (texts.groupBy("_t.match", "_t.text")
+            .agg(F.count(F.lit(1)).alias("captions"),
+                 F.countDistinct("source", "image_id").alias("images"),
+                 F.countDistinct("caption").alias("variants"))
+            .filter("captions > 1"))
+
+
+# Tokens that fit between the start and end markers of a training example.
+TRAINED_TOKENS = 75
+
+
+def caption_lengths(captions: DataFrame) -> DataFrame:
+    """Each non-null caption with its length in characters and in tokens (runs of letters
+    and numbers)."""
+    return captions.filter(F.col("caption").isNotNull()).select(
+        "layout", "caption_id", F.char_length("caption").alias("characters"),
+        F.regexp_count("caption", F.lit(r"[\p{L}\p{N}]+")).alias("tokens"))
+
+
+def length_profile(lengths: DataFrame) -> DataFrame:
+    """Distribution of caption lengths per layout and unit.
+
+    A percentile is the smallest occurring length that at least that share of captions
+    doesn't exceed. It comes from the counts per length, so no list of captions is sorted.
+    """
+    counts = (lengths.select("layout", (F.col("tokens") > TRAINED_TOKENS).alias("long"),
+                             F.explode(F.create_map(
+                                 F.lit("characters"), "characters", F.lit("tokens"), "tokens"))
+                             .alias("unit", "length"))
+              .groupBy("layout", "unit", "length")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("long").alias("long")))
+    group = Window.partitionBy("layout", "unit")
+    running = counts.withColumn("up_to", F.sum("n").over(group.orderBy("length"))) \
+        .withColumn("total", F.sum("n").over(group))
+    percentiles = [F.min(F.when(F.col("up_to") * 100 >= F.col("total") * p, F.col("length")))
+                   .alias(f"p{p}") for p in (25, 50, 75, 95, 99)]
+    return running.groupBy("layout", "unit").agg(
+        F.sum("n").alias("captions"), F.min("length").alias("min_length"), *percentiles,
+        F.max("length").alias("max_length"),
+        (F.sum(F.col("length") * F.col("n")) / F.sum("n")).alias("mean_length"),
+        F.sum("long").alias("long_captions"))

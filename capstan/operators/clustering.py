@@ -5,19 +5,21 @@ per caption_id, non-null and of the table's common length. Centroid sets are sma
 (k x d values) and travel to the tasks with the plan. Assignment runs inside Arrow
 batches with numpy (distances in float64, exact ties to the lowest index), adding
 ``cluster_id`` and ``distance`` to each row and passing every other column through
-untouched, so no join or shuffle is needed. New means are per-cluster weighted
-``Summarizer`` aggregates of per-batch partial means, combined map-side, so a
-dominant cluster never concentrates rows in one task; only k means per start reach
-the driver. All starts advance together, one pass over the data per
-iteration.
+untouched, so no join or shuffle is needed. Each task sums its own vectors per
+cluster before Spark adds the sums up, so a dominant cluster never concentrates rows in
+one task; only k means per start reach the driver. All starts advance together, one
+pass over the data per iteration.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -26,12 +28,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from capstan.functions.keys import seeded_hash
+from capstan.operators._util import parallelism
+
 
 class EmptyInput(ValueError):
     """No usable vector to cluster."""
 
 
+class NotConverged(RuntimeError):
+    """k-means still moved vectors between clusters after its last allowed pass."""
+
+
 def vector_length(col: str):
     """Number of values in a vector column; null for a null vector."""
     return F.when(F.col(col).isNotNull(), F.size(col))
@@ -96,6 +103,10 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
     return flat.reshape(n, -1) if n else flat.reshape(0, 0)
 
 
+# Values held at once while near ties are scored exactly (64 MB).
+EXACT_BLOCK_VALUES = 8_000_000
+
+
 def nearest_centroids(matrix: np.ndarray, centroids: np.ndarray):
     """(index, squared distance) of the closest centroid per row; ties to the lowest.
 
@@ -114,10 +125,11 @@ def nearest_centroids(matrix: np.ndarray, centroids: np.ndarray):
     slack = 1e-9 * (x2 + c2.max()) + 1e-12
     unclear = np.nonzero((approx <= (approx[np.arange(n), best] + slack)[:, None])
                          .sum(axis=1) > 1)[0]
-    if len(unclear):
-        diff = matrix[unclear][:, None, :] - centroids[None, :, :]
-        exact = np.einsum("mkd,mkd->mk", diff, diff)
-        best[unclear] = np.argmin(exact, axis=1)
+    block = max(1, EXACT_BLOCK_VALUES // max(centroids.size, 1))
+    for low in range(0, len(unclear), block):
+        rows = unclear[low:low + block]
+        diff = matrix[rows][:, None, :] - centroids[None, :, :]
+        best[rows] = np.argmin(np.einsum("mkd,mkd->mk", diff, diff), axis=1)
     diff = matrix - centroids[best]
     return best.astype(np.int32), np.einsum("nd,nd->n", diff, diff)
 
@@ -194,190 +206,302 @@ class KMeansFit:
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("start", T.IntegerType()), T.StructField("cluster_id", T.IntegerType()),
     T.StructField("members", T.LongType()), T.StructField("cost", T.DoubleType()),
+    T.StructField("member_hash", T.LongType()),
     T.StructField("total", T.ArrayType(T.DoubleType()))])
 
 
-# Largest partial-sum table (partitions x starts x k x d values) summed on the driver;
-# beyond it the partial sums are combined by a Spark aggregation.
-DRIVER_SUM_VALUES = 20_000_000
+def _mixed(ids: np.ndarray, salt: int = 0) -> np.ndarray:
+    """Well-spread unsigned 64-bit hashes of integer ids."""
+    x = ids.astype(np.int64).view(np.uint64) + np.uint64(salt % 2 ** 64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
 
+def _list_array(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow list column."""
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(
+        pa.array(np.arange(rows + 1, dtype=np.int32) * width), pa.array(matrix.ravel()))
 
-def _partial_sums(features: DataFrame, centroid_sets: dict[int, np.ndarray],
-                  vector_col: str = "embedding") -> DataFrame:
-    """Per task, start and nearest centroid: member count, cost and vector sum."""
+
+def _partial_sums(features: DataFrame, centroid_sets: dict[int, np.ndarray]) -> DataFrame:
+    """Per task, start and nearest centroid: member count, cost, vector sum and the
+    XOR of the members' hashed ids, which tells whether the members are the same."""
     sets = {s: np.asarray(c, dtype=np.float64) for s, c in centroid_sets.items()}
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc = {s: (np.zeros(len(c)), np.zeros(len(c)), np.zeros_like(c))
-               for s, c in sets.items()}
+        acc = {s: (np.zeros(len(c), np.int64), np.zeros(len(c)),
+                   np.zeros(len(c), np.uint64), np.zeros_like(c)) for s, c in sets.items()}
         for batch in batches:
-            matrix = _as_matrix(batch.column(vector_col))
+            matrix = _as_matrix(batch.column("embedding"))
             if matrix.shape[0] == 0:
                 continue
+            hashes = _mixed(batch.column("caption_id").to_numpy())
             for start, cents in sets.items():
                 best, dist = nearest_centroids(matrix, cents)
                 k = cents.shape[0]
-                counts, costs, sums = acc[start]
+                counts, costs, members, sums = acc[start]
                 counts += np.bincount(best, minlength=k)
                 costs += np.bincount(best, weights=dist, minlength=k)
+                np.bitwise_xor.at(members, best, hashes)
                 onehot = np.zeros((k, matrix.shape[0]))
                 onehot[best, np.arange(matrix.shape[0])] = 1.0
                 sums += onehot @ matrix
-        parts = []
-        for start, (counts, costs, sums) in acc.items():
+        for start, (counts, costs, members, sums) in acc.items():
             used = np.nonzero(counts)[0]
-            parts.append((start, used, counts[used], costs[used], sums[used]))
-        starts = np.concatenate([np.full(len(u), s, np.int32) for s, u, _, _, _ in parts])
-        if len(starts) == 0:
-            return
-        ids = np.concatenate([u for _, u, _, _, _ in parts]).astype(np.int32)
-        members = np.concatenate([c for _, _, c, _, _ in parts]).astype(np.int64)
-        cost = np.concatenate([c for _, _, _, c, _ in parts])
-        totals = np.concatenate([t for _, _, _, _, t in parts])
-        d = totals.shape[1]
-        total = pa.ListArray.from_arrays(
-            pa.array(np.arange(0, (len(ids) + 1) * d, d, dtype=np.int32)),
-            pa.array(totals.ravel()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(starts), pa.array(ids), pa.array(members), pa.array(cost), total],
-            names=PARTIAL_SCHEMA.names)
-
-    return features.select(vector_col).mapInArrow(kernel, PARTIAL_SCHEMA)
-
-
-def _combined(partial: DataFrame) -> DataFrame:
-    return (partial.withColumn("_v", array_to_vector("total"))
+            if len(used):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(used), start, np.int32)),
+                     pa.array(used.astype(np.int32)), pa.array(counts[used]),
+                     pa.array(costs[used]), pa.array(members[used].view(np.int64)),
+                     _list_array(sums[used])],
+                    names=PARTIAL_SCHEMA.names)
+
+    return features.select("caption_id", "embedding").mapInArrow(kernel, PARTIAL_SCHEMA)
+
+
+@dataclass
+class Step:
+    """One Lloyd step of a start: the new means of the clusters that have members, their
+    sizes, the cost under the old centroids, and what identifies the assignment."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    used: np.ndarray
+    cost: float
+    assignment: tuple
+
+
+def _step(features: DataFrame, centroid_sets: dict[int, np.ndarray]) -> dict[int, Step]:
+    """One Lloyd step for every start, summed by Spark; k rows per start come back."""
+    rows = (_partial_sums(features, centroid_sets)
+            .withColumn("_v", array_to_vector("total"))
             .groupBy("start", "cluster_id")
             .agg(F.sum("members").alias("members"), F.sum("cost").alias("cost"),
-                 Summarizer.sum(F.col("_v")).alias("_sum"))
-            .select("start", "cluster_id", "members", "cost",
-                    vector_to_array("_sum", "float64").alias("total")))
-
-
-def _step(features: DataFrame, centroid_sets: dict[int, np.ndarray]):
-    """One Lloyd step for every start: {start: (new centroids, cost under old ones)}."""
-    partial = _partial_sums(features, centroid_sets)
-    width = next(iter(centroid_sets.values())).shape
-    bound = features.rdd.getNumPartitions() * len(centroid_sets) * width[0] * width[1]
-    if bound <= DRIVER_SUM_VALUES:
-        rows = partial.collect()
-    else:
-        rows = _combined(partial).collect()
-    sums: dict[int, dict[int, list]] = {}
-    for r in rows:
-        entry = sums.setdefault(r["start"], {}).setdefault(
-            r["cluster_id"], [0, 0.0, np.zeros(width[1])])
-        entry[0] += r["members"]
-        entry[1] += r["cost"]
-        entry[2] += np.asarray(r["total"])
-    out: dict[int, tuple[np.ndarray, float]] = {}
-    for start in centroid_sets:
-        clusters = sums.get(start, {})
-        means = np.array([clusters[c][2] / clusters[c][0] for c in sorted(clusters)])
-        out[start] = (means, float(sum(v[1] for v in clusters.values())))
-    return out
-
-
-def _plus_plus(candidates: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on a candidate set: each next centre is drawn with
-    probability proportional to its squared distance from the chosen ones."""
-    chosen = [int(rng.integers(len(candidates)))]
+                 F.bit_xor("member_hash").alias("member_hash"),
+                 Summarizer.sum(F.col("_v")).alias("total"))
+            .collect())
+    clusters: dict[int, list] = {}
+    for row in sorted(rows, key=lambda r: (r["start"], r["cluster_id"])):
+        clusters.setdefault(row["start"], []).append(row)
+    return {start: Step(np.array([r["total"].toArray() / r["members"] for r in found]),
+                        np.array([r["members"] for r in found], dtype=np.float64),
+                        np.array([r["cluster_id"] for r in found]),
+                        float(sum(r["cost"] for r in found)),
+                        tuple((r["members"], r["member_hash"]) for r in found))
+            for start, found in clusters.items()}
+
+
+def _plus_plus(candidates: np.ndarray, weights: np.ndarray, k: int,
+               rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ seeding on weighted candidates: a few next centres are drawn with
+    probability proportional to weight times squared distance from the chosen ones, and
+    the one that lowers the total cost most is kept."""
+    chosen = [int(rng.choice(len(candidates), p=weights / weights.sum()))]
     nearest = ((candidates - candidates[chosen[0]]) ** 2).sum(axis=1)
+    trials = 2 + int(np.log(k))
     while len(chosen) < k:
-        total = nearest.sum()
-        if total <= 0:
+        chances = nearest * weights
+        if chances.sum() <= 0:
             break
-        pick = int(rng.choice(len(candidates), p=nearest / total))
-        chosen.append(pick)
-        nearest = np.minimum(nearest, ((candidates - candidates[pick]) ** 2).sum(axis=1))
+        picks = rng.choice(len(candidates), size=trials, p=chances / chances.sum())
+        left = [np.minimum(nearest, ((candidates - candidates[pick]) ** 2).sum(axis=1))
+                for pick in picks]
+        best = int(np.argmin([weights @ distances for distances in left]))
+        chosen.append(int(picks[best]))
+        nearest = left[best]
     return candidates[chosen]
 
 
-def seeded_starts(distinct: DataFrame, k: int, starts: int, seed: int,
-                  oversample: int = 10, vector_col: str = "embedding") -> dict[int, np.ndarray]:
-    """k initial centres per start, by k-means++ over a seeded candidate set.
+DRAW_SCHEMA = T.StructType([T.StructField("start", T.IntegerType()),
+                            T.StructField("key", T.DoubleType()),
+                            T.StructField("caption_id", T.LongType()),
+                            T.StructField("embedding", T.ArrayType(T.DoubleType()))])
 
-    Each start draws its own ``oversample * k`` distinct vectors by seeded hash (a
-    set bounded by k, not by the data, as in k-means||) and seeds k-means++ on them
-    in the driver. ``distinct`` holds each distinct vector once.
+
+def _drawn(features: DataFrame, chosen: dict[int, np.ndarray | None], n: int, salt: int
+           ) -> dict[int, np.ndarray]:
+    """n vectors per start, drawn over all vectors without replacement.
+
+    The chance of a vector is proportional to its squared distance from the start's
+    chosen ones (equal for all where there are none yet). Every vector gets the key
+    ``-log(u) / weight`` with u from its hashed id, and the n smallest keys win: each
+    task returns its own n smallest, so one pass over the data is enough.
     """
-    per_start = distinct.withColumn("start", F.explode(F.sequence(F.lit(0),
-                                                                  F.lit(starts - 1))))
-    order = Window.partitionBy("start").orderBy(
-        seeded_hash(seed, F.lit("start"), F.col("start"), F.xxhash64(vector_col)),
-        F.to_json(F.col(vector_col)))
-    chosen = (per_start.withColumn("_r", F.row_number().over(order))
-              .filter(F.col("_r") <= oversample * k).select("start", "_r", vector_col)
-              .collect())
-    pools: dict[int, list] = {}
-    for r in sorted(chosen, key=lambda r: (r["start"], r["_r"])):
-        pools.setdefault(r["start"], []).append([float(v) for v in r[vector_col]])
-    return {s: _plus_plus(np.asarray(v, dtype=np.float64), k,
-                          np.random.default_rng([seed, s]))
-            for s, v in pools.items()}
-
-
-def _mean_variance(features: DataFrame, vector_col: str = "embedding") -> float:
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = {start: None for start in chosen}
+        for batch in batches:
+            matrix = _as_matrix(batch.column("embedding"))
+            ids = batch.column("caption_id").to_numpy()
+            for start, centres in chosen.items():
+                weight = (np.ones(len(ids)) if centres is None
+                          else nearest_centroids(matrix, centres)[1])
+                u = (_mixed(ids, _draw_salt(salt, start)) >> np.uint64(11)) + np.uint64(1)
+                some = np.nonzero(weight > 0)[0]
+                keys = -np.log(u[some] / 2.0 ** 53) / weight[some]
+                found = (keys, ids[some], matrix[some])
+                if kept[start] is not None:
+                    found = tuple(np.concatenate(pair) for pair in zip(kept[start], found))
+                first = np.lexsort((found[1], found[0]))[:n]
+                kept[start] = tuple(part[first] for part in found)
+        for start, found in kept.items():
+            if found is not None and len(found[0]):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found[0]), start, np.int32)), pa.array(found[0]),
+                     pa.array(found[1]), _list_array(found[2])], names=DRAW_SCHEMA.names)
+
+    order = Window.partitionBy("start").orderBy("key", "caption_id")
+    rows = (features.select("caption_id", "embedding").mapInArrow(kernel, DRAW_SCHEMA)
+            .withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= n)
+            .select("start", "_r", "embedding").collect())
+    out: dict[int, list] = {}
+    for row in sorted(rows, key=lambda r: (r["start"], r["_r"])):
+        out.setdefault(row["start"], []).append(row["embedding"])
+    return {start: np.array(vectors, dtype=np.float64) for start, vectors in out.items()}
+
+
+def _draw_salt(salt: int, start: int) -> int:
+    return int(_mixed(np.array([salt * 1_000_003 + start]))[0])
+
+
+def seeded_starts(features: DataFrame, k: int, starts: int, seed: int, rounds: int = 4
+                  ) -> dict[int, np.ndarray]:
+    """min(k, distinct vectors) initial centres per start, seeded from all vectors.
+
+    As in k-means||, each round draws k vectors far from those drawn before, in one
+    pass for all starts; the draws are weighted by how many vectors are nearest to them
+    and k-means++ picks the centres among them. The driver holds about ``rounds * k``
+    vectors per start, whatever the size of the data.
+    """
+    drawn: dict[int, np.ndarray] = _drawn(features, dict.fromkeys(range(starts)), 1, seed)
+    growing = dict(drawn)
+    done = 0
+    while growing:
+        done += 1
+        new = _drawn(features, growing, k, seed + 7919 * done)
+        for start, vectors in new.items():
+            drawn[start] = np.unique(np.concatenate([drawn[start], vectors]), axis=0)
+        growing = {s: drawn[s] for s in new if done < rounds or len(drawn[s]) < k}
+    return {start: _plus_plus(drawn[start][step.used], step.sizes, k,
+                              np.random.default_rng([seed, start]))
+            for start, step in _step(features, drawn).items()}
+
+
+def _mean_variance(features: DataFrame) -> float:
     """Mean over dimensions of the per-dimension variance (one aggregate)."""
-    row = features.select(Summarizer.variance(array_to_vector(vector_col)).alias("v")).first()
-    values = row["v"].toArray() if row and row["v"] is not None else np.zeros(1)
-    return float(np.mean(values))
+    row = features.select(Summarizer.variance(array_to_vector("embedding")).alias("v")).first()
+    return float(np.mean(row["v"].toArray()))
 
 
 def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
                max_iter: int = 300, tol: float = 1e-4) -> KMeansFit:
-    """Best of ``starts`` Lloyd runs from seeded k-means++ starts.
+    """Best of ``starts`` Lloyd runs from starts seeded over all vectors.
 
     k is cut to the number of distinct vectors. All starts advance together, one
     pass over the persisted vectors per iteration, until the total squared move of
     a start's centroids is at most ``tol`` times the mean feature variance. The start
-    with the lowest cost is then iterated alone to an exact fixed point, so every
-    vector is nearest to its own cluster's mean and the kept cost is the lowest of
-    all starts. Clusters that lose all members are dropped. Empty input is an error.
+    with the lowest cost then goes on alone until no vector changes its cluster (or, with
+    exact ties, until an earlier assignment returns), so every vector is nearest to its
+    own cluster's mean and the kept cost is the lowest of all starts. Clusters that lose
+    all members are dropped. Empty input is an error, and so is a fit that has not
+    settled after ``max_iter`` passes.
     """
-    spark = usable.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism,
-                     int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = parallelism(usable.sparkSession)
     features = (usable.select("caption_id", "embedding")
                 .repartition(partitions, "caption_id").sortWithinPartitions("caption_id")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    distinct = features.select("embedding").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        distinct_count = distinct.count()
-        if distinct_count == 0:
+        if features.isEmpty():
             raise EmptyInput("no usable vectors to cluster")
-        k_used = min(k, distinct_count)
         threshold = tol * _mean_variance(features)
-        active = seeded_starts(distinct, k_used, starts, seed)
-        distinct.unpersist()
-        stopped: dict[int, tuple[np.ndarray, float]] = {}
+        active = seeded_starts(features, k, starts, seed)
+        k_used = max(len(centres) for centres in active.values())
+        reached: dict[int, tuple[np.ndarray, float]] = {}
         for _ in range(max_iter):
-            if not active:
-                break
             moved = {}
-            for start, (means, cost) in _step(features, active).items():
+            for start, step in _step(features, active).items():
                 old = active[start]
-                if means.shape == old.shape and float(((means - old) ** 2).sum()) <= threshold:
-                    stopped[start] = (means, cost)
-                else:
-                    moved[start] = means
-                    stopped[start] = (means, cost)
+                reached[start] = (step.means, step.cost)
+                if (step.means.shape != old.shape
+                        or float(((step.means - old) ** 2).sum()) > threshold):
+                    moved[start] = step.means
             active = moved
-        costs = {s: stopped[s][1] for s in stopped}
-        best = min(sorted(costs), key=lambda s: costs[s])
-        centroids = stopped[best][0]
+            if not active:
+                break
+        costs = {start: cost for start, (_, cost) in reached.items()}
+        best = min(sorted(costs), key=costs.get)
+        centroids = reached[best][0]
+        seen = set()
         for _ in range(max_iter):
-            means, cost = _step(features, {best: centroids})[best]
-            if means.shape == centroids.shape and np.array_equal(means, centroids):
+            step = _step(features, {best: centroids})[best]
+            if step.assignment in seen:
                 break
-            centroids = means
-        costs[best] = cost
-        return KMeansFit(centroids.tolist(), cost, [costs[s] for s in sorted(costs)], k_used)
+            seen.add(step.assignment)
+            centroids = step.means
+        else:
+            raise NotConverged(f"vectors still change clusters after {max_iter} passes")
+        costs[best] = step.cost
+        return KMeansFit(centroids.tolist(), step.cost, [costs[s] for s in sorted(costs)],
+                         k_used)
     finally:
-        distinct.unpersist()
         features.unpersist()
 
 
 def fitted_clusters(usable: DataFrame, fit: KMeansFit) -> DataFrame:
     """One row per fitted cluster: members, centroid (its members' mean) and cost."""
     return cluster_means(assign(usable, fit.centroids))
+
+
+def assign_texts(texts: DataFrame, earlier: DataFrame, encode) -> DataFrame:
+    """Each text's nearest cluster of an earlier run, whose centres are its texts' means.
+
+    ``texts`` and ``earlier`` have a non-null caption, the latter with its cluster_id, and
+    ``encode`` turns a caption into a vector. Adds cluster_id (exact ties to the lowest) and
+    the squared distance.
+    """
+    vector = array_to_vector(encode(F.col("caption")))
+    centres = (earlier.select("cluster_id", vector.alias("_v")).groupBy("cluster_id")
+               .agg(Summarizer.mean(F.col("_v")).alias("centre")).orderBy("cluster_id").collect())
+    if not centres:
+        raise EmptyInput("the earlier run has no captions")
+    ids = F.array(*[F.lit(row["cluster_id"]) for row in centres])
+    found = assign(texts.withColumn("embedding", encode(F.col("caption"))),
+                   [row["centre"].toArray().tolist() for row in centres])
+    return found.withColumn("cluster_id", ids[F.col("cluster_id")]).drop("embedding")
+
+
+def compare_counts(usable: DataFrame, counts: list[int], starts: int = 10, seed: int = 42
+                   ) -> DataFrame:
+    """Quality of k-means fits with different cluster counts, one row per count.
+
+    separation is the mean of 1 - a / b over all vectors, a and b being the distances to the
+    nearest and second-nearest centroid: near 1 for clear clusters, near 0 for arbitrary ones.
+    """
+    def runner_up(centroids):
+        @F.pandas_udf("double")
+        def separation(vectors: pd.Series) -> pd.Series:
+            matrix = np.array(vectors.tolist(), dtype=np.float64)
+            squared = np.sort([((matrix - c) ** 2).sum(axis=1) for c in centroids], axis=0)
+            a, b = np.sqrt(squared[0]), np.sqrt(squared[1])
+            return pd.Series(np.where(b > 0, 1 - a / np.where(b > 0, b, 1), 0.0))
+        return separation
+
+    rows = []
+    for k in counts:
+        fit = kmeans_fit(usable, k, starts, seed)
+        centroids = np.array(fit.centroids)
+        separation = (runner_up(centroids)(F.col("embedding")) if len(centroids) > 1
+                      else F.lit(None).cast("double"))
+        sizes = (assign(usable.withColumn("separation", separation), fit.centroids)
+                 .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"),
+                                            F.sum("distance").alias("cost"),
+                                            F.sum("separation").alias("separation")))
+        rows.append(sizes.agg(
+            F.lit(k).alias("k"), F.lit(len(centroids)).alias("clusters"),
+            F.from_json(F.lit(json.dumps(fit.centroids)), "array<array<double>>")
+            .alias("centroids"),
+            F.sum("cost").alias("total_cost"), F.min("n").alias("smallest"),
+            F.max("n").alias("largest"),
+            (F.sum("separation") / F.sum("n")).alias("separation")))
+    return reduce(DataFrame.unionByName, rows)

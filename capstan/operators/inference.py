@@ -32,6 +32,7 @@ from pyspark.sql.functions import pandas_udf
 from capstan.functions import png
 from capstan.functions.tokens import attention_mask, padded_ids
 from capstan.operators._util import parallelism, spread
+from capstan.operators.images import crop_tensor
 
 # Captions per sentence-encoder call.
 EMBED_BATCH = 128
@@ -60,6 +61,16 @@ class HashingSentenceEncoder:
         return out
 
 
+class LetterShareEncoder:
+    """The shares of the letters a to z among a text's ASCII letters, case ignored."""
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        counts = np.array([[text.count(chr(c)) + text.count(chr(c - 32))
+                            for c in range(ord("a"), ord("z") + 1)] for text in texts],
+                          dtype=np.float64).reshape(-1, 26)
+        return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+
 class HashingWordTokenizer:
     """Lower-case words mapped to ids in [1, vocab_size) by a stable hash."""
 
@@ -71,6 +82,13 @@ class HashingWordTokenizer:
                  for w in WORD.findall(t.lower())] for t in texts]
 
 
+class ByteTokenizer:
+    """The UTF-8 bytes of a text as its ids."""
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [list(text.encode("utf-8")) for text in texts]
+
+
 class SketchImageGenerator:
     """Draws a small flat-colour PNG per request from a hash of its settings."""
 
@@ -120,20 +138,23 @@ def _chunks(values: list, size: int):
 
 
 def embedding_udf(model_factory: Callable = HashingSentenceEncoder,
-                  batch_size: int = EMBED_BATCH):
-    """An Arrow-batched UDF: text -> array<float> vector from the supplied model.
+                  batch_size: int = EMBED_BATCH, double: bool = False):
+    """An Arrow-batched UDF: text -> vector from the supplied model, as array<float> or
+    array<double>.
 
     The model is created once per task and fed ``batch_size`` texts at a time; the
     last, partial batch is encoded too.
     """
 
-    @pandas_udf(T.ArrayType(T.FloatType()))
+    dtype = np.float64 if double else np.float32
+
+    @pandas_udf(T.ArrayType(T.DoubleType() if double else T.FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = model_factory()
         for texts in batches:
             values = texts.tolist()
             vectors = [v for chunk in _chunks(values, batch_size)
-                       for v in np.asarray(model.encode(chunk), dtype=np.float32)]
+                       for v in np.asarray(model.encode(chunk), dtype=dtype)]
             yield pd.Series([v.tolist() for v in vectors], dtype="object")
 
     return encode
@@ -185,20 +206,20 @@ GENERATED_TYPE = "request_id bigint, file_name string, checkpoint bigint, image
 
 
 def generate_batch(requests: DataFrame, generator_factory: Callable = SketchImageGenerator,
-                   partitions: int | None = None) -> DataFrame:
-    """One generated image per request (request_id, file_name, checkpoint, prompt...).
+                   tasks_per_checkpoint: int = 1) -> DataFrame:
+    """One generated image per request (request_id, file_name, checkpoint, image).
 
-    Requests are range-partitioned on (checkpoint, request_id) and sorted, so each
-    task loads a checkpoint once for all of its requests and a checkpoint with many
-    requests is spread over several tasks instead of one.
+    All requests of a checkpoint go to one task, which loads it once; a larger
+    ``tasks_per_checkpoint`` trades more loads for more tasks. Requests without a
+    checkpoint are spread over all tasks.
     """
-    spark = requests.sparkSession
     if "checkpoint" not in requests.columns:
         requests = requests.withColumn("checkpoint", F.lit(None).cast("bigint"))
-    partitions = partitions or parallelism(spark)
+    share = F.when(F.col("checkpoint").isNull(), F.col("request_id")).otherwise(
+        F.pmod("request_id", F.lit(tasks_per_checkpoint)))
     ordered = (requests.select("request_id", "file_name", "prompt", "steps", "guidance",
                                F.col("checkpoint").cast("bigint").alias("checkpoint"))
-               .repartitionByRange(partitions, "checkpoint", "request_id")
+               .repartition(parallelism(requests.sparkSession), "checkpoint", share)
                .sortWithinPartitions("checkpoint", "request_id"))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -223,45 +244,56 @@ def generate_batch(requests: DataFrame, generator_factory: Callable = SketchImag
     return ordered.mapInPandas(run, GENERATED_TYPE)
 
 
-FEATURE_TYPE = ("caption_id bigint, latent_mean binary, latent_std binary, "
-                "latent_shape array<int>, text_states binary, text_shape array<int>")
+LATENT_TYPE = ("image_id bigint, latent_mean binary, latent_std binary, "
+               "flipped_mean binary, flipped_std binary, latent_shape array<int>")
+TEXT_STATE_TYPE = "caption_id bigint, text_states binary, text_shape array<int>"
 
 
-def encode_features(examples: DataFrame, encoders_factory: Callable = SketchFeatureEncoders
-                    ) -> DataFrame:
-    """Frozen-encoder features per example, stored once for a trainer.
+def _float_bytes(values: np.ndarray) -> bytes:
+    return np.ascontiguousarray(values, dtype="<f4").tobytes()
 
-    ``examples`` holds caption_id, the encoded image (``bytes``), ``flip``,
-    input_ids and attention_mask. Images are decoded and preprocessed inside the
-    task, so only compact bytes enter Python. Latents keep mean and standard
-    deviation so a trainer can draw a fresh sample each step. Arrays are
-    little-endian float32 bytes plus a shape.
-    """
-    from capstan.operators.images import preprocess_array
 
+def encode_images(images: DataFrame, encoders_factory: Callable = SketchFeatureEncoders
+                  ) -> DataFrame:
+    """Frozen-encoder latents of each training crop (image_id, pixels), plain and flipped.
+
+    Mean and standard deviation are kept, so a trainer can draw a fresh sample each step.
+    Arrays are little-endian float32 bytes plus a shape.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoders = encoders_factory()
         for frame in frames:
-            for lo in range(0, len(frame), OUTPUT_ROWS):
-                out = {k: [] for k in ("caption_id", "latent_mean", "latent_std",
-                                       "latent_shape", "text_states", "text_shape")}
-                for row in frame.iloc[lo:lo + OUTPUT_ROWS].itertuples(index=False):
-                    mean, std = encoders.encode_images(
-                        preprocess_array(row.bytes, bool(row.flip)))
-                    states = encoders.encode_text(
-                        np.asarray(row.input_ids, dtype=np.int64),
-                        np.asarray(row.attention_mask, dtype=np.float32))
-                    out["caption_id"].append(row.caption_id)
-                    out["latent_mean"].append(mean.astype("<f4").tobytes())
-                    out["latent_std"].append(std.astype("<f4").tobytes())
-                    out["latent_shape"].append(list(mean.shape))
-                    out["text_states"].append(states.astype("<f4").tobytes())
-                    out["text_shape"].append(list(states.shape))
-                yield pd.DataFrame(out)
-
-    rows = spread(examples.select("caption_id", "bytes", "flip", "input_ids",
-                                  "attention_mask"))
-    return rows.mapInPandas(run, FEATURE_TYPE)
+            for low in range(0, len(frame), OUTPUT_ROWS):
+                rows = []
+                for row in frame.iloc[low:low + OUTPUT_ROWS].itertuples(index=False):
+                    pixels = crop_tensor(row.pixels)
+                    mean, std = encoders.encode_images(pixels)
+                    mirrored = encoders.encode_images(pixels[:, :, ::-1])
+                    rows.append((row.image_id, *map(_float_bytes, (mean, std, *mirrored)),
+                                 list(mean.shape)))
+                yield pd.DataFrame(rows, columns=["image_id", "latent_mean", "latent_std",
+                                                  "flipped_mean", "flipped_std",
+                                                  "latent_shape"])
+
+    return images.select("image_id", "pixels").mapInPandas(run, LATENT_TYPE)
+
+
+def encode_texts(examples: DataFrame, encoders_factory: Callable = SketchFeatureEncoders
+                 ) -> DataFrame:
+    """Frozen-encoder text states of each tokenised example, as float32 bytes plus a shape."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoders = encoders_factory()
+        for frame in frames:
+            for low in range(0, len(frame), OUTPUT_ROWS):
+                rows = []
+                for row in frame.iloc[low:low + OUTPUT_ROWS].itertuples(index=False):
+                    states = encoders.encode_text(np.asarray(row.input_ids, np.int64),
+                                                  np.asarray(row.attention_mask, np.float32))
+                    rows.append((row.caption_id, _float_bytes(states), list(states.shape)))
+                yield pd.DataFrame(rows, columns=["caption_id", "text_states", "text_shape"])
+
+    rows = spread(examples.select("caption_id", "input_ids", "attention_mask"))
+    return rows.mapInPandas(run, TEXT_STATE_TYPE)
 
 
 # Scaling factor applied to image latents before training.

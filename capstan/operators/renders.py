@@ -130,3 +130,22 @@ def pending_requests(requests: DataFrame, latest: DataFrame, run: str) -> DataFr
     return (with_path.join(files, "expected_path", "left")
             .filter(F.col("length").isNull() | (F.col("length") == 0))
             .select("request_id", "prompt", "slug", "steps", "guidance", "expected_path"))
+
+
+def render_results(manifest: DataFrame, prompts: DataFrame) -> DataFrame:
+    """Each file with the prompt and settings that made it; one row per matching prompt.
+
+    ``manifest`` has the parsed paths and content. ``prompts`` has kind, name and prompt: the
+    slug or file name that a prompt's files of that kind carry. A file without a match keeps
+    one row with a null prompt.
+    """
+    by_slug = F.col("kind").isin("sweep", "checkpoints")
+    name = F.when(by_slug, F.col("slug")).otherwise(F.element_at(F.split("path", "/"), -1))
+    steps = (F.when(F.col("kind") == "checkpoints", 32)
+             .when(F.col("kind").isin("matrix", "combos"), 150).otherwise(F.col("steps")))
+    guidance = (F.when(F.col("kind").isin("checkpoints", "matrix", "combos"), 7.5)
+                .otherwise(F.col("guidance")))
+    return manifest.withColumn("name", name).join(prompts.distinct(), ["kind", "name"], "left") \
+        .select("path", "run", "kind", "prompt", steps.alias("steps"),
+                guidance.alias("guidance"), "checkpoint",
+                F.when(F.length("content") > 0, F.col("content")).alias("content"))

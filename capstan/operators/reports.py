@@ -95,3 +95,25 @@ def label_coverage(assignments: DataFrame, labels: DataFrame) -> DataFrame:
         "cluster_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         "cluster_label", status.alias("status"),
         F.coalesce("shared", F.lit(False)).alias("shared"))
+
+
+# Words that say nothing about what a cluster shows.
+STOP_WORDS = ("a an and are as at behind by for from in inside is it its near next of on one or "
+              "over some that the their this to two under up with").split()
+
+
+def label_suggestions(assigned_tokens: DataFrame, n: int = 10) -> DataFrame:
+    """The n most frequent content words of each cluster, to help name its label.
+
+    ``assigned_tokens`` has cluster_id, caption_id and tokens, each caption once. A word
+    counts once per caption; ties go to the lower word.
+    """
+    words = F.array_distinct(F.transform("tokens", F.lower))
+    counts = (assigned_tokens.select("cluster_id", F.explode(words).alias("word"))
+              .filter((F.col("word") != "") & ~F.col("word").isin(STOP_WORDS))
+              .groupBy("cluster_id", "word").agg(F.count(F.lit(1)).alias("captions")))
+    order = Window.partitionBy("cluster_id").orderBy(F.desc("captions"), "word")
+    best = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    sizes = assigned_tokens.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_size"))
+    return best.join(sizes, "cluster_id").select(
+        "cluster_id", "rank", "word", "captions", (F.col("captions") / F.col("_size")).alias("share"))

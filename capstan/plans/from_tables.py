@@ -3,15 +3,17 @@
 Each function takes a session and the folder that holds the tables
 (``<folder>/<table>.parquet``), reads what it needs and returns the result as a
 DataFrame. Jobs that write files put them in a fresh folder under the session's
-shared checkpoint folder.
+shared checkpoint folder, or in ``work_dir`` where they take one: run again with the same
+folder, such a job goes on where it stopped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capstan.functions.keys import coin
 from capstan.operators import captions as cap
 from capstan.operators import clustering as km
 from capstan.operators import images as img
@@ -101,6 +103,37 @@ def take_first(spark: SparkSession, root: str, n: int = LOADER_TAKE) -> DataFram
                         F.col("sentences.raw").alias("caption"))
 
 
+def _reuploads(spark, root):
+    return scan_corpus(spark, table_path(root, "caption_reuploads"), "nested")
+
+
+def duplicate_captions(spark: SparkSession, root: str) -> DataFrame:
+    """Caption texts that several captions share, over all corpus tables."""
+    extra = cap.extract_captions(_reuploads(spark, root), "nested")
+    return cap.duplicate_captions(
+        caption_table(spark, root).withColumnRenamed("layout", "source")
+        .unionByName(extra.select(F.lit("reuploads").alias("source"), "*")))
+
+
+def caption_length_profile(spark: SparkSession, root: str, work_dir: str | None = None
+                           ) -> DataFrame:
+    """Caption lengths per layout; captions too long for training are written to a table."""
+    lengths = cap.caption_lengths(caption_table(spark, root))
+    work = work_dir or new_work_dir(spark, "caption-lengths")
+    jobs.materialize(lengths.filter(F.col("tokens") > cap.TRAINED_TOKENS), f"{work}/long")
+    return cap.length_profile(lengths)
+
+
+def image_reuse(spark: SparkSession, root: str) -> DataFrame:
+    """Images whose bytes appear under several image ids, over all corpus tables."""
+    tables = {"caption_records": nested_corpus(spark, root),
+              "caption_lists": list_corpus(spark, root),
+              "caption_reuploads": _reuploads(spark, root)}
+    return img.image_reuse(reduce(DataFrame.unionByName, [
+        corpus.select(F.lit(name).alias("source"), "image_id", "caption_id", "image.bytes")
+        for name, corpus in tables.items()]))
+
+
 # ---------------------------------------------------------------- assignments
 
 def assignments_table(spark: SparkSession, root: str) -> DataFrame:
@@ -160,6 +193,18 @@ def label_coverage(spark: SparkSession, root: str) -> DataFrame:
     return rep.label_coverage(assignments_table(spark, root), labels_table(spark, root))
 
 
+def label_new_captions(spark: SparkSession, root: str,
+                       model_factory=inf.LetterShareEncoder) -> DataFrame:
+    """The nearest earlier cluster, and its label, for every caption of the corpus."""
+    captions = caption_table(spark, root).filter(F.col("caption").isNotNull())
+    earlier = assignments_table(spark, root).filter(F.col("caption").isNotNull())
+    encode = inf.embedding_udf(model_factory, double=True)
+    found = km.assign_texts(captions, earlier, encode)
+    labels = F.broadcast(labels_table(spark, root))  # one short row per cluster
+    return found.join(labels, "cluster_id", "left").select(
+        "layout", "caption_id", "cluster_id", "distance", "cluster_label")
+
+
 # ---------------------------------------------------------------- prompts
 
 def _parts(spark, root):
@@ -249,6 +294,26 @@ def sweep_result_grid(spark: SparkSession, root: str) -> DataFrame:
     return rd.sweep_result_grid(render_latest(spark, root))
 
 
+def render_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every generated file with the prompt and settings that made it."""
+    parts = _parts(spark, root)
+    slugs = pr.prompt_slugs(parts).filter(
+        F.col("axis").isin("prompt", "checkpoint_prompt") & F.col("value").isNotNull())
+    matrix = jobs.matrix_requests(pr.prompt_matrix(parts, keep_style=True))
+    combos = jobs.combo_requests(pr.prompt_product(parts))
+    prompts = (
+        slugs.select(F.explode(F.array(F.lit("sweep"), F.lit("checkpoints"))).alias("kind"),
+                     F.col("slug").alias("name"), F.col("value").alias("prompt"))
+        .unionByName(matrix.select(F.lit("matrix").alias("kind"),
+                                   F.col("file_name").alias("name"), "prompt"))
+        .unionByName(combos.select(F.lit("combos").alias("kind"),
+                                   F.col("file_name").alias("name"), "prompt")))
+    latest = render_latest(spark, root)
+    manifest = latest.select("path", "content", *[
+        expr.alias(name) for name, expr in rd.parse_path().items()])
+    return rd.render_results(manifest, prompts)
+
+
 def latest_sweep_run(latest: DataFrame) -> str | None:
     """The run folder whose sweep files were written last, else the last run."""
     runs = latest.select(rd.parse_path()["run"].alias("run"),
@@ -326,6 +391,20 @@ def assignments_assemble(spark: SparkSession, root: str, k: int = CLUSTERS) -> D
         "caption_id", "image_id", "caption", "cluster_id")
 
 
+def cluster_label_suggestions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The most frequent content words of each fixed-centroid cluster."""
+    _, _, assigned = _fixed_assignment(spark, root)
+    tokens = nested_corpus(spark, root).select("caption_id", "sentences.tokens").distinct()
+    return rep.label_suggestions(assigned.join(tokens, "caption_id"), n)
+
+
+def cluster_count_comparison(spark: SparkSession, root: str, counts=(10, 20, 50, 100),
+                             starts: int = STARTS, seed: int = SEED) -> DataFrame:
+    """k-means fits over several cluster counts, to choose how many the corpus needs."""
+    usable = km.usable_vectors(_vectors(spark, root))
+    return km.compare_counts(usable, list(counts), starts, seed)
+
+
 def cluster_examples_by_distance(spark: SparkSession, root: str, k: int = CLUSTERS,
                                  n: int = NEAREST_EXAMPLES) -> DataFrame:
     """The n captions nearest to each fixed centroid."""
@@ -394,19 +473,18 @@ def record_quarantine(spark: SparkSession, root: str, abort: bool = False) -> Da
 
 
 def training_rows(spark: SparkSession, root: str, n: int = TRAINING_SAMPLE_SIZE,
-                  seed: int = SEED) -> DataFrame:
+                  seed: int = SEED, work_dir: str | None = None) -> DataFrame:
     """The valid annotations among a seeded sample of n."""
-    quarantine = new_work_dir(spark, "training-rows") + "/quarantine"
-    return jobs.training_rows(nested_corpus(spark, root), "nested", n, seed,
-                              quarantine_dir=quarantine)
+    work = work_dir or new_work_dir(spark, "training-rows")
+    rows = jobs.training_rows(nested_corpus(spark, root), f"{work}/quarantine", "nested", n,
+                              seed)
+    return jobs.materialize(rows, f"{work}/rows")
 
 
 def epoch_batches(spark: SparkSession, root: str, epochs: int = 3, batch_size: int = 8,
                   seed: int = SEED) -> DataFrame:
     """Shuffled batches of 8 per epoch over the training rows, with flips."""
-    rows = jobs.training_rows(nested_corpus(spark, root), "nested",
-                              TRAINING_SAMPLE_SIZE, seed)
-    return smp.epoch_batches(rows, epochs, batch_size, seed)
+    return smp.epoch_batches(training_rows(spark, root, seed=seed), epochs, batch_size, seed)
 
 
 def _dimensions(corpus, layout):
@@ -433,13 +511,8 @@ def tensor_scale(spark: SparkSession, root: str) -> DataFrame:
 
 def image_preprocess(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """3 x 256 x 256 training tensors of the images used by the training rows."""
-    corpus = nested_corpus(spark, root)
-    used = (jobs.training_rows(corpus, "nested", TRAINING_SAMPLE_SIZE, seed)
-            .select("image_id").distinct())
-    images = (img.representative_images(corpus).join(used, "image_id")
-              .withColumn("flip", coin(seed, F.lit("flip"), F.lit(0),
-                                            F.col("image_id"))))
-    return img.image_preprocess(images)
+    return img.image_preprocess(jobs.annotations_of(nested_corpus(spark, root),
+                                                    training_rows(spark, root, seed=seed)))
 
 
 def token_pad(spark: SparkSession, root: str) -> DataFrame:
@@ -466,11 +539,11 @@ def embed_captions(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_captions(spark: SparkSession, root: str, layout: str = "nested",
                      n: int = SAMPLE_SIZE, k: int = CLUSTERS, starts: int = STARTS,
-                     seed: int = SEED) -> DataFrame:
+                     seed: int = SEED, work_dir: str | None = None) -> DataFrame:
     """Sample, embed and cluster captions; write the assignments CSV and sizes."""
     corpus = nested_corpus(spark, root) if layout == "nested" else list_corpus(spark, root)
     run = jobs.cluster_captions(jobs.eligible_captions(corpus, layout),
-                                new_work_dir(spark, "cluster-captions"),
+                                work_dir or new_work_dir(spark, "cluster-captions"),
                                 n=n, k=k, starts=starts, seed=seed)
     return run.assignments
 
@@ -482,24 +555,49 @@ def assignments_csv_write(spark: SparkSession, root: str) -> DataFrame:
     return read_assignments_csv(spark, path)
 
 
-def training_examples(spark: SparkSession, root: str, epochs: int = 1,
-                      seed: int = SEED) -> DataFrame:
-    """Write training examples, image tensors and batches; return the batch plan
-    joined to the tokenised examples (tensors are stored per image)."""
-    tables = jobs.training_examples(nested_corpus(spark, root),
-                                    new_work_dir(spark, "training"), epochs=epochs,
-                                    seed=seed)
-    return tables.batches.join(tables.examples, "caption_id").select(
-        "epoch", "batch_id", "pos", "caption_id", "image_id", "flip", "content_tokens",
-        "input_ids", "attention_mask")
-
-
-def training_feature_cache(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+def _corpus(spark, root, layout):
+    return nested_corpus(spark, root) if layout == "nested" else list_corpus(spark, root)
+
+
+def training_examples(spark: SparkSession, root: str, epochs: int = 1, seed: int = SEED,
+                      work_dir: str | None = None) -> DataFrame:
+    """Write training examples, image tensors and batches of both corpus layouts; return the
+    batch plans joined to the tokenised examples (tensors are stored per image)."""
+    work = work_dir or new_work_dir(spark, "training")
+    plans = []
+    for layout in ("nested", "list"):
+        tables = jobs.training_examples(_corpus(spark, root, layout), f"{work}/{layout}",
+                                        layout=layout, epochs=epochs, seed=seed)
+        plans.append(tables.batches.join(tables.examples, "caption_id").select(
+            F.lit(layout).alias("layout"), "epoch", "batch_id", "pos", "caption_id",
+            "image_id", "flip", "content_tokens", "input_ids", "attention_mask"))
+    return plans[0].unionByName(plans[1])
+
+
+def training_batches(spark: SparkSession, root: str, epochs: int = 2, seed: int = SEED,
+                     tokenizer_factory=inf.ByteTokenizer, work_dir: str | None = None
+                     ) -> DataFrame:
+    """What a trainer reads from each batch of both corpus layouts, its pixels given by the
+    mean of their left and right half."""
+    work = work_dir or new_work_dir(spark, "training-batches")
+    parts = []
+    for layout in ("nested", "list"):
+        tables = jobs.training_examples(_corpus(spark, root, layout), f"{work}/{layout}",
+                                        layout=layout, epochs=epochs, seed=seed,
+                                        tokenizer_factory=tokenizer_factory)
+        means = img.half_means("pixels")
+        parts.append(jobs.training_batches(tables).withColumn("_m", means).select(
+            F.lit(layout).alias("layout"), "epoch", "caption_id", "image_id", "batch_id", "pos",
+            "flip", "input_ids", "attention_mask", "_m.left_mean", "_m.right_mean"))
+    return parts[0].unionByName(parts[1])
+
+
+def training_feature_cache(spark: SparkSession, root: str, seed: int = SEED,
+                           work_dir: str | None = None) -> DataFrame:
     """Frozen-encoder features for every training example, stored once."""
-    work = new_work_dir(spark, "features")
-    corpus = nested_corpus(spark, root)
-    tables = jobs.training_examples(corpus, work, seed=seed)
-    return jobs.training_feature_cache(corpus, tables, work)
+    work = work_dir or new_work_dir(spark, "features")
+    tables = jobs.training_examples(nested_corpus(spark, root), work, seed=seed)
+    return jobs.training_feature_cache(tables, work)
 
 
 def generate_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -535,36 +633,40 @@ def checkpoint_evolution_render(spark: SparkSession, root: str) -> DataFrame:
     return jobs.render(requests, new_work_dir(spark, "checkpoint-render"))
 
 
-def parameter_sweep_render(spark: SparkSession, root: str) -> DataFrame:
-    """Render the parameter sweep into a resumable results folder."""
-    results = new_work_dir(spark, "sweep-render") + "/results"
+def parameter_sweep_render(spark: SparkSession, root: str, work_dir: str | None = None
+                           ) -> DataFrame:
+    """Render the parameter sweep; a stopped run goes on in the same work folder."""
+    results = (work_dir or new_work_dir(spark, "sweep-render")) + "/results"
     return jobs.sweep_render(generation_requests(spark, root), results)
 
 
 # ---------------------------------------------------------------- streams
 
-def _stream_dirs(spark, purpose):
-    work = new_work_dir(spark, purpose)
+def _stream_dirs(spark, purpose, work_dir=None):
+    work = work_dir or new_work_dir(spark, purpose)
     return work, f"{work}/out", f"{work}/checkpoint"
 
 
-def stream_captions(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+def stream_captions(spark: SparkSession, root: str, limit: int | None = None,
+                    work_dir: str | None = None) -> DataFrame:
     """Captions extracted from the nested corpus read as a stream."""
-    _, out, chk = _stream_dirs(spark, "stream-captions")
+    _, out, chk = _stream_dirs(spark, "stream-captions", work_dir)
     return st.stream_captions(spark, root, out, chk, file_glob="caption_records.parquet",
                               limit=limit).select("caption_id", "image_id", "caption")
 
 
-def stream_embed(spark: SparkSession, root: str) -> DataFrame:
+def stream_embed(spark: SparkSession, root: str,
+                 work_dir: str | None = None) -> DataFrame:
     """Vectors for captions arriving from the nested corpus stream."""
-    _, out, chk = _stream_dirs(spark, "stream-embed")
+    _, out, chk = _stream_dirs(spark, "stream-embed", work_dir)
     return st.stream_embed(spark, root, out, chk, file_glob="caption_records.parquet") \
         .select("caption_id", "embedding")
 
 
-def stream_validate_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def stream_validate_quarantine(spark: SparkSession, root: str,
+                               work_dir: str | None = None) -> DataFrame:
     """Validation of both corpus layouts read as streams."""
-    work = new_work_dir(spark, "stream-validate")
+    work = work_dir or new_work_dir(spark, "stream-validate")
     nested = st.stream_validate_quarantine(
         spark, root, f"{work}/nested", f"{work}/nested-checkpoint", layout="nested",
         file_glob="caption_records.parquet")
@@ -574,36 +676,41 @@ def stream_validate_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return nested.unionByName(listed)
 
 
-def stream_assign_clusters(spark: SparkSession, root: str, k: int = CLUSTERS) -> DataFrame:
+def stream_assign_clusters(spark: SparkSession, root: str, k: int = CLUSTERS,
+                           work_dir: str | None = None) -> DataFrame:
     """Running sizes of fixed centroids as vectors arrive."""
     usable = km.usable_vectors(_vectors(spark, root))
     centroids = km.lowest_id_centroids(usable, k)
     if not centroids:
         raise km.EmptyInput("no usable vectors")
-    _, out, chk = _stream_dirs(spark, "stream-assign")
+    _, out, chk = _stream_dirs(spark, "stream-assign", work_dir)
     return st.stream_assign_clusters(spark, root, out, chk, centroids,
                                      file_glob="caption_vectors.parquet")
 
 
-def stream_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+def stream_cluster_sizes(spark: SparkSession, root: str,
+                         work_dir: str | None = None) -> DataFrame:
     """Running rows per cluster as assignment rows arrive."""
-    _, out, chk = _stream_dirs(spark, "stream-sizes")
+    _, out, chk = _stream_dirs(spark, "stream-sizes", work_dir)
     return st.stream_cluster_sizes(spark, root, out, chk,
                                    file_glob="caption_clusters.parquet")
 
 
-def stream_render_index(spark: SparkSession, root: str) -> DataFrame:
+def stream_render_index(spark: SparkSession, root: str,
+                        work_dir: str | None = None) -> DataFrame:
     """The current version of every generated file, maintained from a stream."""
-    _, out, chk = _stream_dirs(spark, "stream-renders")
+    _, out, chk = _stream_dirs(spark, "stream-renders", work_dir)
     return st.stream_render_index(spark, root, out, chk, file_glob="render_outputs.parquet")
 
 
 def cluster_captions_streaming(spark: SparkSession, root: str, layout: str = "nested",
                                n: int = SAMPLE_SIZE, k: int = CLUSTERS,
-                               starts: int = STARTS, seed: int = SEED) -> DataFrame:
+                               starts: int = STARTS, seed: int = SEED,
+                               work_dir: str | None = None) -> DataFrame:
     """First n arriving captions, embedded as they arrive, then clustered once."""
     glob = "caption_records.parquet" if layout == "nested" else "caption_lists.parquet"
-    run = st.cluster_captions_streaming(spark, root, new_work_dir(spark, "stream-cluster"),
+    work = work_dir or new_work_dir(spark, "stream-cluster")
+    run = st.cluster_captions_streaming(spark, root, work,
                                         layout=layout, file_glob=glob, n=n, k=k,
                                         starts=starts, seed=seed)
     return run.assignments

@@ -3,6 +3,8 @@
 Expensive intermediate results (model outputs, sampled corpora) are written to a
 table in the shared checkpoint folder and read back, so a lost executor costs a
 re-read rather than a re-run of the model, and iterative stages see a short lineage.
+A job that is run again in the same work folder takes up its finished steps, so a work folder
+belongs to one input and one set of parameters.
 """
 
 from __future__ import annotations
@@ -12,11 +14,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capstan.functions.keys import coin
+from capstan.functions.png import PngCodec
 from capstan.functions.text import prompt_slug, style_tag, zero_pad
 from capstan.operators import captions as cap
 from capstan.operators import clustering as km
@@ -25,15 +26,18 @@ from capstan.operators import inference as inf
 from capstan.operators import reports as rep
 from capstan.operators import sampling as smp
 from capstan.operators import validation as val
-from capstan.operators._util import BROADCAST_MAX_ROWS
+from capstan.session import path_exists, step_folder
 from capstan.sources.assignments_csv import (read_assignments_any_id,
                                              write_assignments_csv)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet at ``path`` and return the table read back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """The table at ``path``; ``df`` is written there unless an earlier run finished it."""
+    spark = df.sparkSession
+    folder, finished = step_folder(spark, path)
+    if not finished:
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 # ---------------------------------------------------------------- clustering
@@ -68,23 +72,33 @@ def cluster_captions(captions: DataFrame, work_dir: str, *, n: int = 50_000, k:
         raise km.EmptyInput("no eligible captions to cluster")
     vectors = materialize(inf.embed_captions(chosen, model_factory, batch_size),
                           os.path.join(work_dir, "vectors"))
-    fit = km.kmeans_fit(vectors, k, starts, seed)
+    fit = stored_fit(vectors, os.path.join(work_dir, "fit"), k, starts, seed)
     assigned = km.assign(vectors, fit.centroids).select("caption_id", "cluster_id")
     assignments = chosen.join(assigned, "caption_id").select(
         "caption_id", "image_id", "caption", "cluster_id")
     assignments = materialize(assignments, os.path.join(work_dir, "assignments"))
-    return finish_cluster_run(assignments, work_dir, fit)
-
-
-def finish_cluster_run(assignments: DataFrame, work_dir: str, fit: km.KMeansFit
-                       ) -> ClusterRun:
-    """Write the assignments CSV and the rows-per-cluster report of a clustering run."""
-    csv_path = os.path.join(work_dir, "assignments_csv")
-    write_assignments_csv(assignments, csv_path)
+    csv_path, finished = step_folder(vectors.sparkSession,
+                                     os.path.join(work_dir, "assignments_csv"))
+    if not finished:
+        write_assignments_csv(assignments, csv_path)
     sizes = materialize(rep.cluster_sizes(assignments), os.path.join(work_dir, "sizes"))
     return ClusterRun(assignments, sizes.orderBy("cluster_id"), csv_path, fit)
 
 
+FIT_TYPE = "centroids array<array<double>>, cost double, start_costs array<double>, k int"
+
+
+def stored_fit(vectors: DataFrame, path: str, k: int, starts: int, seed: int) -> km.KMeansFit:
+    """The k-means fit kept at ``path``, made first if it isn't there yet."""
+    spark = vectors.sparkSession
+    folder, finished = step_folder(spark, path)
+    if not finished:
+        fit = km.kmeans_fit(vectors, k, starts, seed)
+        spark.createDataFrame([(fit.centroids, fit.cost, fit.start_costs, fit.k)],
+                              FIT_TYPE).write.parquet(folder)
+    return km.KMeansFit(**spark.read.schema(FIT_TYPE).parquet(folder).first().asDict())
+
+
 def cluster_report(spark: SparkSession, csv_path: str, n: int = 5, seed=42) -> DataFrame:
     """Per cluster: size and up to n random example rows, from an assignments file."""
     frame = read_assignments_any_id(spark, csv_path)
@@ -94,26 +108,29 @@ def cluster_report(spark: SparkSession, csv_path: str, n: int = 5, seed=42) -> D
 
 
 def labelled_cluster_report(spark: SparkSession, csv_path: str, labels: DataFrame,
-                            n: int = 5, seed=42) -> tuple[DataFrame, DataFrame]:
-    """(examples per labelled cluster, rows per label largest first)."""
+                            work_dir: str, n: int = 5, seed=42) -> tuple[DataFrame, DataFrame]:
+    """(examples per labelled cluster, rows per label largest first), both stored."""
     frame = read_assignments_any_id(spark, csv_path)
     rows = frame.select(F.expr("try_cast(image_ref as bigint)").alias("image_id"),
                         "caption", "cluster_id")
-    return rep.labelled_preview(rows, labels, n, seed), rep.label_counts(rows, labels)
+    examples = materialize(rep.labelled_preview(rows, labels, n, seed),
+                           os.path.join(work_dir, "examples"))
+    counts = materialize(rep.label_counts(rows, labels), os.path.join(work_dir, "label_counts"))
+    return examples, counts
 
 
 # ---------------------------------------------------------------- training data
 
 def record_quarantine(corpus: DataFrame, layout: str, work_dir: str,
-                      abort: bool = False) -> DataFrame:
+                      abort: bool = False, codec_factory: Callable = PngCodec) -> DataFrame:
     """Write valid and quarantined rows; return rows per outcome.
 
     In abort mode any bad row fails the job before anything is written.
     """
     if abort:
-        val.raise_on_fault(val.record_validate(corpus, layout), layout)
+        val.raise_on_fault(val.record_validate(corpus, layout, codec_factory), layout)
     # Both tables come from one validation pass, kept until the second one is written.
-    checked = val.checked_rows(corpus, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = val.checked_rows(corpus, layout, codec_factory).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, bad = val.split_valid(checked, corpus.columns)
         valid = materialize(valid, os.path.join(work_dir, f"{layout}_valid"))
@@ -123,41 +140,31 @@ def record_quarantine(corpus: DataFrame, layout: str, work_dir: str,
     return val.outcome_counts(valid, bad, layout)
 
 
-def training_rows(corpus: DataFrame, layout: str = "nested", n: int = 300_000, seed=42,
-                  abort: bool = False, quarantine_dir: str | None = None) -> DataFrame:
+def training_rows(corpus: DataFrame, quarantine_dir: str, layout: str = "nested",
+                  n: int = 300_000, seed=42, abort: bool = False,
+                  codec_factory: Callable = PngCodec) -> DataFrame:
     """A seeded sample of n annotations, keeping only those that pass validation.
 
-    The sample is drawn first and not refilled. When ``quarantine_dir`` is given the
-    validated sample is written there once, partitioned by outcome (``valid`` or
-    ``quarantined``, the latter with each row's reason); in abort mode an invalid
-    sampled row fails the job instead, before anything is written.
+    The sample is drawn first and not refilled. The validated sample is written to
+    ``quarantine_dir`` once, split by outcome (``valid`` or ``quarantined``, the latter with
+    each row's reason); in abort mode an invalid sampled row fails the job instead, before
+    anything is written.
     """
     captions = cap.extract_captions(corpus, layout)
     sampled = smp.seeded_sample(captions, n, seed).select("caption_id")
-    # Only sampled annotations are decoded. The sample holds at most n ids, so up to
-    # BROADCAST_MAX_ROWS it is broadcast and the corpus is filtered where it is stored.
-    lookup = F.broadcast(sampled) if n <= BROADCAST_MAX_ROWS else sampled
-    chosen = corpus.join(lookup, "caption_id", "left_semi")
-    checked = val.record_validate(chosen, layout)
+    checked = val.record_validate(corpus.join(sampled, "caption_id", "left_semi"), layout,
+                                  codec_factory)
     if abort:
         val.raise_on_fault(checked, layout)
-    if quarantine_dir is not None:
-        # One validation pass: sampled rows are written once, split by outcome; the
-        # quarantine table is the outcome=quarantined part, with each row's reason.
-        outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-        checked.withColumn("outcome", outcome).write.mode("errorifexists") \
-            .partitionBy("outcome").parquet(quarantine_dir)
-        try:
-            checked = checked.sparkSession.read.parquet(quarantine_dir).drop("outcome")
-        except AnalysisException:
-            checked = checked.limit(0)
-    keep = checked.filter(F.col("reason").isNull()).select("caption_id")
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+    checked = materialize(checked.withColumn("outcome", outcome), quarantine_dir, ("outcome",))
+    keep = checked.filter(F.col("outcome") == "valid").select("caption_id")
     return captions.join(keep, "caption_id").select("caption_id", "image_id", "caption")
 
 
 @dataclass
 class TrainingTables:
-    """Tables written for a trainer."""
+    """Tables written for a trainer: tokenised captions, image crops, batch plan."""
 
     examples: DataFrame
     images: DataFrame
@@ -166,41 +173,60 @@ class TrainingTables:
 
 def training_examples(corpus: DataFrame, work_dir: str, *, layout: str = "nested",
                       n: int = 300_000, epochs: int = 1, batch_size: int = 8, seed=42,
-                      tokenizer_factory: Callable = inf.HashingWordTokenizer
+                      tokenizer_factory: Callable = inf.HashingWordTokenizer,
+                      codec_factory: Callable = PngCodec, abort: bool = False
                       ) -> TrainingTables:
-    """Validated, tokenised examples; one tensor per image; shuffled batches per epoch.
+    """Validated, tokenised examples; one crop per image; shuffled batches per epoch.
 
-    Image tensors are stored once per image (with that image's epoch-0 flip) rather
-    than once per caption, and examples refer to them by image_id.
+    Image crops are stored once per image, not flipped; ``training_batches`` flips them as
+    each epoch's batch plan says.
     """
-    rows = materialize(training_rows(corpus, layout, n, seed,
-                                     quarantine_dir=os.path.join(work_dir, "quarantine")),
-                       os.path.join(work_dir, "rows"))
+    rows = materialize(
+        training_rows(corpus, os.path.join(work_dir, "quarantine"), layout, n, seed, abort,
+                      codec_factory),
+        os.path.join(work_dir, "rows"))
     tokens = inf.tokenize_captions(rows, tokenizer_factory)
     examples = materialize(
         rows.join(tokens, "caption_id").select("caption_id", "image_id", "caption",
                                                "content_tokens", "input_ids",
                                                "attention_mask"),
         os.path.join(work_dir, "examples"))
-    used = rows.select("image_id").distinct()
-    images = (img.representative_images(corpus).join(used, "image_id")
-              .withColumn("flip", coin(seed, F.lit("flip"), F.lit(0), F.col("image_id"))))
-    tensors = materialize(img.image_preprocess(images), os.path.join(work_dir, "images"))
+    images = materialize(img.training_crops(annotations_of(corpus, rows), codec_factory),
+                         os.path.join(work_dir, "images"))
     batches = materialize(smp.epoch_batches(rows, epochs, batch_size, seed),
                           os.path.join(work_dir, "batches"))
-    return TrainingTables(examples, tensors, batches)
+    return TrainingTables(examples, images, batches)
+
 
+def annotations_of(corpus: DataFrame, rows: DataFrame) -> DataFrame:
+    """The corpus rows of the chosen captions."""
+    return corpus.join(rows.select("caption_id"), "caption_id", "left_semi")
 
-def training_feature_cache(corpus: DataFrame, tables: TrainingTables, work_dir: str,
+
+def training_batches(tables: TrainingTables) -> DataFrame:
+    """The rows of every batch with pixels, token ids and mask together.
+
+    Each image is mirrored where its epoch's draw for that row says so. Pixels are 8-bit
+    crops, which ``images.crop_tensor`` turns into tensors; they are joined last and not
+    shuffled after that.
+    """
+    planned = tables.batches.join(tables.examples, "caption_id")
+    return planned.join(tables.images, "image_id").select(
+        "epoch", "batch_id", "pos", "caption_id", "image_id", "flip", "input_ids",
+        "attention_mask", img.flipped("pixels", "flip").alias("pixels"))
+
+
+def training_feature_cache(tables: TrainingTables, work_dir: str,
                            encoders_factory: Callable = inf.SketchFeatureEncoders
                            ) -> DataFrame:
-    """Frozen-encoder latents and text states for every example, stored once."""
-    images = img.representative_images(corpus)
-    flips = tables.images.select("image_id", "flip")
-    joined = (tables.examples.join(images, "image_id").join(flips, "image_id")
-              .select("caption_id", "bytes", "flip", "input_ids", "attention_mask"))
-    return materialize(inf.encode_features(joined, encoders_factory),
-                       os.path.join(work_dir, "features"))
+    """Frozen-encoder latents, stored once per image, and text states, once per caption;
+    returns them side by side for every example."""
+    latents = materialize(inf.encode_images(tables.images, encoders_factory),
+                          os.path.join(work_dir, "latents"))
+    states = materialize(inf.encode_texts(tables.examples, encoders_factory),
+                         os.path.join(work_dir, "text_states"))
+    return (tables.examples.select("caption_id", "image_id").join(states, "caption_id")
+            .join(latents, "image_id"))
 
 
 # ---------------------------------------------------------------- generation runs
@@ -256,15 +282,14 @@ def sweep_render(requests: DataFrame, results_dir: str,
     spark = requests.sparkSession
     named = requests.withColumn("file_name", F.format_string(
         "steps_%d/guidance_%.1f/%s.png", "steps", "guidance", "slug"))
-    try:
-        done = spark.read.parquet(results_dir).filter(F.length("image") > 0)
-    except AnalysisException:
-        done = None
-    todo = named if done is None else named.join(
-        done.select("request_id"), "request_id", "left_anti")
+    todo = named
+    if path_exists(spark, results_dir):
+        done = spark.read.schema(inf.GENERATED_TYPE).parquet(results_dir)
+        todo = named.join(done.filter(F.length("image") > 0).select("request_id"),
+                          "request_id", "left_anti")
     if todo.limit(1).count() > 0:
         inf.generate_batch(todo, generator_factory).write.mode("append").parquet(results_dir)
-    results = (spark.read.parquet(results_dir).filter(F.length("image") > 0)
+    results = (spark.read.schema(inf.GENERATED_TYPE).parquet(results_dir).filter(F.length("image") > 0)
                .dropDuplicates(["request_id"]))
     return named.join(results.select("request_id", "image"), "request_id", "left").select(
         "request_id", "slug", "prompt", "steps", "guidance", "grid_row", "grid_col",

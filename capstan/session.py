@@ -77,3 +77,24 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reaches."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def step_folder(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """Where a step of a job keeps its output, and whether that is complete.
+
+    A stopped write leaves a folder without its success mark. It is left alone, and the
+    next attempt goes to a folder beside it.
+    """
+    folder, attempt = path, 1
+    while path_exists(spark, folder):
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return folder, True
+        attempt += 1
+        folder = f"{path}-{attempt}"
+    return folder, False

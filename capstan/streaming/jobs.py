@@ -25,7 +25,7 @@ from capstan.operators import inference as inf
 from capstan.operators import renders as rd
 from capstan.operators import validation as val
 from capstan.operators.captions import caption_column
-from capstan.plans.jobs import finish_cluster_run, materialize
+from capstan.plans.jobs import cluster_captions
 from capstan.sources.corpus import LAYOUT_SCHEMAS
 
 VECTOR_SCHEMA = T.StructType([T.StructField("caption_id", T.LongType()),
@@ -109,12 +109,15 @@ def stream_embed(spark: SparkSession, folder: str, out_dir: str, checkpoint: str
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Embed arriving non-null captions into a table of (caption row, embedding).
 
-    With ``limit`` only the first n eligible captions to arrive are taken.
+    With ``limit`` only the first n eligible captions to arrive are taken; they are stored
+    beside ``out_dir`` first, so the model sees no others.
     """
     captions = (caption_stream(spark, folder, layout, file_glob, max_files_per_trigger)
                 .filter(F.col("caption").isNotNull()))
     if limit is not None:
-        captions = captions.limit(limit)
+        taken = f"{out_dir}-captions"
+        append_parquet(captions.limit(limit), taken, f"{checkpoint}-captions")
+        captions = read_stream(spark, taken, captions.schema)
     encode = inf.embedding_udf(model_factory, batch_size)
     vectors = captions.withColumn("embedding", encode(F.col("caption")))
     append_parquet(vectors, out_dir, checkpoint)
@@ -161,11 +164,11 @@ def stream_assign_clusters(spark: SparkSession, folder: str, out_dir: str,
                            checkpoint: str, centroids: list[list[float]], *,
                            file_glob: str = "*.parquet",
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Assign arriving vectors to fixed centroids; keep running cluster sizes.
+    """Assign arriving vectors to fixed centroids; return the cluster sizes so far.
 
-    Assignments (caption_id, cluster_id, distance) are appended to a table; running
-    counts per centroid are kept as streaming state and snapshotted each batch.
-    Vectors of another length than the centroids, or null, count nowhere.
+    Assignments (caption_id, cluster_id, distance) are appended to a table, and the sizes
+    are counted from it. Vectors of another length than the centroids, or null, count
+    nowhere.
     """
     length = len(centroids[0])
     vectors = (read_stream(spark, folder, VECTOR_SCHEMA, file_glob, max_files_per_trigger)
@@ -174,18 +177,8 @@ def stream_assign_clusters(spark: SparkSession, folder: str, out_dir: str,
                .dropDuplicates(["caption_id"]))
     assigned = km.assign(vectors, centroids).select("caption_id", "cluster_id", "distance")
     assignments_dir = os.path.join(out_dir, "assignments")
-    append_parquet(assigned, assignments_dir, os.path.join(checkpoint, "assignments"))
-    counts = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("rows"))
-    sizes_dir = os.path.join(out_dir, "sizes")
-    run_available(counts.writeStream.outputMode("complete")
-                  .foreachBatch(latest_snapshot(sizes_dir))
-                  .option("checkpointLocation", os.path.join(checkpoint, "sizes")))
-    sizes = read_latest_snapshot(spark, sizes_dir)
-    total = sizes.agg(F.sum("rows").alias("_total"))
-    ids = spark.range(len(centroids)).select(F.col("id").cast("int").alias("cluster_id"))
-    return (ids.join(sizes, "cluster_id", "left").crossJoin(F.broadcast(total))
-            .select("cluster_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                    (F.coalesce("rows", F.lit(0)) / F.col("_total")).alias("share")))
+    append_parquet(assigned, assignments_dir, checkpoint)
+    return km.sizes_with_empty(spark.read.parquet(assignments_dir), spark, len(centroids))
 
 
 def stream_cluster_sizes(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
@@ -225,16 +218,14 @@ def cluster_captions_streaming(spark: SparkSession, folder: str, work_dir: str,
                                batch_size: int = inf.EMBED_BATCH,
                                max_files_per_trigger: int | None = None):
     """Take the first n eligible captions as they arrive, embed them, then cluster
-    once and write the assignments CSV. Returns the clustering run."""
-    vectors = stream_embed(spark, folder, os.path.join(work_dir, "vectors"),
-                           os.path.join(work_dir, "checkpoint"), layout=layout,
-                           file_glob=file_glob, model_factory=model_factory,
-                           batch_size=batch_size, limit=n,
-                           max_files_per_trigger=max_files_per_trigger)
-    vectors = vectors.dropDuplicates(["caption_id"])
-    fit = km.kmeans_fit(vectors.select("caption_id", "embedding"), k, starts, seed)
-    assigned = km.assign(vectors, fit.centroids)
-    assignments = materialize(
-        assigned.select("caption_id", "image_id", "caption", "cluster_id"),
-        os.path.join(work_dir, "assignments"))
-    return finish_cluster_run(assignments, work_dir, fit)
+    once and write the assignments CSV. Returns the clustering run.
+
+    Run again in the same ``work_dir``, the job goes on after its last finished step.
+    """
+    captions = (caption_stream(spark, folder, layout, file_glob, max_files_per_trigger)
+                .filter(F.col("caption").isNotNull()).limit(n))
+    arrived = os.path.join(work_dir, "arrived")
+    append_parquet(captions, arrived, os.path.join(work_dir, "checkpoint"))
+    return cluster_captions(spark.read.schema(captions.schema).parquet(arrived), work_dir, k=k,
+                            starts=starts, seed=seed, model_factory=model_factory,
+                            batch_size=batch_size, sample=False)

@@ -58,3 +58,26 @@ def test_usable_vectors_drop_nulls_wrong_lengths_and_copies(spark):
     assert (shape.min_length, shape.max_length, shape.common_length) == (0, 2, 2)
     assert sorted(r.caption_id for r in km.usable_vectors(rows).collect()) == [1, 5]
     assert km.usable_vectors(rows).filter(F.col("caption_id") == 5).count() == 1
+
+
+def test_small_distant_clusters_are_found_by_seeding_from_all_vectors(spark):
+    rng = np.random.default_rng(3)
+    far = np.array([[150, 0, 0, 0], [0, 150, 0, 0], [0, 0, 150, 0], [0, 0, 0, 150]], float)
+    points = np.vstack([rng.normal(0, 1, (20_000, 4)),
+                        np.repeat(far, 3, axis=0) + rng.normal(0, 0.1, (12, 4))])
+    frame = spark.createDataFrame(
+        [(i, p) for i, p in enumerate(points.tolist())],
+        "caption_id bigint, embedding array<double>")
+    fit = km.kmeans_fit(frame, k=5, starts=10, seed=42)
+    assert fit.cost < 90_000  # all four found; one missed costs 33,000 more
+    sizes = sorted(r.members for r in km.fitted_clusters(frame, fit).collect())
+    assert sizes == [3, 3, 3, 3, 20_000]
+
+
+def test_many_clusters_and_few_passes(spark):
+    points = np.random.default_rng(4).normal(0, 1, (600, 3))
+    frame = _vectors(spark, points)
+    fit = km.kmeans_fit(frame, k=150, starts=2)
+    assert fit.k == 150
+    with pytest.raises(km.NotConverged):
+        km.kmeans_fit(frame, k=20, starts=1, max_iter=1)

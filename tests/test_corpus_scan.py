@@ -39,3 +39,15 @@ def test_other_type_is_an_error(spark, scratch):
     _rows(spark).withColumn("sentences", F.struct(F.lit(1).alias("raw"))).write.parquet(nested)
     with pytest.raises(SchemaMismatch, match="sentences"):
         scan_corpus(spark, nested, "nested")
+
+
+@pytest.mark.parametrize("lost", ["sentences", "image.path"])
+def test_one_file_without_a_field_is_an_error(spark, scratch, lost):
+    rows = spark.createDataFrame([((b"x", "p"), 1, 1, ("a", ["a"], [1]))], NESTED_SCHEMA)
+    rows.write.parquet(scratch + "/corpus/part=1")
+    bad = (rows.drop("sentences") if lost == "sentences"
+           else rows.withColumn("image", rows.image.dropFields("path")))
+    assert scan_corpus(spark, scratch + "/corpus", "nested").count() == 1
+    bad.write.parquet(scratch + "/corpus/part=2")
+    with pytest.raises(SchemaMismatch, match=lost):
+        scan_corpus(spark, scratch + "/corpus", "nested")

@@ -1,5 +1,6 @@
 """Model jobs: batching, one model per task, one checkpoint load per task."""
 
+import os
 import struct
 
 import numpy as np
@@ -22,36 +23,26 @@ def test_embedding_is_per_text_and_keeps_remainders(spark):
     assert empty.count() == 0
 
 
-def test_generation_loads_each_checkpoint_once_per_task(spark):
+def test_generation_loads_each_checkpoint_once(spark):
     class CountingGenerator:
-        """Encodes in each image how many checkpoints this model instance has loaded."""
-
-        def __init__(self):
-            self.loads = 0
-            self.checkpoint = None
+        """Names in each image the load of its checkpoint."""
 
         def load(self, checkpoint):
-            self.loads += 1
-            self.checkpoint = checkpoint
+            self.checkpoint, self.mark = checkpoint, os.urandom(8)
 
         def generate(self, prompt, steps, guidance):
-            return struct.pack(">qq", self.loads, -1 if self.checkpoint is None else self.checkpoint)
+            return struct.pack(">q", self.checkpoint) + self.mark
 
     requests = spark.range(60).select(
         F.col("id").alias("request_id"), F.format_string("f%d.png", "id").alias("file_name"),
         F.lit("a prompt").alias("prompt"), F.lit(32).alias("steps"),
         F.lit(7.5).alias("guidance"), (F.col("id") % 3 * 40000).alias("checkpoint"))
-    out = inf.generate_batch(requests, CountingGenerator, partitions=4)
-    rows = out.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(r.request_id for r in rows) == list(range(60))
-    per_task = {}
-    for r in rows:
-        loads, checkpoint = struct.unpack(">qq", r.image)
-        assert checkpoint == r.checkpoint
-        per_task.setdefault(r.task, {}).setdefault(checkpoint, set()).add(loads)
-    for checkpoints in per_task.values():
-        assert all(len(v) == 1 for v in checkpoints.values())
-        assert max(max(v) for v in checkpoints.values()) == len(checkpoints)
+    for tasks, most in ((1, 1), (2, 2)):
+        rows = inf.generate_batch(requests, CountingGenerator, tasks).collect()
+        assert sorted(r.request_id for r in rows) == list(range(60))
+        assert all(struct.unpack(">q", r.image[:8])[0] == r.checkpoint for r in rows)
+        for checkpoint in (0, 40000, 80000):
+            assert len({r.image[8:] for r in rows if r.checkpoint == checkpoint}) <= most
 
 
 def test_tokenizer_job_matches_the_tokenizer(spark):

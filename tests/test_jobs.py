@@ -3,9 +3,12 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from capstan.functions.png import encode_rgb
 from capstan.operators import inference as inf
+from capstan.operators.images import crop_tensor
 from capstan.plans import jobs
 from capstan.sources.assignments_csv import read_assignments_csv
 from capstan.sources.corpus import NESTED_SCHEMA
@@ -61,3 +64,40 @@ def test_sweep_render_resumes_by_request_id(spark, scratch):
     before = {r.request_id: r.image for r in first.collect()}
     after = {r.request_id: r.image for r in full.collect()}
     assert all(after[i] == before[i] for i in before)
+
+
+def test_a_stopped_clustering_goes_on_in_its_work_folder(spark, scratch):
+    captions = jobs.eligible_captions(_corpus(spark), "nested")
+
+    class Unavailable:
+        def encode(self, texts):
+            raise RuntimeError("the model is gone")
+
+    with pytest.raises(Exception, match="the model is gone"):
+        jobs.cluster_captions(captions, scratch, n=30, k=3, starts=2, model_factory=Unavailable)
+    first = jobs.cluster_captions(captions, scratch, n=30, k=3, starts=2)
+    again = jobs.cluster_captions(captions, scratch, n=30, k=3, starts=2,
+                                  model_factory=Unavailable)  # every step is finished
+    assert sorted(first.assignments.collect()) == sorted(again.assignments.collect())
+    assert again.assignments.count() == 30 and first.fit == again.fit
+
+
+def test_training_batches_carry_each_images_pixels_flipped_as_drawn(spark, scratch):
+    pixels = np.zeros((4, 4, 3), np.uint8)
+    pixels[:, 2:] = 255
+    good = encode_rgb(pixels)
+    # Image bytes cut off for the test; caption 99 is quarantined.
+    rows = [((good, None), 7, i, (f"caption {i}", None, None)) for i in range(20)]
+    rows.append(((good[:30], None), 8, 99, ("broken", None, None)))
+    tables = jobs.training_examples(spark.createDataFrame(rows, NESTED_SCHEMA), scratch, epochs=2)
+    assert tables.images.count() == 1
+    batches = jobs.training_batches(tables).collect()
+    assert sorted((r.epoch, r.caption_id) for r in batches) == [
+        (e, i) for e in range(2) for i in range(20)]
+    assert {r.flip for r in batches} == {True, False}
+    for row in batches:
+        left, right = np.split(crop_tensor(row.pixels), 2, axis=2)
+        assert (left.mean() > right.mean()) == row.flip
+    features = jobs.training_feature_cache(tables, scratch)
+    assert features.count() == 20
+    assert spark.read.parquet(scratch + "/latents").count() == 1

@@ -9,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from capstan.functions import png
-from capstan.operators.images import preprocess_array, representative_images, tensor_scale
+from capstan.operators.images import (crop_to_square, flipped, image_dimensions, image_pixels,
+                                      representative_images, scaled, tensor_scale)
+from capstan.operators.validation import record_validate
 from capstan.sources.corpus import NESTED_SCHEMA
 
 
@@ -96,22 +98,74 @@ def test_encoder_round_trip():
     assert np.array_equal(png.decode_rgb(png.encode_rgb(pixels)), pixels)
 
 
-def test_preprocess_shapes_ranges_and_flip():
-    for shape, colour in [((480, 640, 3), 2), ((5, 3, 1), 0), ((300, 300, 4), 6)]:
+def test_training_tensors_have_their_shape_and_range():
+    for shape in [(480, 640, 3), (5, 3, 3), (300, 300, 3), (3, 2000, 3)]:
         pixels = np.random.default_rng(3).integers(0, 256, shape, dtype=np.uint8)
-        out = preprocess_array(make_png(pixels, colour), flip=False)
+        out = scaled(crop_to_square(pixels))
         assert out.shape == (3, 256, 256)
         assert out.min() >= -1.0 and out.max() <= 1.0
-    data = make_png(np.random.default_rng(4).integers(0, 256, (20, 30, 3), dtype=np.uint8), 2)
-    assert np.array_equal(preprocess_array(data, True), preprocess_array(data, False)[:, :, ::-1])
+
+
+def test_a_window_of_a_resized_image_equals_that_part_of_the_whole():
+    pixels = np.random.default_rng(4).integers(0, 256, (40, 90, 3), dtype=np.uint8)
+    whole = png.resize_bicubic(pixels, 70, 55)
+    part = png.resize_bicubic(pixels, 70, 55, (10, 5, 50, 45))
+    assert np.array_equal(part, whole[5:45, 10:50])
+
+
+def test_flipping_mirrors_each_row(spark):
+    pixels = np.random.default_rng(7).integers(0, 256, (3, 256, 256), dtype=np.uint8)
+    frame = spark.createDataFrame([(1, pixels.tobytes(), True), (2, pixels.tobytes(), False)],
+                                  "id int, pixels binary, flip boolean")
+    mirrored, plain = [bytes(r[1]) for r in frame.select(
+        "id", flipped("pixels", "flip")).orderBy("id").collect()]
+    assert mirrored == pixels[:, :, ::-1].tobytes()
+    assert plain == pixels.tobytes()
 
 
 def test_extreme_pixels_scale_to_minus_one_and_one():
-    data = make_png(np.array([[[0, 0, 0], [255, 255, 255]]], dtype=np.uint8), 2)
-    out = preprocess_array(data, flip=False)
+    out = scaled(crop_to_square(np.array([[[0, 0, 0], [255, 255, 255]]], dtype=np.uint8)))
     assert out.min() == -1.0 and out.max() == 1.0
 
 
+def test_interlaced_images_decode():
+    pixels = np.random.default_rng(6).integers(0, 256, (11, 13, 3), dtype=np.uint8)
+    for height, width in [(11, 13), (1, 1), (3, 2)]:
+        part = pixels[:height, :width]
+        raw = b"".join(b"\0" + row.tobytes() for left, top, dx, dy in png.INTERLACED
+                       for row in part[top::dy, left::dx] if row.size)
+        data = _png(width, height, 8, 2, raw, interlace=1)
+        assert png.info(data) == (width, height, 3)
+        assert np.array_equal(png.decode_rgb(data), part)
+
+
+def test_a_supplied_codec_replaces_png(spark):
+    class FlatCodec:
+        """A stand-in format of the test: b"FLAT", then one byte that is every pixel's value."""
+
+        def probe(self, data):
+            if data[:4] != b"FLAT":
+                raise KeyError("another format")
+            return 2, 1, 3
+
+        def decode(self, data):
+            self.probe(data)
+            return np.full((1, 2, 3), data[4], np.uint8)
+
+    # Image bytes made up for the test; image 2 is a PNG, which this codec rejects.
+    rows = [((b"FLAT\xff", None), 1, 10, ("c", None, None)),
+            ((png.encode_rgb(np.zeros((1, 1, 3))), None), 2, 20, ("c", None, None))]
+    corpus = spark.createDataFrame(rows, NESTED_SCHEMA)
+    sizes = {r.image_id: (r.ok, r.width) for r in image_dimensions(corpus, FlatCodec).collect()}
+    assert sizes == {1: (True, 2), 2: (False, None)}
+    pixels = {r.image_id: (r.reason, r.pixels) for r in
+              image_pixels(representative_images(corpus), FlatCodec).collect()}
+    assert pixels == {1: (None, [1.0] * 6), 2: ("not_an_image", None)}
+    reasons = {r.caption_id: r.reason for r in
+               record_validate(corpus, "nested", FlatCodec).collect()}
+    assert reasons == {10: None, 20: "not_an_image"}
+
+
 def test_tensor_scale_job_matches_direct_decoding(spark):
     rng = np.random.default_rng(5)
     grey = rng.integers(0, 256, (3, 4, 1), dtype=np.uint8)
@@ -157,11 +211,11 @@ def test_lowest_caption_id_decides_an_images_bytes(spark):
     assert got == {1: first, 2: other}
 
 
-def _png(width, height, depth, colour, raw, palette=None):
+def _png(width, height, depth, colour, raw, palette=None, interlace=0):
     def chunk(kind, body):
         return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
 
-    header = struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, 0)
+    header = struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlace)
     return (png.SIGNATURE + chunk(b"IHDR", header) + (chunk(b"PLTE", palette) if palette else b"")
             + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
 
