@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from capstan.operators import clustering as km
+from capstan.operators.inference import LetterShareEncoder, embedding_udf
 
 
 def _vectors(spark, points):
@@ -81,3 +82,16 @@ def test_many_clusters_and_few_passes(spark):
     assert fit.k == 150
     with pytest.raises(km.NotConverged):
         km.kmeans_fit(frame, k=20, starts=1, max_iter=1)
+
+
+def test_comparing_cluster_counts_and_assigning_new_texts(spark):
+    frame = _vectors(spark, [[0, 0], [0, 2], [10, 0], [10, 2]])
+    one, two = km.compare_counts(frame, [1, 2], starts=2).orderBy("k").collect()
+    assert (one.clusters, one.total_cost, one.separation) == (1, 104.0, None)
+    assert (two.total_cost, two.smallest, two.largest) == (4.0, 2, 2)
+    assert abs(two.separation - (1 - 1 / 101 ** 0.5)) < 1e-12
+    earlier = spark.createDataFrame([(7, "aaa"), (3, "bbb"), (9, "bbb")],
+                                    "cluster_id int, caption string")
+    new = spark.createDataFrame([("aab",), ("B",)], "caption string")
+    found = km.assign_texts(new, earlier, embedding_udf(LetterShareEncoder, double=True))
+    assert {r.caption: r.cluster_id for r in found.collect()} == {"aab": 7, "B": 3}

@@ -56,3 +56,13 @@ def test_label_json_file_is_read_by_key(spark, scratch):
         handle.write('{"0": "Zero", "1": "Caf\\u00e9 scenes", "12": "Zero"}')
     got = sorted(tuple(r) for r in read_label_json(spark, path).collect())
     assert got == [(0, "Zero"), (1, "Café scenes"), (12, "Zero")]
+
+
+def test_label_suggestions_count_each_word_once_per_caption(spark):
+    rows = spark.createDataFrame(
+        [(1, 10, ["A", "Dog", "dog", "runs", ""]), (1, 11, ["dog", None, "barks"]), (1, 12, None),
+         (2, 13, ["the"])], "cluster_id int, caption_id bigint, tokens array<string>")
+    found = rep.label_suggestions(rows, n=2).orderBy("rank").collect()
+    assert [(r.cluster_id, r.rank, r.word, r.captions) for r in found] == [
+        (1, 1, "dog", 2), (1, 2, "barks", 1)]
+    assert abs(found[0].share - 2 / 3) < 1e-12
