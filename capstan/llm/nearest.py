@@ -144,10 +144,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_col: str
     index = fit_index(rows.select("vec_id", "vector"), shapes.rows, length,
                       float(np.sqrt(shapes.square)), seed)
     limit = chi_square_quantile(confidence, DIRECTIONS)
-    parts = ceil(shapes.rows / (CELL_ROWS << len(index.splits)))
     query_parts = ceil(shapes.queries / QUERY_ROWS)
     shipped = spark.sparkContext.broadcast(index)  # bounded by the sample's size
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = shipped.value.cells(shipped.value.project(matrix(batch.column(0), length)))
+            found, counts = np.unique(cells, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)],
+                                             names=["cell", "n"])
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = shipped.value.cells(shipped.value.project(matrix(batch.column(1), length)))
@@ -203,18 +209,25 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_col: str
             name: pa.array(np.concatenate(parts) if parts else [], kind)
             for (name, parts), kind in zip(found.items(), (pa.int64(), pa.int64(), pa.float64()))})
 
+    # Equal vectors share a cell however many they are, so each cell has its own number of parts.
+    sizes = (rows.select("vector").mapInArrow(count, "cell long, n long")
+             .groupBy("cell").agg(F.sum("n").alias("n")).collect())  # one row per cell
+    cell_parts = [1] * (1 << len(index.splits))
+    for size in sizes:
+        cell_parts[size.cell] = ceil(size.n / CELL_ROWS)
+    parts = F.get(F.lit(cell_parts), F.col("cell").cast("int")).cast("long")
+
     keys = ["cell", "part", "query_part"]
     data = (rows.select("vec_id", "vector")
             .mapInArrow(place, "vec_id long, vector array<double>, cell long")
-            .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+            .withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
             .withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)))))
     queries = (rows.filter("is_query").select("vec_id", "vector")
                .mapInArrow(route, "vec_id long, vector array<double>, worst double, "
                                   "cells array<long>")
                .withColumn("query_part", F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)).cast("int"))
                .withColumn("cell", F.explode("cells")).drop("cells")
-               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                        F.lit(parts - 1).cast("long")))))
+               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))))
     found = data.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(search, schema)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)

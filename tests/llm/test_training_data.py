@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,6 +263,29 @@ def test_nearest_vectors_match_brute_force(spark, nothing):
     assert nearest.nearest_neighbours(empty, F.lit(True), 5).count() == 0
 
 
+def test_equal_vectors_are_searched_in_parts(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(4000, 8))
+    vectors[::3] = vectors[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                               "vec_id long, embedding array<double>")
+    matrix = nearest.matrix
+
+    def small_groups_only(column, length):
+        if isinstance(column, pa.ChunkedArray) and len(column) > 400:
+            raise MemoryError(f"{len(column)} vectors meet in one group")
+        return matrix(column, length)
+
+    monkeypatch.setattr(nearest, "CELL_ROWS", 256)
+    monkeypatch.setattr(nearest, "matrix", small_groups_only)
+    found = nearest.nearest_neighbours(df, F.col("vec_id") % 400 == 0, 5).toPandas()
+    exact, hits = vectors @ vectors.T, 0
+    for query, rows in found.groupby("query_id"):
+        scores = exact[query].copy()
+        scores[query] = -np.inf
+        hits += len(set(np.lexsort((np.arange(4000), -np.round(scores, 9)))[:5]) & set(rows.vec_id))
+    assert found.query_id.nunique() == 10 and hits >= 45
+
+
 def test_addresses_follow_the_longest_rule(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "bad.com/": "block"}
     urls = ["HTTP://A.Example.org/es/1?x", "http://example.org/en/2#y", "http://xorg/", None, "none",
