@@ -160,22 +160,23 @@ def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                  pa.array(counts)], names=["language", "key", "n"])
 
 
-def scored(rows: DataFrame, models: LanguageModels, kind: str) -> DataFrame:
-    """``id, language, score, bits, letters`` of every row (``id, text``)."""
+def scored(rows: DataFrame, models: LanguageModels) -> DataFrame:
+    """Every row with ``language, score, bits, letters`` in place of its last column, the text."""
     shipped = rows.sparkSession.sparkContext.broadcast(models)  # bounded by the sample
+    kept = dict(rows.dtypes[:-1])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shipped.value.score(text.as_py()) for text in batch.column(1)]
+            found = [shipped.value.score(text.as_py()) for text in batch.columns[-1]]
             language, confidence, bits, letters = zip(*found) if found else [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(language, pa.string()),
+                [*batch.columns[:-1], pa.array(language, pa.string()),
                  pa.array(confidence, pa.float64()), pa.array(bits, pa.float64()),
                  pa.array(letters, pa.int64())],
-                names=["id", "language", "score", "bits", "letters"])
+                names=[*kept, "language", "score", "bits", "letters"])
 
-    return rows.mapInArrow(score, f"id {kind}, language string, score double, "
-                                  "bits double, letters long")
+    return rows.mapInArrow(score, ", ".join(f"{name} {kind}" for name, kind in kept.items())
+                           + ", language string, score double, bits double, letters long")
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", language_col: str = "lang",
@@ -204,7 +205,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", language_col: str = "
                                 counts["key"].to_numpy(np.int64).view(np.uint64),
                                 counts["n"].to_numpy())
     held = scored(sample.filter(F.col("draw") < CALIBRATION_SHARE).select(
-        F.col("language").alias("id"), "text"), models, "string")
+        F.col("language").alias("id"), "text"), models)
     highest = {row.id: row.bits for row in held.filter("id = language").groupBy("id").agg(
         F.max("bits").alias("bits")).collect()}
     models.highest = np.array([highest.get(name, np.inf) for name in models.languages])
@@ -213,33 +214,35 @@ def fit_languages(docs: DataFrame, text_col: str = "text", language_col: str = "
 
 def identify_languages(docs: DataFrame, training: Column, id_col: str = "doc_id",
                        text_col: str = "text", language_col: str = "lang") -> DataFrame:
-    """One row per row of ``docs``: ``id_col, lang_pred, score, bits, rejected``.
+    """One row per row: ``id_col, lang_pred, score, bits, rejected, text_hash``.
 
     Only rows where ``training`` holds teach the models, by their text and language.
     ``lang_pred`` is one of the learned languages, or ``und`` if the text is null or has no
     letter, or if nothing could be learned. ``score`` is the confidence from 0 to 1, ``bits``
     the cost per letter (null for ``und``). ``rejected`` marks ``und`` and texts that cost
     over ``REJECT_ABOVE`` times what any calibration document of the language did, with more
-    room for short texts.
+    room for short texts. ``text_hash`` tells apart the texts that share an id.
     """
+    text_hash = F.xxhash64(text_col).alias("text_hash")
     models = fit_languages(docs.filter(training), text_col, language_col, id_col)
     if models is None:
         return docs.select(id_col, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
-                           F.lit(None).cast("double").alias("bits"), F.lit(True).alias("rejected"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = scored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
-                  models, kind)
+                           F.lit(None).cast("double").alias("bits"), F.lit(True).alias("rejected"),
+                           text_hash)
+    rows = scored(docs.select(F.col(id_col).alias("id"), text_hash, F.col(text_col).alias("text")),
+                  models)
     limit = F.coalesce(*[F.when(F.col("language") == name, F.lit(float(bits) * REJECT_ABOVE))
                          for name, bits in zip(models.languages, models.highest)], F.lit(0.0))
     return rows.select(F.col("id").alias(id_col), F.col("language").alias("lang_pred"), "score",
                        F.when(F.col("bits") < float("inf"), F.col("bits")).alias("bits"),
                        (F.col("bits") > limit + SHORT_TEXT_BITS / F.sqrt(F.greatest("letters", F.lit(1))))
-                       .alias("rejected"))
+                       .alias("rejected"), "text_hash")
 
 
 def keep_identified(docs: DataFrame, training: Column, id_col: str = "doc_id",
                     text_col: str = "text", language_col: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose language is rejected."""
+    """``docs`` without the rows whose language is rejected; ids can be null or repeated."""
     rejected = identify_languages(docs, training, id_col, text_col, language_col).filter(
-        "rejected").select(F.col(id_col).alias("rejected_id"))
-    return docs.join(rejected, docs[id_col].eqNullSafe(rejected["rejected_id"]), "left_anti")
+        "rejected").select(F.col(id_col).alias("rejected_id"), "text_hash")
+    return docs.join(rejected, docs[id_col].eqNullSafe(rejected["rejected_id"])
+                     & (F.xxhash64(docs[text_col]) == rejected["text_hash"]), "left_anti")

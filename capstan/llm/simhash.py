@@ -130,11 +130,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, seed: int = 42,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, seed: int = 42,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the row of the smallest id of each near-duplicate group.
+    """``docs`` with only the text of the smallest id of each near-duplicate group.
 
-    Rows that share that id all stay; remove exact copies first where ids can repeat.
+    Ids can be null, which come last, or repeated: a hash tells their texts apart. Rows with
+    equal id and text stay or go together; remove exact copies first.
     """
-    groups = near_duplicates(docs, shingle_words, seed, id_col, text_col)
-    dropped = groups.filter(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(
-        F.col(id_col).alias("dropped_id"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    # The first field orders null ids after all others.
+    key = F.struct(F.col(id_col).isNull().alias("unknown"), F.col(id_col).alias("id"),
+                   F.xxhash64(text_col).alias("text_hash"))
+    groups = near_duplicates(docs.select(key.alias("key"), F.col(text_col).alias("text")),
+                             shingle_words, seed, "key", "text")
+    dropped = groups.filter(F.col("key") != F.col("component_id")).select(
+        F.col("key.id").alias("dropped_id"), F.col("key.text_hash").alias("dropped_hash"))
+    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"])
+                     & (F.xxhash64(docs[text_col]) == dropped["dropped_hash"]), "left_anti")

@@ -103,6 +103,16 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_leave_other_texts_with_their_id(spark):
+    rng = random.Random(11)
+    one, two, three, four = (made_up_text(rng, 60) for _ in range(4))
+    rows = [(1, one), (5, one + " "), (5, two), (None, one + "  "), (None, three),
+            (None, four), (None, four + " ")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = sorted((row.doc_id or 0, row.text.strip()) for row in kept.collect())
+    assert found == sorted([(1, one), (5, two), (0, three), (0, four)])
+
+
 def test_fingerprints_one_and_two_bits_apart_are_linked(spark):
     base = 0x8F3C5A0177E4D29B
     near = [base, base ^ 1, base ^ (1 << 63) ^ 1, base ^ 0b111000]
@@ -232,6 +242,16 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert language_id.identify_languages(nothing, F.lit(True)).count() == 0
 
 
+def test_rejected_texts_leave_other_texts_with_their_id(spark):
+    rng = random.Random(6)
+    rows = [(i, made_up_text(rng, 30), "en") for i in range(100)]
+    clean = [(None, made_up_text(rng, 30), None), (7, made_up_text(rng, 30), None)]
+    unclear = [(None, None, None), (None, "12 !", None), (7, "???", None)]
+    docs = spark.createDataFrame(rows + clean + unclear, "doc_id long, text string, lang string")
+    kept = language_id.keep_identified(docs, F.col("lang").isNotNull())
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows + clean))
+
+
 def test_model_probabilities_add_up_to_one():
     keys = language_id.sequence_keys(language_id.letter_codes("the then there thing " * 9))
     found, counts = np.unique(keys, return_counts=True)
