@@ -1,10 +1,11 @@
 """Judge web addresses by listed rules and by path templates learned from them.
 
 Addresses that a rule decides are the labels. Every host has a tree of path templates:
-segments that many of its pages share stay literal, the others become wildcards. Sibling
+segments that several of its pages share stay literal, the others become wildcards. Sibling
 templates whose labels don't differ statistically are merged, and a template is rejected if
 the smoothed share of allowed pages among its labels is too low. Smoothing leans on the
-host, the host on its domain, and the domain on all pages, so every address gets a verdict.
+directories above, these on the host, the host on its domain, and the domain on all pages,
+so every address gets a verdict.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from capstan.llm.storage import stored
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Segments of a path that a template tells apart; the rest is one wildcard.
 LEVELS = 6
-# Least share of a host's pages, at its place in the path, for a segment to stay literal.
+# A segment stays literal if so many of its host's pages have it at the same place in the
+# path, or in small hosts, if more than one page and this share of them have it.
+LITERAL_PAGES = 3
 LITERAL_SHARE = 0.04
 # Pages that the next level up counts for when a share is smoothed.
 PRIOR_PAGES = 5.0
@@ -53,17 +56,37 @@ def smoothed(pages: str, allowed: str, prior: Column) -> Column:
 
 
 def literal_segments(parts: DataFrame) -> DataFrame:
-    """Per host, the ``place:segment`` strings that stay literal in its templates.
-
-    At most ``LEVELS / LITERAL_SHARE`` strings per host.
-    """
+    """``host, place, segment`` of the segments that stay literal in a host's templates."""
     seen = parts.select("host", F.posexplode("segments").alias("place", "segment"))
     counts = seen.groupBy("host", "place", "segment").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("host", "place").agg(F.sum("n").alias("total"))
-    return (counts.join(totals, ["host", "place"])
-            .filter((F.col("n") >= LITERAL_SHARE * F.col("total")) & (F.col("n") > 1))
-            .groupBy("host")
-            .agg(F.collect_list(F.concat_ws(":", "place", "segment")).alias("literals")))
+    small = counts.groupBy("host", "place").agg(F.sum("n").alias("total")).filter(
+        F.col("total") * LITERAL_SHARE < LITERAL_PAGES)
+    return (counts.filter("n > 1").join(small, ["host", "place"], "left")
+            .filter((F.col("n") >= LITERAL_PAGES) | (F.col("n") >= LITERAL_SHARE * F.col("total")))
+            .select("host", "place", "segment"))
+
+
+def directory_shares(templates: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``host, template, of_parent``: the smoothed share of the directory above.
+
+    ``hosts`` has ``host, of_host``. Each directory leans on the one above it, the first on
+    the host; directories without labels pass on what is above them.
+    """
+    depth = F.size(F.split("template", "/"))
+    above = F.slice(F.array(*[F.substring_index("template", "/", n) for n in range(1, LEVELS)]),
+                    F.lit(1), depth - 1)
+    steps = templates.select("host", "template", "labelled", "allowed",
+                             F.posexplode(above).alias("place", "directory"))
+    known = steps.filter("labelled > 0").groupBy("host", "directory").agg(
+        F.sum("labelled").alias("pages"), F.sum("allowed").alias("good"))
+    paths = (steps.select("host", "template", "place", "directory")
+             .join(known, ["host", "directory"]).groupBy("host", "template")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "pages", "good"))).alias("path")))
+    lean = F.aggregate(F.coalesce("path", F.array()), F.col("of_host"), lambda share, at: (
+        (at["good"] + PRIOR_PAGES * share) / (at["pages"] + PRIOR_PAGES)))
+    return (templates.select("host", "template").join(hosts, "host")
+            .join(paths, ["host", "template"], "left")
+            .select("host", "template", lean.alias("of_parent")))
 
 
 def template_shares(templates: DataFrame) -> DataFrame:
@@ -71,7 +94,8 @@ def template_shares(templates: DataFrame) -> DataFrame:
 
     ``templates`` has ``host, template, shape, labelled, allowed``. Labelled templates of
     one host and shape are siblings; in the order of their shares, neighbours that aren't
-    significantly apart pool their labels.
+    significantly apart pool their labels. Siblings with equal shares are one neighbour, as
+    sure as the one with the most labels, so a host's templates don't meet in one task.
     """
     domain = F.substring_index("host", ".", -2)
     known = templates.withColumn("domain", domain)
@@ -86,22 +110,27 @@ def template_shares(templates: DataFrame) -> DataFrame:
     hosts = hosts.join(domains, "domain").select(
         "host", smoothed("labelled", "allowed", F.col("of_domain")).alias("of_host"))
 
-    siblings = Window.partitionBy("host", "shape").orderBy("_share", "template")
-    share, count = F.col("allowed") / F.col("labelled"), F.col("labelled")
-    labelled = known.filter("labelled > 0").withColumn("_share", share)
-    last_share, last_count = F.lag("_share").over(siblings), F.lag("labelled").over(siblings)
+    labelled = known.filter("labelled > 0").select(
+        "host", "shape", "template", "labelled", "allowed",
+        (F.col("allowed") / F.col("labelled")).alias("_share"))
+    equal = labelled.groupBy("host", "shape", "_share").agg(
+        F.max("labelled").alias("_most"), *sums)
+    siblings = Window.partitionBy("host", "shape").orderBy("_share")
+    count, last_share, last_count = (F.col("_most"), F.lag("_share").over(siblings),
+                                     F.lag("_most").over(siblings))
     pooled = (F.col("_share") * count + last_share * last_count) / (count + last_count)
     error = F.sqrt(pooled * (1 - pooled) * (1 / count + 1 / last_count))
     apart = F.coalesce(((F.col("_share") - last_share) > APART * error).cast("int"), F.lit(0))
-    merged = (labelled.withColumn("_apart", apart)
+    merged = (equal.withColumn("_apart", apart)
               .withColumn("_branch", F.sum("_apart").over(siblings)))
     branch = Window.partitionBy("host", "shape", "_branch")
-    pools = merged.select("host", "template", F.sum("labelled").over(branch).alias("pages"),
+    pools = merged.select("host", "shape", "_share", F.sum("labelled").over(branch).alias("pages"),
                           F.sum("allowed").over(branch).alias("good"))
-    return (known.select("host", "template").join(hosts, "host")
-            .join(pools, ["host", "template"], "left")
+    pools = labelled.select("host", "shape", "template", "_share").join(
+        pools, ["host", "shape", "_share"]).select("host", "template", "pages", "good")
+    return (directory_shares(templates, hosts).join(pools, ["host", "template"], "left")
             .select("host", "template", F.coalesce(
-                smoothed("pages", "good", F.col("of_host")), F.col("of_host")).alias("share")))
+                smoothed("pages", "good", F.col("of_parent")), F.col("of_parent")).alias("share")))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
@@ -120,16 +149,20 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
                          segments.alias("segments"))
     verdict = reduce(lambda other, rule: F.when(F.col("rule") == rule, F.lit(rules[rule]))
                      .otherwise(other), rules, F.lit(None).cast("string"))
-    literals = literal_segments(ruled)
-
-    def kept(segment: Column, place: Column) -> Column:
-        return F.array_contains("literals", F.concat_ws(":", place, segment))
+    literals = stored(literal_segments(ruled), "url-segments")
+    placed = ruled
+    for place in range(LEVELS):
+        at_place = literals.filter(F.col("place") == place).select(
+            F.col("host").alias("_host"), F.col("segment").alias(f"_literal{place}"))
+        placed = placed.join(at_place, (F.col("host") == F.col("_host")) & (
+            F.get("segments", F.lit(place)) == F.col(f"_literal{place}")), "left").drop("_host")
 
     def written(literal) -> Column:
-        return F.concat_ws("/", F.transform("segments", lambda segment, place: F.when(
-            F.coalesce(kept(segment, place), F.lit(False)), literal(segment)).otherwise("*")))
+        return F.concat_ws("/", *[
+            F.when(F.col(f"_literal{place}").isNotNull(), literal(F.col(f"_literal{place}")))
+            .when(F.get("segments", F.lit(place)).isNotNull(), "*") for place in range(LEVELS)])
 
-    placed = stored(ruled.join(literals, "host", "left").select(
+    placed = stored(placed.select(
         id_col, "host", "path", "rule", verdict.alias("ruled"),
         written(lambda segment: segment).alias("template"),
         written(lambda segment: F.lit("?")).alias("shape")), "url-templates")

@@ -325,3 +325,17 @@ def test_templates_with_blocked_labels_reject_their_other_pages(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = url_filter.judge_urls(pages, rules).filter("rule is null").collect()
     assert {(r.template, r.verdict) for r in found} == {("cart/*", "block"), ("read/*", "allow")}
+
+
+def test_small_directories_are_judged_apart(spark):
+    rules = {"com/fr/": "allow", "com/de/": "block"}
+    urls = [f"http://big.com/{part}/{n}" for part, pages in (("fr", 100), ("de", 30), ("it", 30))
+            for n in range(pages)] + [f"http://big.com/{n}" for n in range(1000, 1840)]
+    # Sixty equally large directories, of which every other one has only blocked labels.
+    rules |= {f"wide.com/d{i}/1": "block" if i % 2 else "allow" for i in range(60)}
+    urls += [f"http://wide.com/d{i}/{n}" for i in range(60) for n in range(10, 30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge_urls(pages, rules).filter("rule is null").collect()
+    assert {r.verdict for r in found if r.path.startswith("/it/")} == {"allow"}
+    wide = {(int(r.path.split("/")[1][1:]) % 2, r.verdict) for r in found if r.host == "wide.com"}
+    assert wide == {(0, "allow"), (1, "block")}
