@@ -3,7 +3,8 @@
 Every source is a queue of documents, served by deficit round-robin: each sequence gives
 every queue a credit of its target share of the tokens, and a queue sends its next
 document once its credits cover it. What a queue has not sent yet stays to its credit, so
-proportions hold over any run of sequences, however long single documents are. The round
+proportions hold over long runs of sequences. Documents are sent whole: a very long one
+fills the sequences that it spans alone. The round
 in which a document is sent follows from the tokens queued before it, so the whole
 schedule is two distributed running totals, without a task that sees a whole queue.
 """
