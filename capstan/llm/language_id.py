@@ -179,6 +179,24 @@ def scored(rows: DataFrame, models: LanguageModels) -> DataFrame:
                            + ", language string, score double, bits double, letters long")
 
 
+def short_text_bits() -> Column:
+    """Bits per letter by which a text of ``letters`` letters may cost more."""
+    return SHORT_TEXT_BITS / F.sqrt(F.greatest("letters", F.lit(1)))
+
+
+def highest_costs(held: DataFrame) -> dict[str, float]:
+    """Each language's highest bits per letter among its calibration documents.
+
+    ``held`` has ``id`` (the label), ``language, bits, letters``. Short texts count without
+    the room they get, so that a single one doesn't lift the limit for long texts. The cost
+    of all the language's letters together is the least that counts.
+    """
+    overall = F.sum(F.col("bits") * F.col("letters")) / F.sum("letters")
+    return {row.id: row.bits for row in held.filter("id = language and letters > 0").groupBy("id")
+            .agg(F.greatest(F.max(F.col("bits") - short_text_bits()), overall).alias("bits"))
+            .collect()}
+
+
 def fit_languages(docs: DataFrame, text_col: str = "text", language_col: str = "lang",
                   id_col: str = "doc_id", seed: int = 42) -> LanguageModels | None:
     """Learn from about ``SAMPLE_DOCUMENTS`` random documents of each language, whole.
@@ -206,8 +224,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", language_col: str = "
                                 counts["n"].to_numpy())
     held = scored(sample.filter(F.col("draw") < CALIBRATION_SHARE).select(
         F.col("language").alias("id"), "text"), models)
-    highest = {row.id: row.bits for row in held.filter("id = language").groupBy("id").agg(
-        F.max("bits").alias("bits")).collect()}
+    highest = highest_costs(held)
     models.highest = np.array([highest.get(name, np.inf) for name in models.languages])
     return models
 
@@ -235,8 +252,7 @@ def identify_languages(docs: DataFrame, training: Column, id_col: str = "doc_id"
                          for name, bits in zip(models.languages, models.highest)], F.lit(0.0))
     return rows.select(F.col("id").alias(id_col), F.col("language").alias("lang_pred"), "score",
                        F.when(F.col("bits") < float("inf"), F.col("bits")).alias("bits"),
-                       (F.col("bits") > limit + SHORT_TEXT_BITS / F.sqrt(F.greatest("letters", F.lit(1))))
-                       .alias("rejected"), "text_hash")
+                       (F.col("bits") > limit + short_text_bits()).alias("rejected"), "text_hash")
 
 
 def keep_identified(docs: DataFrame, training: Column, id_col: str = "doc_id",

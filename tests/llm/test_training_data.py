@@ -252,6 +252,18 @@ def test_rejected_texts_leave_other_texts_with_their_id(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows + clean))
 
 
+def test_short_labelled_texts_do_not_admit_unknown_languages(spark):
+    rng = random.Random(8)
+    rows = [(i, made_up_text(rng, 30), "en") for i in range(400)]
+    # Made-up names of two letters that no other text has.
+    rows += [(i, chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i), "en") for i in range(1000, 1040)]
+    rows += [(2000, "".join(rng.choice("bcdfjklmopquvwxyz ") for _ in range(600)), None)]
+    rows += [(i, made_up_text(rng, 30), None) for i in range(3000, 3100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(language_id.identify_languages(docs, F.col("lang").isNotNull()))
+    assert [i for i, row in found.items() if row.rejected] == [2000]
+
+
 def test_model_probabilities_add_up_to_one():
     keys = language_id.sequence_keys(language_id.letter_codes("the then there thing " * 9))
     found, counts = np.unique(keys, return_counts=True)
