@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capstan.llm import (exact_dedup, language_id, mixing, nearest, packing, sharding, simhash,
-                         substring_dedup, token_counts, url_filter)
+from capstan.llm import (exact_dedup, language_id, mixing, nearest, packing, phrases, quality,
+                         sharding, simhash, substring_dedup, token_counts, url_filter)
 from capstan.llm.storage import stored
 from capstan.llm.text import word_count
 from capstan.sources.tables import read_table
@@ -104,3 +104,18 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     return mixing.mix_sources(sizes, "size", "source", ["doc_id", "size"], SOURCE_WEIGHTS,
                               MIX_SHARE, MOST_EPOCHS)
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, learned from the labels of four fifths of them."""
+    def place(id_col: str):
+        return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5
+
+    scored = quality.score_quality(read_table(spark, sf_dir, "documents"),
+                                   read_table(spark, sf_dir, "labels"), place("doc_id") != 0)
+    return scored.select("doc_id", (place("doc_id") == 0).alias("held_out"), "score", "predicted")
