@@ -31,3 +31,8 @@ def spread(df: DataFrame) -> DataFrame:
     exchange is kept as requested and is made repeatable by Spark's local sort.
     """
     return df.repartition(parallelism(df.sparkSession))
+
+
+def spread_by(df: DataFrame, key: str) -> DataFrame:
+    """``spread`` by a key with distinct values, which needs no sort of the rows."""
+    return df.repartition(parallelism(df.sparkSession), F.xxhash64(key))

@@ -1,9 +1,8 @@
 """The generated-file listing: latest versions, parsed paths, run summaries, grids.
 
 A listing row is one version of a file (path, modification_time, length, content).
-The version on disk is the latest write per path; exact repeats count once. Each
-per-path aggregate keeps a single partial winner per task before the shuffle, so
-only one content blob per path and task is moved.
+The version on disk is the latest write per path; exact repeats count once. Versions are
+chosen by their times and places in storage, and only the winners' content is read on.
 """
 
 from __future__ import annotations
@@ -11,18 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capstan.operators.locators import located, settled
+
 # Saved-checkpoint steps and guidance scales that the comparison grids lay out.
 GRID_CHECKPOINTS = [40000, 80000, 120000, 160000, 200000]
 GRID_GUIDANCE = [5.0, 7.5]
 
 
+def _versions():
+    return F.size(F.collect_set("modification_time")).cast("bigint").alias("versions")
+
+
 def _path_versions(listing: DataFrame) -> DataFrame:
-    latest = F.max(F.struct(*[name for name in ("modification_time", "length", "content")
-                              if name in listing.columns]))
     return listing.groupBy("path").agg(
-        latest.alias("_latest"),
-        F.size(F.collect_set("modification_time")).cast("bigint").alias("versions"),
-        F.min("modification_time").alias("first_write"))
+        F.max(F.struct("modification_time", "length")).alias("_latest"),
+        _versions(), F.min("modification_time").alias("first_write"))
 
 
 def render_latest(listing: DataFrame) -> DataFrame:
@@ -30,7 +32,12 @@ def render_latest(listing: DataFrame) -> DataFrame:
 
     A listing without ``content`` gives a result without it.
     """
-    return _path_versions(listing).select("path", "_latest.*", "versions")
+    if "content" not in listing.columns:
+        return _path_versions(listing).select("path", "_latest.*", "versions")
+    latest = F.max(F.struct("modification_time", "length", "_file", "_row"))
+    return settled(located(listing), "path", latest, _versions()).select(
+        "path", "modification_time", "length", "content",
+        F.coalesce("versions", F.lit(1)).cast("bigint").alias("versions"))
 
 
 def _nonempty(pattern: str, group: int = 1):

@@ -511,8 +511,8 @@ def tensor_scale(spark: SparkSession, root: str) -> DataFrame:
 
 def image_preprocess(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """3 x 256 x 256 training tensors of the images used by the training rows."""
-    return img.image_preprocess(jobs.annotations_of(nested_corpus(spark, root),
-                                                    training_rows(spark, root, seed=seed)))
+    return img.image_preprocess(nested_corpus(spark, root),
+                                rows=training_rows(spark, root, seed=seed))
 
 
 def token_pad(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,6 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from capstan.operators import validation as val
 from capstan.session import path_exists, step_folder
 from capstan.sources.assignments_csv import (read_assignments_any_id,
                                              write_assignments_csv)
+from capstan.sources.corpus import LAYOUT_SCHEMAS
 
 
 def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -125,19 +125,28 @@ def record_quarantine(corpus: DataFrame, layout: str, work_dir: str,
                       abort: bool = False, codec_factory: Callable = PngCodec) -> DataFrame:
     """Write valid and quarantined rows; return rows per outcome.
 
-    In abort mode any bad row fails the job before anything is written.
+    Rows are written once, split by outcome; ``quarantine_tables`` reads both tables. In abort
+    mode any bad row fails the job before anything is written.
     """
     if abort:
         val.raise_on_fault(val.record_validate(corpus, layout, codec_factory), layout)
-    # Both tables come from one validation pass, kept until the second one is written.
-    checked = val.checked_rows(corpus, layout, codec_factory).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid, bad = val.split_valid(checked, corpus.columns)
-        valid = materialize(valid, os.path.join(work_dir, f"{layout}_valid"))
-        bad = materialize(bad, os.path.join(work_dir, f"{layout}_quarantine"))
-    finally:
-        checked.unpersist()
-    return val.outcome_counts(valid, bad, layout)
+    columns = corpus.columns
+    checked = val.checked_rows(corpus, layout, codec_factory)
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+    written = materialize(checked.select(*columns, "caption", "reason", outcome.alias("outcome")),
+                          quarantine_path(work_dir, layout), ("outcome",))
+    return val.outcome_counts(written, layout)
+
+
+def quarantine_path(work_dir: str, layout: str) -> str:
+    return os.path.join(work_dir, f"{layout}_checked")
+
+
+def quarantine_tables(spark: SparkSession, work_dir: str, layout: str
+                      ) -> tuple[DataFrame, DataFrame]:
+    """What ``record_quarantine`` wrote: (valid rows + caption, quarantined rows + reason)."""
+    folder, _ = step_folder(spark, quarantine_path(work_dir, layout))
+    return val.split_valid(spark.read.parquet(folder), LAYOUT_SCHEMAS[layout].names)
 
 
 def training_rows(corpus: DataFrame, quarantine_dir: str, layout: str = "nested",
@@ -179,28 +188,31 @@ def training_examples(corpus: DataFrame, work_dir: str, *, layout: str = "nested
     """Validated, tokenised examples; one crop per image; shuffled batches per epoch.
 
     Image crops are stored once per image, not flipped; ``training_batches`` flips them as
-    each epoch's batch plan says.
+    each epoch's batch plan says. Rows whose image can't be decoded after all are left out and
+    kept in the folder ``undecodable``.
     """
     rows = materialize(
         training_rows(corpus, os.path.join(work_dir, "quarantine"), layout, n, seed, abort,
                       codec_factory),
         os.path.join(work_dir, "rows"))
+    images = materialize(img.training_crops(corpus, codec_factory, rows),
+                         os.path.join(work_dir, "images"))
+    # A codec can accept an image's header and still fail on its pixels.
+    failed = images.filter(F.col("pixels").isNull()).select("image_id")
+    broken = materialize(rows.join(failed, "image_id", "left_semi").withColumn(
+        "reason", F.lit("not_an_image")), os.path.join(work_dir, "undecodable"))
+    if abort:
+        val.raise_on_fault(broken, layout)
+    rows = rows.join(failed, "image_id", "left_anti").select("caption_id", "image_id", "caption")
     tokens = inf.tokenize_captions(rows, tokenizer_factory)
     examples = materialize(
         rows.join(tokens, "caption_id").select("caption_id", "image_id", "caption",
                                                "content_tokens", "input_ids",
                                                "attention_mask"),
         os.path.join(work_dir, "examples"))
-    images = materialize(img.training_crops(annotations_of(corpus, rows), codec_factory),
-                         os.path.join(work_dir, "images"))
     batches = materialize(smp.epoch_batches(rows, epochs, batch_size, seed),
                           os.path.join(work_dir, "batches"))
-    return TrainingTables(examples, images, batches)
-
-
-def annotations_of(corpus: DataFrame, rows: DataFrame) -> DataFrame:
-    """The corpus rows of the chosen captions."""
-    return corpus.join(rows.select("caption_id"), "caption_id", "left_semi")
+    return TrainingTables(examples, images.filter(F.col("pixels").isNotNull()), batches)
 
 
 def training_batches(tables: TrainingTables) -> DataFrame:

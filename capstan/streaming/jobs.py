@@ -5,7 +5,7 @@ checkpoint folder, so a stopped job resumes where it left off without losing or
 repeating rows. Sinks are parquet tables written either by the exactly-once file
 sink or by ``foreachBatch`` into one folder per micro-batch id (a replayed batch
 overwrites its own folder). Re-delivered copies are removed with streaming
-de-duplication, whose state holds only the keys.
+de-duplication, whose state holds only the keys, or told by their ids where rows are wide.
 
 Each job runs with ``trigger(availableNow=True)``: it processes what has arrived
 and stops. Scheduled repeatedly it keeps the outputs current as files arrive.
@@ -24,8 +24,11 @@ from capstan.operators import clustering as km
 from capstan.operators import inference as inf
 from capstan.operators import renders as rd
 from capstan.operators import validation as val
+from capstan.operators._util import broadcast_if_small
 from capstan.operators.captions import caption_column
+from capstan.operators.locators import located, settled, stored
 from capstan.plans.jobs import cluster_captions
+from capstan.session import path_exists
 from capstan.sources.corpus import LAYOUT_SCHEMAS
 
 VECTOR_SCHEMA = T.StructType([T.StructField("caption_id", T.LongType()),
@@ -131,26 +134,34 @@ def stream_validate_quarantine(spark: SparkSession, folder: str, out_dir: str,
                                file_glob: str = "*.parquet",
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate arriving annotations; valid rows and bad rows with reasons go to
-    separate tables. Returns layout, caption_id, image_id, reason over both."""
-    corpus = read_stream(spark, folder, LAYOUT_SCHEMAS[layout], file_glob,
-                         max_files_per_trigger).dropDuplicates(["caption_id"])
-    checked = val.with_reason(corpus, layout)
+    separate tables. Annotations that were delivered before are told by their ids, so whole
+    rows are neither shuffled nor kept as state. Returns layout, caption_id, image_id, reason over both."""
+    corpus = located(read_stream(spark, folder, LAYOUT_SCHEMAS[layout], file_glob,
+                                 max_files_per_trigger))
     columns = list(LAYOUT_SCHEMAS[layout].names)
     valid_dir = os.path.join(out_dir, "valid")
     bad_dir = os.path.join(out_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        session = batch.sparkSession
+        rows = settled(batch, "caption_id", F.min(F.struct("_file", "_row")))
+        for folder in (valid_dir, bad_dir):
+            if path_exists(session, folder):  # only ids meet, and repeats are few
+                earlier = session.read.parquet(folder).filter(F.col("batch") < batch_id)
+                repeats = stored(batch.select("caption_id").join(
+                    earlier.select("caption_id"), "caption_id", "left_semi").distinct(), "repeats")
+                rows = rows.join(broadcast_if_small(repeats), "caption_id", "left_anti")
+        checked = val.with_reason(rows, layout).persist()
         try:
             name = f"batch={batch_id}"
-            (batch.filter(F.col("reason").isNull()).select(*columns, "caption")
+            (checked.filter(F.col("reason").isNull()).select(*columns, "caption")
              .write.mode("overwrite").parquet(os.path.join(valid_dir, name)))
-            (batch.filter(F.col("reason").isNotNull()).select(*columns, "reason")
+            (checked.filter(F.col("reason").isNotNull()).select(*columns, "reason")
              .write.mode("overwrite").parquet(os.path.join(bad_dir, name)))
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
-    run_available(checked.writeStream.foreachBatch(write)
+    run_available(corpus.writeStream.foreachBatch(write)
                   .option("checkpointLocation", checkpoint))
     valid = spark.read.parquet(valid_dir).select(
         "caption_id", "image_id", F.lit(None).cast("string").alias("reason"))
@@ -198,11 +209,11 @@ def stream_cluster_sizes(spark: SparkSession, folder: str, out_dir: str, checkpo
 def stream_render_index(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                         *, file_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep every distinct file version as listings arrive; the index is the latest
+    """Keep every listed file version as listings arrive; the index is the latest
     version per path, decided by modification time only (late rows never lose data
-    and never replace a newer version)."""
-    listing = (read_stream(spark, folder, LISTING_SCHEMA, file_glob, max_files_per_trigger)
-               .dropDuplicates(["path", "modification_time"]))
+    and never replace a newer version). Repeats are settled when the index is read, so
+    content isn't shuffled."""
+    listing = read_stream(spark, folder, LISTING_SCHEMA, file_glob, max_files_per_trigger)
     versions_dir = os.path.join(out_dir, "versions")
     append_parquet(listing, versions_dir, checkpoint)
     return rd.render_latest(spark.read.parquet(versions_dir))
