@@ -22,6 +22,7 @@ from capstan.operators import prompts as pr
 from capstan.operators import renders as rd
 from capstan.operators import reports as rep
 from capstan.operators import sampling as smp
+from capstan.operators import sheets
 from capstan.operators import validation as val
 from capstan.plans import jobs
 from capstan.session import new_work_dir
@@ -314,6 +315,25 @@ def render_results(spark: SparkSession, root: str) -> DataFrame:
     return rd.render_results(manifest, prompts)
 
 
+def _later_runs(spark, root):
+    return read_table(spark, root, "run_images")
+
+
+def contact_sheets(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Save the comparison sheets of every run; each with its size and pixels."""
+    latest = rd.render_latest(_later_runs(spark, root))
+    saved = jobs.materialize(sheets.contact_sheets(sheets.file_cells(latest)),
+                             (work_dir or new_work_dir(spark, "contact-sheets")) + "/sheets")
+    return saved.select("run", "kind", "slug", F.size("row_values").alias("grid_rows"),
+                        F.size("col_values").alias("grid_cols"), "missing", "width", "height",
+                        sheets.rgb_bytes("image").alias("pixels"))
+
+
+def render_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Generated files that must be rendered again, with their last good version."""
+    return sheets.render_faults(_later_runs(spark, root))
+
+
 def latest_sweep_run(latest: DataFrame) -> str | None:
     """The run folder whose sweep files were written last, else the last run."""
     runs = latest.select(rd.parse_path()["run"].alias("run"),
@@ -635,9 +655,12 @@ def checkpoint_evolution_render(spark: SparkSession, root: str) -> DataFrame:
 
 def parameter_sweep_render(spark: SparkSession, root: str, work_dir: str | None = None
                            ) -> DataFrame:
-    """Render the parameter sweep; a stopped run goes on in the same work folder."""
-    results = (work_dir or new_work_dir(spark, "sweep-render")) + "/results"
-    return jobs.sweep_render(generation_requests(spark, root), results)
+    """Render the parameter sweep and save a steps-by-guidance grid per prompt slug; a
+    stopped run goes on in the same work folder."""
+    work = work_dir or new_work_dir(spark, "sweep-render")
+    results = jobs.sweep_render(generation_requests(spark, root), f"{work}/results")
+    jobs.sweep_sheets(results, f"{work}/sheets")
+    return results
 
 
 # ---------------------------------------------------------------- streams

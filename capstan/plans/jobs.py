@@ -24,6 +24,7 @@ from capstan.operators import images as img
 from capstan.operators import inference as inf
 from capstan.operators import reports as rep
 from capstan.operators import sampling as smp
+from capstan.operators import sheets
 from capstan.operators import validation as val
 from capstan.session import path_exists, step_folder
 from capstan.sources.assignments_csv import (read_assignments_any_id,
@@ -308,6 +309,22 @@ def sweep_render(requests: DataFrame, results_dir: str,
         "file_name", "image")
 
 
+def sweep_sheets(results: DataFrame, sheets_dir: str) -> DataFrame:
+    """Save one steps-by-guidance grid per prompt slug of ``sweep_render``'s results.
+
+    A run that has rendered more since the last grids were saved gets new ones.
+    """
+    rendered = results.filter(F.col("image").isNotNull()).count()
+    cells = results.select(
+        F.lit("sweep").alias("run"), F.lit("sweep").alias("kind"), "slug",
+        # Prompts that share a slug share its files; the first request's image counts.
+        F.format_string("%020d", "request_id").alias("path"), F.lit(None).cast("int").alias("columns"),
+        F.col("steps").cast("double").alias("row"), F.col("guidance").cast("double").alias("col"),
+        F.lit(None).cast("string").alias("col_text"), "image")
+    return materialize(sheets.contact_sheets(cells).withColumn(
+        "file_name", F.concat("slug", F.lit(".png"))), os.path.join(sheets_dir, f"of-{rendered}"))
+
+
 def write_requests(requests: DataFrame, path: str) -> DataFrame:
     """Store a request table; a stopped generation run resumes by request_id from it."""
     return materialize(requests, path)
