@@ -273,24 +273,41 @@ class Step:
     assignment: tuple
 
 
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per start and cluster from the partial rows that meet in a task."""
+    totals: dict[tuple[int, int], list] = {}
+    for batch in batches:
+        rows = zip(*[batch.column(i).to_pylist() for i in range(5)], _as_matrix(batch.column(5)))
+        for start, cluster, members, cost, member_hash, total in rows:
+            row = totals.setdefault((start, cluster), [0, 0.0, 0, np.zeros(len(total))])
+            row[0] += members
+            row[1] += cost
+            row[2] ^= member_hash
+            row[3] += total
+    if totals:
+        starts, clusters = zip(*totals)
+        members, costs, hashes, sums = zip(*totals.values())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(starts, pa.int32()), pa.array(clusters, pa.int32()), pa.array(members),
+             pa.array(costs), pa.array(hashes), _list_array(np.array(sums))],
+            names=PARTIAL_SCHEMA.names)
+
+
 def _step(features: DataFrame, centroid_sets: dict[int, np.ndarray]) -> dict[int, Step]:
     """One Lloyd step for every start, summed by Spark; k rows per start come back."""
-    rows = (_partial_sums(features, centroid_sets)
-            .withColumn("_v", array_to_vector("total"))
-            .groupBy("start", "cluster_id")
-            .agg(F.sum("members").alias("members"), F.sum("cost").alias("cost"),
-                 F.bit_xor("member_hash").alias("member_hash"),
-                 Summarizer.sum(F.col("_v")).alias("total"))
-            .collect())
-    clusters: dict[int, list] = {}
-    for row in sorted(rows, key=lambda r: (r["start"], r["cluster_id"])):
-        clusters.setdefault(row["start"], []).append(row)
-    return {start: Step(np.array([r["total"].toArray() / r["members"] for r in found]),
-                        np.array([r["members"] for r in found], dtype=np.float64),
-                        np.array([r["cluster_id"] for r in found]),
-                        float(sum(r["cost"] for r in found)),
-                        tuple((r["members"], r["member_hash"]) for r in found))
-            for start, found in clusters.items()}
+    rows = (_partial_sums(features, centroid_sets).repartition("start", "cluster_id")
+            .mapInArrow(_added_up, PARTIAL_SCHEMA).toArrow().sort_by(
+                [("start", "ascending"), ("cluster_id", "ascending")]))
+    starts, clusters, members, costs, hashes = (
+        rows.column(name).to_numpy() for name in PARTIAL_SCHEMA.names[:5])
+    means = _as_matrix(rows.column("total")) / members[:, None] if len(members) else []
+    found = {}
+    for start in np.unique(starts).tolist():
+        own = slice(*np.searchsorted(starts, [start, start + 1]))
+        found[start] = Step(means[own], members[own].astype(np.float64), clusters[own],
+                            float(costs[own].sum()),
+                            tuple(zip(members[own].tolist(), hashes[own].tolist())))
+    return found
 
 
 def _plus_plus(candidates: np.ndarray, weights: np.ndarray, k: int,
@@ -394,6 +411,64 @@ def _mean_variance(features: DataFrame) -> float:
     return float(np.mean(row["v"].toArray()))
 
 
+# Earlier passes from which the next centroids are extrapolated.
+MEMORY = 5
+
+
+class Walk:
+    """One start on its way to a fixed point of Lloyd's step.
+
+    Every pass tries two sets of centroids: the plain next means, and a guess of where they
+    are heading (Anderson acceleration: the mix of earlier passes whose moves cancel out
+    best). The one with the lower cost goes on, so a wrong guess costs no pass.
+    """
+
+    def __init__(self, centres: np.ndarray):
+        self.tries = [centres]
+        self.seen: list[tuple[np.ndarray, np.ndarray]] = []   # centroids and their next means
+        self.assignment: tuple | None = None
+        self.cost = self.moved = np.inf
+        self.settled = False
+
+    def take(self, steps: list[Step]) -> None:
+        """Go on from the outcomes of ``tries``, the plain next means first."""
+        best = min(range(len(steps)), key=lambda i: steps[i].cost)
+        # The means of an assignment that lead to the same assignment don't move again.
+        self.settled = steps[0].assignment == self.assignment
+        if self.settled:
+            best = 0
+        step, centres = steps[best], self.tries[best]
+        self.assignment, self.cost, self.means = step.assignment, step.cost, step.means
+        if step.means.shape != centres.shape:
+            self.moved, self.seen, self.tries = np.inf, [], [step.means]
+            return
+        self.moved = float(((step.means - centres) ** 2).sum())
+        self.seen = [*self.seen[-MEMORY:], (centres.ravel(), step.means.ravel())]
+        self.tries = [step.means]
+        if len(self.seen) > 1:
+            moves = np.array([after - before for before, after in self.seen])
+            weights = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1], rcond=None)[0]
+            means = np.array([after for _, after in self.seen])
+            guess = means[-1] - weights @ np.diff(means, axis=0)
+            if np.isfinite(guess).all():
+                self.tries.append(guess.reshape(centres.shape))
+
+
+def _advance(features: DataFrame, walks: dict[int, Walk], k: int, salt: int) -> None:
+    """One pass over the data for all walks; clusters without members get new centres."""
+    sets = {2 * start + i: centres for start, walk in walks.items()
+            for i, centres in enumerate(walk.tries)}
+    steps = _step(features, sets)
+    for start, walk in walks.items():
+        walk.take([steps[2 * start + i] for i in range(len(walk.tries))])
+    short = {start: walk.means for start, walk in walks.items() if len(walk.means) < k}
+    if short:
+        for start, far in _drawn(features, short, k, salt).items():
+            means = walks[start].means
+            walks[start].tries = [np.concatenate([means, far[:k - len(means)]])]
+            walks[start].settled, walks[start].moved = False, np.inf
+
+
 def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
                max_iter: int = 300, tol: float = 1e-4) -> KMeansFit:
     """Best of ``starts`` Lloyd runs from starts seeded over all vectors.
@@ -403,9 +478,9 @@ def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
     a start's centroids is at most ``tol`` times the mean feature variance. The start
     with the lowest cost then goes on alone until no vector changes its cluster (or, with
     exact ties, until an earlier assignment returns), so every vector is nearest to its
-    own cluster's mean and the kept cost is the lowest of all starts. Clusters that lose
-    all members are dropped. Empty input is an error, and so is a fit that has not
-    settled after ``max_iter`` passes.
+    own cluster's mean and the kept cost is the lowest of all starts. A cluster that loses
+    all members starts anew at a vector far from the others. Empty input is an error, and so
+    is a fit that has not settled after ``max_iter`` passes.
     """
     partitions = parallelism(usable.sparkSession)
     features = (usable.select("caption_id", "embedding")
@@ -415,35 +490,26 @@ def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
         if features.isEmpty():
             raise EmptyInput("no usable vectors to cluster")
         threshold = tol * _mean_variance(features)
-        active = seeded_starts(features, k, starts, seed)
-        k_used = max(len(centres) for centres in active.values())
-        reached: dict[int, tuple[np.ndarray, float]] = {}
-        for _ in range(max_iter):
-            moved = {}
-            for start, step in _step(features, active).items():
-                old = active[start]
-                reached[start] = (step.means, step.cost)
-                if (step.means.shape != old.shape
-                        or float(((step.means - old) ** 2).sum()) > threshold):
-                    moved[start] = step.means
-            active = moved
+        walks = {start: Walk(centres)
+                 for start, centres in seeded_starts(features, k, starts, seed).items()}
+        k_used = max(len(walk.tries[0]) for walk in walks.values())
+        for number in range(max_iter):
+            active = {start: walk for start, walk in walks.items()
+                      if walk.moved > threshold and not walk.settled}
             if not active:
                 break
-        costs = {start: cost for start, (_, cost) in reached.items()}
-        best = min(sorted(costs), key=costs.get)
-        centroids = reached[best][0]
-        seen = set()
-        for _ in range(max_iter):
-            step = _step(features, {best: centroids})[best]
-            if step.assignment in seen:
+            _advance(features, active, k_used, seed + number)
+        best = min(sorted(walks), key=lambda start: walks[start].cost)
+        walk, earlier = walks[best], set()
+        for number in range(max_iter):
+            if walk.settled or (len(walk.means) == k_used and walk.assignment in earlier):
                 break
-            seen.add(step.assignment)
-            centroids = step.means
+            earlier.add(walk.assignment)
+            _advance(features, {best: walk}, k_used, seed - 1 - number)
         else:
             raise NotConverged(f"vectors still change clusters after {max_iter} passes")
-        costs[best] = step.cost
-        return KMeansFit(centroids.tolist(), step.cost, [costs[s] for s in sorted(costs)],
-                         k_used)
+        return KMeansFit(walk.means.tolist(), walk.cost,
+                         [walks[start].cost for start in sorted(walks)], k_used)
     finally:
         features.unpersist()
 

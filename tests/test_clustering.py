@@ -95,3 +95,35 @@ def test_comparing_cluster_counts_and_assigning_new_texts(spark):
     new = spark.createDataFrame([("aab",), ("B",)], "caption string")
     found = km.assign_texts(new, earlier, embedding_udf(LetterShareEncoder, double=True))
     assert {r.caption: r.cluster_id for r in found.collect()} == {"aab": 7, "B": 3}
+
+
+def test_clusters_that_lose_all_members_start_anew(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(12, 4)) * 10
+    matrix = np.concatenate([c + rng.normal(size=(20, 4)) * 0.01 for c in centres])
+    usable = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)],
+                                   "caption_id long, embedding array<double>").cache()
+    # Two of the first centroids are so far away that no vector is near them.
+    first = np.concatenate([matrix[:10 * 20:20], [[1e3] * 4, [2e3] * 4]])
+    walks = {0: km.Walk(first)}
+    for number in range(60):
+        km._advance(usable, walks, 12, number)
+        if walks[0].settled:
+            break
+    assert len(walks[0].means) == 12
+    distance = ((matrix[:, None] - walks[0].means[None]) ** 2).sum(axis=2)
+    own = distance.argmin(axis=1)
+    assert np.allclose(walks[0].means, [matrix[own == c].mean(axis=0) for c in range(12)])
+    assert np.isclose(walks[0].cost, distance.min(axis=1).sum())
+
+
+def test_guesses_never_raise_the_cost(spark):
+    rng = np.random.default_rng(5)
+    matrix = rng.normal(size=(600, 3))
+    usable = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)],
+                                   "caption_id long, embedding array<double>").cache()
+    walks, costs = {0: km.Walk(matrix[:15])}, []
+    while not walks[0].settled:
+        km._advance(usable, walks, 15, 1)
+        costs.append(walks[0].cost)
+    assert all(later <= earlier + 1e-9 for earlier, later in zip(costs, costs[1:]))
