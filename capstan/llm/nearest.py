@@ -3,14 +3,16 @@
 Vectors gain one coordinate that gives all the same length; the nearest by inner product
 is then the nearest by Euclidean distance. Projections on Gaussian directions keep
 distances in a known way: the squared ratio of projected to true distance follows a
-chi-square distribution. A kd-tree over the projections cuts the vectors into cells. A query
-verifies projected neighbours, nearest first, and stops where the chi-square test says that
-a vector projected that far is, with the wanted confidence, no nearer than those found.
+chi-square distribution. A kd-tree over the projections cuts the vectors into cells, and these
+into leaves. A query verifies the leaves around its own projection, nearest first, and stops
+where the chi-square test says that a vector projected that far is, with the wanted confidence,
+no nearer than those found. The search starts from the best vectors of a sample, so that every
+query has its neighbours even where the test stops it early.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil, exp, factorial
 
@@ -19,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capstan.llm.storage import stored
+
 # Projected dimensions; the closed form of the chi-square test needs an even number.
 DIRECTIONS = 8
 # Rows and values of the sample that fits the tree and bounds each query's distance.
@@ -27,8 +31,8 @@ SAMPLE_VALUES = 8_000_000
 # Vectors and queries that meet in one task.
 CELL_ROWS = 8_192
 QUERY_ROWS = 4_096
-# Projected neighbours that are verified before the first test.
-FIRST_VERIFIED = 256
+# Vectors that are verified between two tests, at most.
+LEAF_ROWS = 256
 
 
 def chi_square_quantile(confidence: float, degrees: int) -> float:
@@ -115,6 +119,75 @@ def matrix(column: pa.Array, length: int) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(-1, length)
 
 
+@dataclass
+class Block:
+    """The vectors of one cell, or a part of it, in the order of its leaves."""
+
+    ids: np.ndarray
+    values: np.ndarray
+    ends: np.ndarray       # of the leaves
+    low: np.ndarray        # least and greatest projection in each leaf
+    high: np.ndarray
+
+    @classmethod
+    def grow(cls, ids: np.ndarray, values: np.ndarray, projected: np.ndarray) -> Block:
+        """Split the vectors at medians until leaves are small."""
+        leaves, waiting = [], [np.argsort(ids)]
+        while waiting:
+            rows = waiting.pop()
+            if len(rows) <= LEAF_ROWS:
+                leaves.append(rows)
+                continue
+            widest = int(np.ptp(projected[rows], axis=0).argmax())
+            order = np.argsort(projected[rows, widest], kind="stable")
+            waiting += np.array_split(rows[order], 2)
+        order = np.concatenate(leaves)
+        return cls(ids[order], values[order], np.cumsum([len(rows) for rows in leaves]),
+                   np.array([projected[rows].min(axis=0) for rows in leaves]),
+                   np.array([projected[rows].max(axis=0) for rows in leaves]))
+
+    def search(self, query: int, vector: np.ndarray, at: np.ndarray, worst: float, k: int,
+               reach: Callable[[float], float]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best vectors that may beat ``worst``.
+
+        ``at`` is the query's projection; ``reach`` is the farthest projection that the test
+        lets pass for a given worst score.
+        """
+        gaps = (np.maximum(np.maximum(self.low - at, at - self.high), 0) ** 2).sum(axis=1)
+        found, scores = [np.zeros(0, np.int64)], np.zeros(0)
+        for leaf in np.argsort(gaps, kind="stable"):
+            if gaps[leaf] > reach(worst):
+                break
+            start = self.ends[leaf - 1] if leaf else 0
+            near = self.values[start:self.ends[leaf]] @ vector
+            better = np.flatnonzero((near >= worst - 1e-9)
+                                    & (self.ids[start:self.ends[leaf]] != query))
+            if len(better):
+                found.append(start + better)
+                scores = np.concatenate([scores, near[better]])
+                if len(scores) >= k:
+                    worst = max(worst, np.partition(scores, -k)[-k])
+        rows = np.concatenate(found)[scores >= worst - 1e-9]
+        # Equal vectors get equal scores here, wherever they stand.
+        scores = (self.values[rows] * vector).sum(axis=1)
+        best = np.lexsort((self.ids[rows], -scores))[:k]
+        return self.ids[rows[best]], scores[best]
+
+
+def packed(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """One row for each value of ``keys``: the values of each column as 64-bit binaries."""
+    def pack(group: pa.Table) -> pa.Table:
+        found = {key: group[key][:1] for key in keys}
+        for name in columns:
+            column = group[name].combine_chunks()
+            values = column.flatten() if pa.types.is_list(column.type) else column
+            found[name] = pa.array([np.asarray(values).tobytes()], pa.binary())
+        return pa.table(found)
+
+    schema = ", ".join([f"{key} long" for key in keys] + [f"{name} binary" for name in columns])
+    return rows.select(*keys, *columns).groupBy(*keys).applyInArrow(pack, schema)
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                        vector_col: str = "embedding", confidence: float = 0.99,
                        seed: int = 42) -> DataFrame:
@@ -168,46 +241,41 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_col: str
                 ids, values = np.asarray(batch.column(0)), matrix(batch.column(1), length)
                 scores = values @ index.sample.T
                 scores[ids[:, None] == index.sample_ids] = -np.inf
-                worst = np.full(len(ids), -np.inf)
-                if scores.shape[1] > k:
-                    worst = np.partition(scores, -k, axis=1)[:, -k]
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                worst = np.take_along_axis(scores, best, axis=1)[:, -1]
+                if best.shape[1] < k:
+                    worst = np.full(len(ids), -np.inf)
                 reach = (values ** 2).sum(axis=1) + index.longest ** 2 - 2 * worst
                 near = index.cell_distances(index.project(values, True)) <= limit * reach[:, None]
+                known = [row[np.isfinite(found[row])] for row, found in zip(best, scores)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array(worst),
-                     pa.array([np.flatnonzero(row) for row in near], pa.list_(pa.int64()))],
-                    names=["vec_id", "vector", "worst", "cells"])
-
-    def search(data: pa.Table, queries: pa.Table) -> pa.Table:
-        found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
-        if len(data) and len(queries):
-            index = shipped.value
-            data = data.sort_by("vec_id")
-            ids, values = np.asarray(data["vec_id"]), matrix(data["vector"], length)
-            projected = index.project(values)
-            wanted = matrix(queries["vector"], length)
-            for query, vector, at, worst in zip(
-                    np.asarray(queries["vec_id"]), wanted, index.project(wanted, True),
-                    np.asarray(queries["worst"])):
-                apart = ((projected - at) ** 2).sum(axis=1)
-                apart[ids == query] = np.inf
-                base = vector @ vector + index.longest ** 2
-                first = np.argsort(apart, kind="stable")[:FIRST_VERIFIED]
-                scores = (values[first] * vector).sum(axis=1)
-                if len(scores) >= k:
-                    worst = max(worst, np.partition(scores, -k)[-k])
-                passed = np.flatnonzero(apart <= limit * (base - 2 * worst) + 1e-5)
-                passed = np.union1d(passed, first[np.isfinite(apart[first])])
-                scores = (values[passed] * vector).sum(axis=1)
-                good = scores >= worst - 1e-9
-                passed, scores = passed[good], scores[good]
-                best = np.lexsort((ids[passed], -scores))[:k]
-                found["query_id"].append(np.full(len(best), query))
-                found["vec_id"].append(ids[passed[best]])
-                found["score"].append(scores[best])
-        return pa.table({
-            name: pa.array(np.concatenate(parts) if parts else [], kind)
-            for (name, parts), kind in zip(found.items(), (pa.int64(), pa.int64(), pa.float64()))})
+                     pa.array([np.flatnonzero(row) for row in near], pa.list_(pa.int64())),
+                     pa.array([index.sample_ids[row] for row in known], pa.list_(pa.int64())),
+                     pa.array([(index.sample[row] * vector).sum(axis=1)
+                               for row, vector in zip(known, values)], pa.list_(pa.float64()))],
+                    names=["vec_id", "vector", "worst", "cells", "known", "known_scores"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shipped.value
+        for batch in batches:
+            for row in zip(*[batch.column(name) for name in (
+                    "ids", "vectors", "vec_id", "vector", "worst")]):
+                ids, values, queries, wanted, worst = (
+                    np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(
+                        row, (np.int64, np.float64, np.int64, np.float64, np.float64)))
+                values, wanted = values.reshape(-1, length), wanted.reshape(-1, length)
+                block = Block.grow(ids, values, index.project(values))
+                for query, vector, at, least in zip(queries, wanted, index.project(wanted, True),
+                                                    worst):
+                    base = vector @ vector + index.longest ** 2
+                    found, scores = block.search(
+                        query, vector, at, least, k,
+                        lambda score, base=base: limit * (base - 2 * score) + 1e-5)
+                    if len(found):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(found), query)), pa.array(found),
+                             pa.array(scores)], names=["query_id", "vec_id", "score"])
 
     # Equal vectors share a cell however many they are, so each cell has its own number of parts.
     sizes = (rows.select("vector").mapInArrow(count, "cell long, n long")
@@ -217,18 +285,27 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_col: str
         cell_parts[size.cell] = ceil(size.n / CELL_ROWS)
     parts = F.get(F.lit(cell_parts), F.col("cell").cast("int")).cast("long")
 
-    keys = ["cell", "part", "query_part"]
-    data = (rows.select("vec_id", "vector")
-            .mapInArrow(place, "vec_id long, vector array<double>, cell long")
-            .withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
-            .withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)))))
-    queries = (rows.filter("is_query").select("vec_id", "vector")
-               .mapInArrow(route, "vec_id long, vector array<double>, worst double, "
-                                  "cells array<long>")
-               .withColumn("query_part", F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)).cast("int"))
-               .withColumn("cell", F.explode("cells")).drop("cells")
-               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))))
-    found = data.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(search, schema)
+    # Vectors are packed once, whatever the number of queries, and queries in groups of bounded
+    # size that stream past them.
+    data = packed(rows.select("vec_id", "vector")
+                  .mapInArrow(place, "vec_id long, vector array<double>, cell long")
+                  .withColumn("part", F.pmod(F.xxhash64("vec_id"), parts)),
+                  ["cell", "part"], ["vec_id", "vector"]).select(
+                      "cell", "part", F.col("vec_id").alias("ids"), F.col("vector").alias("vectors"))
+    routed = stored(rows.filter("is_query").select("vec_id", "vector").mapInArrow(
+        route, "vec_id long, vector array<double>, worst double, cells array<long>, "
+               "known array<long>, known_scores array<double>"), "nearest-queries")
+    queries = packed(
+        routed.withColumn("query_part", F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)))
+        .withColumn("cell", F.explode("cells"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))),
+        ["cell", "part", "query_part"], ["vec_id", "vector", "worst"])
+    found = data.join(queries, ["cell", "part"]).mapInArrow(search, schema).union(
+        routed.select(F.col("vec_id").alias("query_id"),
+                      F.explode(F.arrays_zip("known", "known_scores")).alias("at"))
+        .select("query_id", "at.known", "at.known_scores"))
+    # The search can find vectors of the sample again.
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

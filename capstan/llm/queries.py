@@ -102,8 +102,9 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the training mixture takes."""
     sizes = stored(read_table(spark, sf_dir, "documents").select(
         "doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    return mixing.mix_sources(sizes, "size", "source", ["doc_id", "size"], SOURCE_WEIGHTS,
-                              MIX_SHARE, MOST_EPOCHS)
+    mixed = mixing.mix_sources(sizes, "size", "source", ["doc_id", "size"], SOURCE_WEIGHTS,
+                               MIX_SHARE, MOST_EPOCHS)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:

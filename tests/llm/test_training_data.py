@@ -318,6 +318,29 @@ def test_equal_vectors_are_searched_in_parts(spark, monkeypatch):
     assert found.query_id.nunique() == 10 and hits >= 45
 
 
+def test_every_query_has_all_its_neighbours(spark, monkeypatch):
+    # The sample is far smaller than the table, and most vectors look alike.
+    monkeypatch.setattr(nearest, "SAMPLE_ROWS", 300)
+    monkeypatch.setattr(nearest, "CELL_ROWS", 1000)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 50)
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(6000, 24))
+    vectors[:2000] = vectors[0] + rng.normal(size=(2000, 24)) * 1e-3
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                               "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(df, F.col("vec_id") % 30 == 0, 20).toPandas()
+    assert (found.groupby("query_id")["rank"].agg(list).map(tuple) == tuple(range(1, 21))).all()
+    assert found.query_id.nunique() == 200 and not (found.query_id == found.vec_id).any()
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(rows.vec_id))
+    assert hits >= 0.95 * 4000
+    few = nearest.nearest_neighbours(df.filter("vec_id < 5"), F.lit(True), 20)
+    assert few.count() == 20 and not few.isEmpty()
+
+
 def test_addresses_follow_the_longest_rule(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "bad.com/": "block"}
     urls = ["HTTP://A.Example.org/es/1?x", "http://example.org/en/2#y", "http://xorg/", None, "none",
