@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capstan.functions.text import model_dir, prompt_slug, style_tag, zero_pad
+from capstan.operators._util import broadcast_if_small
 
 # Denoising steps of the prompt matrix and combination jobs, the prompt-list job and
 # the checkpoint comparison, and the guidance scale all three use.
@@ -37,6 +38,30 @@ def axis(parts: DataFrame, name: str, rank_col: str, value_col: str,
     return rows.select(*columns)
 
 
+# Ordinals that are numbered in one task.
+ORDINALS_PER_RANGE = 10_000
+
+
+def long_axis(parts: DataFrame, name: str, rank_col: str, value_col: str,
+              size_col: str | None = None) -> DataFrame:
+    """``axis`` for any number of values: each range of ordinals is numbered by itself, from
+    the number of values in the ranges before it."""
+    ranges = F.floor(F.col("ordinal") / ORDINALS_PER_RANGE)
+    rows = (parts.filter((F.col("axis") == name) & F.col("value").isNotNull())
+            .dropDuplicates(["axis", "ordinal"]).withColumn("_range", ranges))
+    everything = Window.partitionBy()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(  # one row a range
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(everything).alias("_all"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy("ordinal"))
+    columns = [(F.col("_before") + inside - 1).cast("int").alias(rank_col),
+               F.col("value").alias(value_col)]
+    if size_col:
+        columns.append(F.col("_all").cast("int").alias(size_col))
+    return rows.join(offsets, "_range").select(*columns)
+
+
 def prompt_matrix(parts: DataFrame, keep_style: bool = False) -> DataFrame:
     """Subjects x settings with the rank-0 style: prompt 'subject style setting'."""
     subjects = axis(parts, "subject", "subj", "subject")
@@ -80,7 +105,7 @@ def prompt_list_requests(parts: DataFrame, columns: int = 2) -> DataFrame:
 
 def parameter_sweep(parts: DataFrame, settings: DataFrame) -> DataFrame:
     """Every prompt x step count x guidance scale, numbered prompt-major."""
-    prompts = axis(parts, "prompt", "prompt_rank", "prompt")
+    prompts = long_axis(parts, "prompt", "prompt_rank", "prompt")
     steps = axis(settings, "steps", "step_rank", "steps", "int", size_col="n_steps")
     guidance = axis(settings, "guidance", "guidance_rank", "guidance", "double",
                     size_col="n_guidance")
@@ -94,8 +119,8 @@ def parameter_sweep(parts: DataFrame, settings: DataFrame) -> DataFrame:
 def checkpoint_sweep(parts: DataFrame, settings: DataFrame) -> DataFrame:
     """Every saved checkpoint x comparison prompt at 32 steps, guidance 7.5."""
     checkpoints = axis(settings, "checkpoint", "checkpoint_rank", "checkpoint", "bigint")
-    prompts = axis(parts, "checkpoint_prompt", "prompt_rank", "prompt", size_col="n_prompts")
-    grid = checkpoints.crossJoin(F.broadcast(prompts))
+    prompts = long_axis(parts, "checkpoint_prompt", "prompt_rank", "prompt", "n_prompts")
+    grid = prompts.crossJoin(broadcast_if_small(checkpoints))
     return grid.select(
         (F.col("checkpoint_rank") * F.col("n_prompts") + F.col("prompt_rank"))
         .cast("int").alias("idx"),

@@ -3,12 +3,13 @@
 Expensive intermediate results (model outputs, sampled corpora) are written to a
 table in the shared checkpoint folder and read back, so a lost executor costs a
 re-read rather than a re-run of the model, and iterative stages see a short lineage.
-A job that is run again in the same work folder takes up its finished steps, so a work folder
-belongs to one input and one set of parameters.
+A job that is run again in the same work folder takes up its finished steps. The folder keeps
+the job's input files and parameters, and a run with others is an error.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -41,6 +42,23 @@ def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return spark.read.schema(df.schema).parquet(folder)
 
 
+class OtherParameters(ValueError):
+    """A work folder holds the steps of a job with another input or other parameters."""
+
+
+def keep_to(work_dir: str, source: DataFrame, **parameters) -> None:
+    """Record what the steps in ``work_dir`` are made from, or raise if it isn't that."""
+    files = sorted(source.inputFiles())
+    made_from = parameters | {"columns": source.columns, "files": files}
+    record = source.sparkSession.createDataFrame([(json.dumps(made_from, sort_keys=True),)],
+                                                 "made_from string")
+    earlier = json.loads(materialize(record, os.path.join(work_dir, "made_from")).first()[0])
+    changed = [name for name in sorted(made_from) if earlier.get(name) != made_from[name]]
+    if changed:
+        raise OtherParameters(f"{work_dir} holds the steps of a run with other "
+                              f"{', '.join(changed)}; use another work folder")
+
+
 # ---------------------------------------------------------------- clustering
 
 @dataclass
@@ -67,6 +85,9 @@ def cluster_captions(captions: DataFrame, work_dir: str, *, n: int = 50_000, k:
     ``captions`` has caption_id, image_id, caption (one row per caption_id, no nulls).
     With ``sample`` false the rows are used as given (already taken upstream).
     """
+    # Rows that were taken upstream can come to lie in more files when a stream goes on.
+    keep_to(work_dir, captions if sample else captions.sparkSession.range(0), n=n, k=k,
+            starts=starts, seed=seed)
     chosen = smp.seeded_sample(captions, n, seed) if sample else captions
     chosen = materialize(chosen, os.path.join(work_dir, "captions"))
     if chosen.limit(1).count() == 0:
@@ -192,6 +213,7 @@ def training_examples(corpus: DataFrame, work_dir: str, *, layout: str = "nested
     each epoch's batch plan says. Rows whose image can't be decoded after all are left out and
     kept in the folder ``undecodable``.
     """
+    keep_to(work_dir, corpus, layout=layout, n=n, epochs=epochs, batch_size=batch_size, seed=seed)
     rows = materialize(
         training_rows(corpus, os.path.join(work_dir, "quarantine"), layout, n, seed, abort,
                       codec_factory),

@@ -101,3 +101,14 @@ def test_training_batches_carry_each_images_pixels_flipped_as_drawn(spark, scrat
     features = jobs.training_feature_cache(tables, scratch)
     assert features.count() == 20
     assert spark.read.parquet(scratch + "/latents").count() == 1
+
+
+def test_a_work_folder_keeps_to_its_parameters(spark, scratch):
+    captions = jobs.eligible_captions(_corpus(spark), "nested")
+    jobs.cluster_captions(captions, scratch, n=30, k=3, starts=2)
+    with pytest.raises(jobs.OtherParameters, match="other k, seed;"):
+        jobs.cluster_captions(captions, scratch, n=30, k=4, starts=2, seed=1)
+    _corpus(spark).write.parquet(scratch + "/corpus")
+    stored = jobs.eligible_captions(spark.read.parquet(scratch + "/corpus"), "nested")
+    with pytest.raises(jobs.OtherParameters, match="other files;"):
+        jobs.cluster_captions(stored, scratch, n=30, k=3, starts=2)
