@@ -9,6 +9,7 @@ the job's input files and parameters, and a run with others is an error.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Callable
@@ -27,6 +28,7 @@ from capstan.operators import reports as rep
 from capstan.operators import sampling as smp
 from capstan.operators import sheets
 from capstan.operators import validation as val
+from capstan.operators._util import parallelism
 from capstan.session import path_exists, step_folder
 from capstan.sources.assignments_csv import (read_assignments_any_id,
                                              write_assignments_csv)
@@ -42,6 +44,33 @@ def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def bucketed(df: DataFrame, path: str, key: str) -> DataFrame:
+    """``materialize`` as a table in buckets by ``key``, which joins on it without a shuffle.
+
+    ``df`` should be partitioned by ``key`` into ``bucket_count`` partitions, so that every
+    task writes one bucket. The table is registered in the session's catalog, under a name made
+    from its folder.
+    """
+    spark = df.sparkSession
+    folder, finished = step_folder(spark, path)
+    name = "capstan_" + hashlib.sha256(folder.encode()).hexdigest()[:24]
+    buckets = bucket_count(spark, path)
+    if not finished:
+        df.write.bucketBy(buckets, key).option("path", folder).saveAsTable(name)
+    elif not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}"
+                            for field in df.schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) "
+                  f"INTO {buckets} BUCKETS LOCATION '{folder}'")
+    return spark.table(name)
+
+
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """Buckets of the table at ``path``: the task slots there were when it was first made."""
+    slots = spark.createDataFrame([(parallelism(spark),)], "buckets int")
+    return materialize(slots, f"{path}-buckets").first()[0]
+
+
 class OtherParameters(ValueError):
     """A work folder holds the steps of a job with another input or other parameters."""
 
@@ -218,8 +247,10 @@ def training_examples(corpus: DataFrame, work_dir: str, *, layout: str = "nested
         training_rows(corpus, os.path.join(work_dir, "quarantine"), layout, n, seed, abort,
                       codec_factory),
         os.path.join(work_dir, "rows"))
-    images = materialize(img.training_crops(corpus, codec_factory, rows),
-                         os.path.join(work_dir, "images"))
+    spark, images_path = corpus.sparkSession, os.path.join(work_dir, "images")
+    images = bucketed(img.training_crops(corpus, codec_factory, rows,
+                                         bucket_count(spark, images_path)),
+                      images_path, "image_id")
     # A codec can accept an image's header and still fail on its pixels.
     failed = images.filter(F.col("pixels").isNull()).select("image_id")
     broken = materialize(rows.join(failed, "image_id", "left_semi").withColumn(
@@ -238,15 +269,27 @@ def training_examples(corpus: DataFrame, work_dir: str, *, layout: str = "nested
     return TrainingTables(examples, images.filter(F.col("pixels").isNotNull()), batches)
 
 
+# An image with more than this part of all training rows is joined by broadcast.
+COMMON_IMAGES = 64
+
+
 def training_batches(tables: TrainingTables) -> DataFrame:
     """The rows of every batch with pixels, token ids and mask together.
 
     Each image is mirrored where its epoch's draw for that row says so. Pixels are 8-bit
-    crops, which ``images.crop_tensor`` turns into tensors; they are joined last and not
-    shuffled after that.
+    crops, which ``images.crop_tensor`` turns into tensors. They stay in their buckets, and the
+    batch plan comes to them; the few images with a large share of all rows are sent to every
+    task instead, so that their rows needn't meet in one.
     """
     planned = tables.batches.join(tables.examples, "caption_id")
-    return planned.join(tables.images, "image_id").select(
+    total = tables.examples.count()
+    common = [row.image_id for row in tables.examples.groupBy("image_id").count()
+              .filter(F.col("count") * COMMON_IMAGES > total).collect()]  # fewer than that many
+    is_common = F.col("image_id").isin(common)
+    rare = planned.filter(~is_common).hint("shuffle_hash").join(tables.images, "image_id")
+    both = rare if not common else rare.unionByName(planned.filter(is_common).join(
+        F.broadcast(tables.images.filter(is_common)), "image_id"))
+    return both.select(
         "epoch", "batch_id", "pos", "caption_id", "image_id", "flip", "input_ids",
         "attention_mask", img.flipped("pixels", "flip").alias("pixels"))
 

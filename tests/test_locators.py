@@ -108,3 +108,23 @@ def test_rows_whose_image_fails_late_are_set_aside(spark, scratch):
         jobs.training_examples(corpus, scratch + "/abort", codec_factory=Hesitant, abort=True)
     assert renders.render_latest(spark.createDataFrame(
         [], "path string, modification_time timestamp, length long, content binary")).count() == 0
+
+
+def test_batches_meet_their_pixels_without_a_shuffle(spark, scratch):
+    rng = np.random.default_rng(2)
+    pictures = [encode_rgb(rng.integers(0, 255, (5, 7, 3)).astype(np.uint8)) for _ in range(90)]
+    # Image 0 has a third of all rows, the others one each.
+    rows = [((pictures[i], None), i, i, ("x", None, None)) for i in range(90)]
+    rows += [((pictures[0], None), 0, 100 + i, ("y", None, None)) for i in range(45)]
+    corpus = spark.createDataFrame(rows, NESTED_SCHEMA)
+    for folder in (scratch, scratch):  # the second run finds the tables of the first
+        tables = jobs.training_examples(corpus, folder)
+        batches = jobs.training_batches(tables)
+        plan = plan_of(batches)
+        assert not moving_steps(plan, "pixels"), plan
+        found = {r.caption_id: bytes(r.pixels) for r in batches.collect()}
+        assert len(found) == batches.count() == 135
+        spark.catalog.clearCache()
+        for table in spark.catalog.listTables():
+            if table.name.startswith("capstan_"):
+                spark.sql(f"DROP TABLE {table.name}")  # external: the files stay
