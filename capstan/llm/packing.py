@@ -11,6 +11,7 @@ schedule is two distributed running totals, without a task that sees a whole que
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -24,16 +25,11 @@ from pyspark.sql import functions as F
 from capstan.llm.running_totals import hash_range, with_running_total
 from capstan.llm.storage import stored
 
-# Characters that end a run of text for byte-level tokenizers.
-BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-# A word before a full stop or comma, else a run of text, each with the space before it, or
-# white space, whose last character stands alone if text follows. Byte-level splitting never
-# joins characters of two such parts.
-RUN = re.compile(f" ?[{LATIN}]+(?=[.,])| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]")
-# Entries of the memo of one Python worker, and characters of the longest run in it.
-MEMO_RUNS = 800_000
-MEMO_CHARACTERS = 64
+# How byte-level tokenizers split a text, with runs that never give characters back.
+SPLIT = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
+# No token crosses a single space from the left, so that long texts can be cut there.
+CUT = re.compile(r"(?<=\S) (?=\S)")
+BLOCK_CHARACTERS = 1 << 22
 # Parts of a queue that are summed in separate tasks, and rounds in a part of the order.
 RANGE_BITS = 12
 ROUNDS_PER_PART = 4096
@@ -41,44 +37,66 @@ ROUNDS_PER_PART = 4096
 BATCH_BYTES = 1 << 24
 
 
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable characters of Latin-1 stand for themselves, the others for the rest in turn.
+    """
+    plain = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(plain))
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class TokenIds:
-    """Token ids of texts as little-endian 32-bit integers, ended by ``end_id``."""
+    """Token ids of texts as little-endian 32-bit integers, ended by ``end_id``.
 
-    def __init__(self, tokenizer_file: str, end_id: int):
-        import json
+    The ids are those of the tokenizer file. Where it describes a byte-level BPE whose merges
+    are numbered in their order, a faster encoder with the same vocabulary finds them.
+    """
 
+    def __init__(self, tokenizer_file: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         with open(tokenizer_file, encoding="utf-8") as handle:
             parts = json.load(handle)
-        split = parts.get("pre_tokenizer") or {}
-        self.by_run = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                       and not split.get("add_prefix_space") and not parts.get("normalizer"))
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
-        self.end = self.packed([end_id])
-        self.memo: dict[str, bytes] = {}
-
-    @staticmethod
-    def packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        self.fast = self.fast_encoding(parts)
+        self.end = np.array([end_id], "<u4").tobytes()
+
+    def fast_encoding(self, parts: dict):
+        """The encoder for ordinary text, or None if the file asks for anything else."""
+        import tiktoken
+
+        split, model = parts.get("pre_tokenizer") or {}, parts["model"]
+        if (split.get("type") != "ByteLevel" or not split.get("use_regex", True)
+                or split.get("add_prefix_space") or parts.get("normalizer")
+                or model.get("type", "BPE") != "BPE" or model.get("dropout")
+                or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")):
+            return None
+        vocabulary = model["vocab"]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        merged = [vocabulary[left + right] for left, right in merges]
+        if any(later <= earlier for earlier, later in zip(merged, merged[1:])):
+            return None
+        of = byte_values()
+        ranks = {bytes(of[c] for c in token): number for token, number in vocabulary.items()
+                 if token not in self.special}
+        return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks,
+                                 special_tokens={})
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
-        if not self.by_run or any(token in text for token in self.special):
-            return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
-        runs = RUN.findall(text)
-        found = list(map(self.memo.get, runs))
-        if None in found:
-            missing = [i for i, ids in enumerate(found) if ids is None]
-            if len(self.memo) > MEMO_RUNS:
-                self.memo = {}
-            encoded = self.tokenizer.encode_batch_fast([runs[i] for i in missing],
-                                                       add_special_tokens=False)
-            for i, encoding in zip(missing, encoded):
-                found[i] = self.packed(encoding.ids)
-                if len(runs[i]) <= MEMO_CHARACTERS:
-                    self.memo[runs[i]] = found[i]
+        if self.fast is None or any(token in text for token in self.special):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array(ids, "<u4").tobytes() + self.end
+        found, at = [], 0
+        while at < len(text):
+            cut = CUT.search(text, at + BLOCK_CHARACTERS)
+            end = cut.start() if cut else len(text)
+            found.append(self.fast.encode_to_numpy(text[at:end], disallowed_special=())
+                         .astype("<u4").tobytes())
+            at = end
         return b"".join(found) + self.end
 
 
@@ -108,27 +126,28 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str, te
                     held += len(ids[-1])
                 rows = batch.slice(start, len(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(counts, pa.int64()),
+                    [rows.column(0), rows.column(1), rows.column(3), pa.array(counts, pa.int64()),
                      pa.array(wide), pa.array(ids, pa.binary())],
-                    names=["id", "source", "doc_tokens", "wide", "ids"])
+                    names=["id", "source", "draw", "doc_tokens", "wide", "ids"])
                 start += len(ids)
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                       F.col(text_col).alias("text"))
-    encoded = rows.mapInArrow(
-        encode, f"id {kind}, source string, doc_tokens long, wide boolean, ids binary")
+                       F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("draw"))
+    encoded = rows.mapInArrow(encode, f"id {kind}, source string, draw long, doc_tokens long, "
+                                      "wide boolean, ids binary")
     return stored(encoded.withColumn("row_id", F.monotonically_increasing_id()), "token-ids")
 
 
 def schedule(queued: DataFrame, length: int, shares: dict[str | None, float] | None) -> DataFrame:
     """Place documents in one stream: ``row_id, start_at`` (tokens before it).
 
-    ``queued`` has ``row_id, source, doc_tokens``. ``shares`` are target proportions of
+    ``queued`` has ``row_id, source, doc_tokens, draw``; a queue is in the order of ``draw``, a
+    hash of the document, so reruns place documents alike. ``shares`` are target proportions of
     tokens by source; by default each source's own share of all tokens, so that all
     queues end together. A source without a share is served last.
     """
-    keyed = queued.select("row_id", "doc_tokens", F.concat(
+    keyed = queued.select("row_id", "doc_tokens", F.col("draw").alias("_random"), F.concat(
         F.when(F.col("source").isNull(), "-").otherwise("+"),
         F.coalesce("source", F.lit(""))).alias("queue"))
     totals = keyed.groupBy("queue").agg(F.sum("doc_tokens").alias("_queue_tokens"))
@@ -141,8 +160,7 @@ def schedule(queued: DataFrame, length: int, shares: dict[str | None, float] | N
                               for q, w in given.items()], F.lit(1e-9))
     credits = totals.select("queue", (credit * length).alias("_credit"))
 
-    order = (keyed.withColumn("_random", F.xxhash64("row_id"))
-             .withColumn("_range", hash_range("_random", RANGE_BITS)))
+    order = keyed.withColumn("_range", hash_range("_random", RANGE_BITS))
     in_queue = with_running_total(order, "doc_tokens", ["queue"], "_range",
                                   ["_random", "row_id"], "_queued")
     sent = (in_queue.join(credits, "queue")
@@ -168,7 +186,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int =
     a piece. Only the last sequence can need padding. Rows with equal ids are packed each.
     """
     tokens = tokenised(docs, tokenizer_file, end_id, id_col, text_col, source_col)
-    places = schedule(tokens.select("row_id", "source", "doc_tokens"), length, shares)
+    places = schedule(tokens.select("row_id", "source", "doc_tokens", "draw"), length, shares)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

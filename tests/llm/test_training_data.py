@@ -178,13 +178,29 @@ def test_packed_pieces_rebuild_every_document(docs, texts, nothing):
         assert row.offset == used.get(row.sequence_id, 0)
         used[row.sequence_id] = row.offset + row.length
     assert sorted(used.values())[1:] == [64] * (len(used) - 1)
+    again = packing.pack(docs.repartition(7), path, length=64).collect()
+    assert sorted(again, key=str) == sorted(rows, key=str)
     assert packing.pack(nothing, path).count() == 0
 
 
+def test_token_ids_are_the_tokenizers_own(monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_CHARACTERS", 20)
+    ids = packing.TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 0)
+    assert ids.fast is not None
+    rng = random.Random(12)
+    parts = ["a", "Z", "é", "ß", "中", "\U0001F600", "0", "٣", "½", " ", "  ", "\n", "\t", "\x0b",
+             "\x1c", "\x85", "\xa0", "\u2028", "\u3000", "\u200b", "'s", "'ll", "'", "’", ".", "--",
+             " the", "ing", "\u0301", "\0", "_", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(4000)]
+    for text in [*texts, "x" * 50_000, " " * 5000, "ab" * 9 + " "]:
+        plain = ids.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.encode(text), "<u4").tolist() == [*plain, 0], repr(text[:99])
+
+
 def test_sequences_follow_the_target_mixture(spark):
     queued = spark.range(3000).select(
         F.col("id").alias("row_id"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"),
-        (F.col("id") % 50 + 1).alias("doc_tokens"))
+        (F.col("id") % 50 + 1).alias("doc_tokens"), F.xxhash64("id").alias("draw"))
     placed = packing.schedule(queued, 1000, {"a": 1.0, "b": 1.0}).join(queued, "row_id").toPandas()
     early = placed[placed.start_at < 20_000]
     share = early[early.source == "a"].doc_tokens.sum() / early.doc_tokens.sum()
