@@ -83,12 +83,13 @@ def around(hits: np.ndarray, words: int) -> np.ndarray:
 
 def repeated_windows(rows: DataFrame, windows: Callable[..., Windows], buckets: int,
                      indexed: bool) -> DataFrame:
-    """Windows that documents share: ``id, keys`` (arrays of 64-bit keys, several per id).
+    """Windows that documents share: ``id, keys`` (packed 64-bit keys, several rows per id).
 
     ``windows`` makes a document's windows from its columns after ``id``. With ``indexed``,
-    keys are short, and a document is told those it shares with another if one of the two
-    has the key as an indexed block. Without, keys are whole hashes, and a document is told
-    those that a document with a smaller id has.
+    keys are short, and a document is told those of its own indexed blocks that another
+    document has anywhere. Without, keys are whole hashes, and a document is told those that
+    a document with a smaller id has. A bucket answers with one row per repeated window, so
+    answers grow with the repeats, however many buckets there are.
     """
     def entries(ids: list[int], found: list[Windows]) -> Iterator[tuple]:
         order = np.argsort(np.array(ids, np.int64), kind="stable")
@@ -102,8 +103,9 @@ def repeated_windows(rows: DataFrame, windows: Callable[..., Windows], buckets:
             is_shared, is_block = np.zeros((2, len(first)), bool)
             is_shared[same[shared]] = True
             is_block[same[blocks]] = True
-            blocks[first] = is_block
-            shared = is_shared[same]
+            shared = is_shared[same] & blocks
+            # Whoever is told here needs no answer from the bucket.
+            blocks[first] = is_block & ~is_shared
         yield from told(owner[shared], keys[shared])
         first.sort()
         high = keys[first] >> np.uint64(32)
@@ -124,6 +126,12 @@ def repeated_windows(rows: DataFrame, windows: Callable[..., Windows], buckets:
         for number, part in zip(ids.tolist(), np.split(keys[order], starts[1:])):
             yield number % buckets, number, part.tobytes(), None, None, None
 
+    def one_by_one(owner: np.ndarray, keys: np.ndarray) -> pa.Table:
+        ends = np.arange(len(keys) + 1, dtype=np.int32) * 8
+        packed = pa.Array.from_buffers(pa.binary(), len(keys), [
+            None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(keys))])
+        return pa.table({"id": pa.array(owner, pa.int64()), "keys": packed})
+
     names = ["bucket", "id", "keys", "holders", "counts", "blocks"]
     types = [pa.int64(), pa.int64()] + [pa.binary()] * 4
 
@@ -149,8 +157,7 @@ def repeated_windows(rows: DataFrame, windows: Callable[..., Windows], buckets:
             yield table(list(entries(ids, found)))
 
     def meet(group: pa.Table) -> pa.Table:
-        answers = [(row["id"], row["keys"]) for row in group.filter(
-            pc.is_valid(group["id"])).select(["id", "keys"]).to_pylist()]
+        answers = group.filter(pc.is_valid(group["id"])).select(["id", "keys"])
         packed = group.filter(pc.is_null(group["id"])).to_pylist()
         if packed:
             keys = np.concatenate([np.frombuffer(row["keys"], "<u4" if indexed else "<u8")
@@ -169,14 +176,12 @@ def repeated_windows(rows: DataFrame, windows: Callable[..., Windows], buckets:
                 blocks = np.concatenate([np.unpackbits(
                     np.frombuffer(row["blocks"], np.uint8),
                     count=int(np.frombuffer(row["counts"], "<i4").sum())) for row in packed])
-                hit = ((least != np.maximum.reduceat(owner, starts))
-                       & (np.maximum.reduceat(blocks[order], starts) > 0))
-                shared = np.repeat(hit, sizes)
+                hit = least != np.maximum.reduceat(owner, starts)
+                shared = np.repeat(hit, sizes) & (blocks[order] > 0)
             else:
                 shared = owner > np.repeat(least, sizes)
-            answers += [row[1:3] for row in told(owner[shared], keys[shared])]
-        return pa.table({"id": pa.array([a[0] for a in answers], pa.int64()),
-                         "keys": pa.array([a[1] for a in answers], pa.binary())})
+            answers = pa.concat_tables([answers, one_by_one(owner[shared], keys[shared])])
+        return answers
 
     sent = rows.mapInArrow(send, "bucket long, id long, keys binary, holders binary, "
                                  "counts binary, blocks binary")
