@@ -18,12 +18,8 @@ from pyspark.sql import functions as F
 from capstan.llm.storage import stored
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Segments of a path that a template tells apart; the rest is one wildcard.
-LEVELS = 6
-# A segment stays literal if so many of its host's pages have it at the same place in the
-# path, or in small hosts, if more than one page and this share of them have it.
+# A segment stays literal if so many of its host's pages have it at the same place in the path.
 LITERAL_PAGES = 3
-LITERAL_SHARE = 0.04
 # Pages that the next level up counts for when a share is smoothed.
 PRIOR_PAGES = 5.0
 # Standard errors between two templates' shares from which they stay apart.
@@ -57,13 +53,28 @@ def smoothed(pages: str, allowed: str, prior: Column) -> Column:
 
 def literal_segments(parts: DataFrame) -> DataFrame:
     """``host, place, segment`` of the segments that stay literal in a host's templates."""
-    seen = parts.select("host", F.posexplode("segments").alias("place", "segment"))
-    counts = seen.groupBy("host", "place", "segment").agg(F.count(F.lit(1)).alias("n"))
-    small = counts.groupBy("host", "place").agg(F.sum("n").alias("total")).filter(
-        F.col("total") * LITERAL_SHARE < LITERAL_PAGES)
-    return (counts.filter("n > 1").join(small, ["host", "place"], "left")
-            .filter((F.col("n") >= LITERAL_PAGES) | (F.col("n") >= LITERAL_SHARE * F.col("total")))
-            .select("host", "place", "segment"))
+    return (parts.groupBy("host", "place", "segment").agg(F.sum("pages").alias("n"))
+            .filter(F.col("n") >= LITERAL_PAGES).select("host", "place", "segment"))
+
+
+def path_templates(pages: DataFrame) -> DataFrame:
+    """``host, path, template, shape`` of every distinct address in ``pages``.
+
+    A template has ``*`` in place of each segment that isn't literal; its shape has ``?`` in
+    place of each that is. Both are as deep as the path.
+    """
+    parts = stored(pages.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages")).select(
+        "host", "path", "pages", F.posexplode_outer(F.slice(F.split("path", "/"), 2, 1 << 30))
+        .alias("place", "segment")), "url-segments")
+    literals = literal_segments(parts.filter("segment is not null")).withColumn(
+        "literal", F.lit(True))
+    step = F.struct("place", F.when(F.col("literal"), F.col("segment")).otherwise("*")
+                    .alias("part"), F.when(F.col("literal"), "?").otherwise("*").alias("kind"))
+    steps = F.sort_array(F.collect_list(F.when(F.col("segment").isNotNull(), step)))
+    return (parts.join(literals, ["host", "place", "segment"], "left")
+            .groupBy("host", "path").agg(steps.alias("steps"))
+            .select("host", "path", F.array_join("steps.part", "/").alias("template"),
+                    F.array_join("steps.kind", "/").alias("shape")))
 
 
 def directory_shares(templates: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -73,8 +84,9 @@ def directory_shares(templates: DataFrame, hosts: DataFrame) -> DataFrame:
     the host; directories without labels pass on what is above them.
     """
     depth = F.size(F.split("template", "/"))
-    above = F.slice(F.array(*[F.substring_index("template", "/", n) for n in range(1, LEVELS)]),
-                    F.lit(1), depth - 1)
+    # Hashes, as the names of all directories of a deep path would be long.
+    above = F.when(depth > 1, F.transform(F.sequence(F.lit(1), depth - 1), lambda n: F.xxhash64(
+        F.call_function("substring_index", F.col("template"), F.lit("/"), n))))
     steps = templates.select("host", "template", "labelled", "allowed",
                              F.posexplode(above).alias("place", "directory"))
     known = steps.filter("labelled > 0").groupBy("host", "directory").agg(
@@ -144,28 +156,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     """
     host, path = address_parts(F.col(url_col))
     parts = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
-    segments = F.slice(F.split("path", "/"), 2, LEVELS)
-    ruled = parts.select("*", longest_rule(F.col("host"), F.col("path"), rules).alias("rule"),
-                         segments.alias("segments"))
+    ruled = parts.select("*", longest_rule(F.col("host"), F.col("path"), rules).alias("rule"))
     verdict = reduce(lambda other, rule: F.when(F.col("rule") == rule, F.lit(rules[rule]))
                      .otherwise(other), rules, F.lit(None).cast("string"))
-    literals = stored(literal_segments(ruled), "url-segments")
-    placed = ruled
-    for place in range(LEVELS):
-        at_place = literals.filter(F.col("place") == place).select(
-            F.col("host").alias("_host"), F.col("segment").alias(f"_literal{place}"))
-        placed = placed.join(at_place, (F.col("host") == F.col("_host")) & (
-            F.get("segments", F.lit(place)) == F.col(f"_literal{place}")), "left").drop("_host")
-
-    def written(literal) -> Column:
-        return F.concat_ws("/", *[
-            F.when(F.col(f"_literal{place}").isNotNull(), literal(F.col(f"_literal{place}")))
-            .when(F.get("segments", F.lit(place)).isNotNull(), "*") for place in range(LEVELS)])
-
-    placed = stored(placed.select(
-        id_col, "host", "path", "rule", verdict.alias("ruled"),
-        written(lambda segment: segment).alias("template"),
-        written(lambda segment: F.lit("?")).alias("shape")), "url-templates")
+    placed = stored(ruled.join(path_templates(parts), ["host", "path"]).select(
+        id_col, "host", "path", "rule", verdict.alias("ruled"), "template", "shape"),
+        "url-templates")
     templates = placed.groupBy("host", "template").agg(
         F.min("shape").alias("shape"), F.count("ruled").alias("labelled"),
         F.count_if(F.col("ruled") == "allow").alias("allowed"))
