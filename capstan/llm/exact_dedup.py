@@ -47,11 +47,15 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     space; null counts as empty. Returns ``id_col, keep_id, group_size, kept,
     text_sha256`` and ``text_hash``. The smallest id of a group stays, once, even if its
     row is repeated. Null ids come after all others.
+
+    However many copies a text has, they are added up where they are read, and they meet the
+    group's result in joins that nothing follows on the same key, so Spark may split them.
     """
     text = single_spaced(F.col(text_col))
     entries = stored(docs.select(
         F.col(id_col).alias("_id"), text.alias("_text")).select(
-            "_id", F.xxhash64("_text").alias("text_hash"),
+            "_id", F.monotonically_increasing_id().alias("_row"),
+            F.xxhash64("_text").alias("text_hash"),
             F.sha2("_text", 256).alias("text_sha256")), "text-index-entries")
 
     hashes = entries.groupBy("text_hash").agg(F.count(F.lit(1)).alias("_n"))
@@ -62,8 +66,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .sortWithinPartitions("bucket", "text_hash"), "text-index")
 
     # Only texts whose hash occurs again can have a copy; their bytes decide.
-    repeated = (entries.join(index.filter("_n > 1").select("text_hash", "bucket"), "text_hash")
-                .select("_id", "bucket", "text_hash").distinct())
+    repeated = entries.select("_id", "text_hash").distinct().join(
+        index.filter("_n > 1").select("text_hash", "bucket"), "text_hash")
     compared = (docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
                 .join(repeated, F.col("_doc").eqNullSafe(F.col("_id")))
                 .select("_id", "bucket", "text_hash", single_spaced(F.col("_text")).alias("_text"))
@@ -73,15 +77,19 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
               .select("text_hash", F.sha2("_text", 256).alias("text_sha256"),
                       "keep_id", "group_size"))
 
-    first = Window.partitionBy("text_hash", "text_sha256", "_id").orderBy("_id")
-    grouped = (entries.join(chains, ["text_hash", "text_sha256"], "left")
-               .withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("_id"))
-                           .otherwise(F.col("keep_id")))
-               .withColumn("_nth", F.row_number().over(first)))
+    # Ids can repeat, so the row that stays is told by its place in the index's entries.
+    first = (entries.groupBy("text_hash", "text_sha256")
+             .agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("_first"),
+                  F.count(F.lit(1)).alias("_n"))
+             .filter("_n > 1")
+             .select("text_hash", "text_sha256", F.col("_first._row").alias("_kept_row")))
+    groups = chains.join(first, ["text_hash", "text_sha256"])
+    grouped = entries.join(groups, ["text_hash", "text_sha256"], "left")
+    alone = F.col("group_size").isNull()
     return grouped.select(
-        F.col("_id").alias(id_col), "keep_id",
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("_id").eqNullSafe(F.col("keep_id")) & (F.col("_nth") == 1)).alias("kept"),
+        F.col("_id").alias(id_col), F.when(alone, F.col("_id")).otherwise(F.col("keep_id"))
+        .alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        (alone | (F.col("_row") == F.col("_kept_row"))).alias("kept"),
         "text_sha256", "text_hash")
 
 
