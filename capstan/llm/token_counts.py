@@ -23,6 +23,19 @@ SPACED_WORD = re.compile(" +[^ ]*")
 # Entries of the memo of one Python worker, and characters of the longest word in it.
 MEMO_WORDS = 400_000
 MEMO_CHARACTERS = 64
+# Characters of a text that are cut into words at once, about.
+PIECE_CHARACTERS = 1 << 20
+WORD_START = re.compile("[^ ] ")
+
+
+def pieces(text: str, size: int = PIECE_CHARACTERS) -> Iterator[str]:
+    """A text in pieces that start with a run of spaces, so that no word is cut."""
+    start = 0
+    while start < len(text):
+        cut = WORD_START.search(text, start + size)
+        end = cut.end() - 1 if cut else len(text)
+        yield text[start:end]
+        start = end
 
 
 class WordCounter:
@@ -53,7 +66,10 @@ class WordCounter:
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        words = SPACED_WORD.findall(" " + text.replace(MARK, " "))
+        return sum(map(self.count_piece, pieces(" " + text.replace(MARK, " "))))
+
+    def count_piece(self, piece: str) -> int:
+        words = SPACED_WORD.findall(piece)
         counts = list(map(self.memo.get, words))
         total = sum(filter(None, counts))
         if None in counts:
