@@ -83,6 +83,13 @@ def test_one_row_of_a_repeated_row_stays(docs, texts):
     assert kept.count() == len(plain)
 
 
+def test_one_of_many_equal_rows_without_an_id_stays(spark):
+    rows = spark.createDataFrame([(None, "same"), (None, "same"), (3, "same"), (3, "same"),
+                                  (None, "other"), (None, "other")], "doc_id long, text string")
+    found = exact_dedup.find_copies(rows).filter("kept")
+    assert sorted((row.keep_id or 0, row.group_size) for row in found.collect()) == [(0, 2), (3, 4)]
+
+
 def test_full_buckets_split(spark):
     hashes = spark.range(4000).select(F.xxhash64("id").alias("text_hash"))
     slots = exact_dedup.directory(hashes, bits=8, capacity=100)
@@ -129,7 +136,11 @@ def test_components_of_a_long_chain(spark):
     assert len(roots) == 199 and {r.root for r in roots} == {0}
 
 
-def test_repeated_passages_match_all_windows(docs, texts, nothing):
+@pytest.mark.parametrize("held", [None, 500])
+def test_repeated_passages_match_all_windows(docs, texts, nothing, monkeypatch, held):
+    if held:  # many batches and buckets
+        monkeypatch.setattr(substring_dedup, "BATCH_WINDOWS", held)
+        monkeypatch.setattr(substring_dedup, "BUCKET_WINDOWS", held)
     first = {}
     for i in sorted(texts):
         words = words_of(texts[i])
@@ -162,6 +173,15 @@ def test_token_counts_are_the_models_own(docs, texts, nothing):
     assert token_counts.count_tokens(nothing, path, 100).count() == 0
 
 
+def test_long_texts_are_counted_in_pieces():
+    text = " a  bc d   " + "e" * 9 + " f "
+    for size in range(1, 12):
+        found = list(token_counts.pieces(text, size))
+        assert "".join(found) == text
+        assert all(piece[0] == " " for piece in found)
+    assert len(list(token_counts.pieces(text, 1))) == 6
+
+
 def test_packed_pieces_rebuild_every_document(docs, texts, nothing):
     from tokenizers import Tokenizer
 
@@ -378,6 +398,25 @@ def test_templates_with_blocked_labels_reject_their_other_pages(spark):
     assert {(r.template, r.verdict) for r in found} == {("cart/*", "block"), ("read/*", "allow")}
 
 
+def test_deep_directories_are_judged_apart(spark):
+    deep = "/".join("abcdefg")
+    urls = [f"http://x.com/{deep}/{part}/{n}" for part in ("good", "bad", "rest")
+            for n in range(30)]
+    rules = {f"x.com/{deep}/good/1": "allow", f"x.com/{deep}/bad/1": "block"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {row.path: row for row in url_filter.judge_urls(pages, rules).collect()}
+    assert found[f"/{deep}/good/25"].verdict == "allow"
+    assert found[f"/{deep}/bad/25"].verdict == "block"
+
+
+def test_very_deep_and_empty_paths_have_a_verdict(spark):
+    urls = ["http://x.com" + "/a" * 3000, "http://x.com" + "/a" * 3000, "http://x.com",
+            "http://x.com/", None, "", "x.com/a", "://", "http:///a//b"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge_urls(pages, {"x.com/": "allow"}).collect()
+    assert len(found) == len(urls) and all(row.verdict for row in found)
+
+
 def test_small_directories_are_judged_apart(spark):
     rules = {"com/fr/": "allow", "com/de/": "block"}
     urls = [f"http://big.com/{part}/{n}" for part, pages in (("fr", 100), ("de", 30), ("it", 30))
