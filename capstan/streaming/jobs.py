@@ -28,7 +28,7 @@ from capstan.operators._util import broadcast_if_small
 from capstan.operators.captions import caption_column
 from capstan.operators.locators import located, settled, stored
 from capstan.plans.jobs import cluster_captions
-from capstan.session import path_exists
+from capstan.session import is_folder, path_exists
 from capstan.sources.corpus import LAYOUT_SCHEMAS
 
 VECTOR_SCHEMA = T.StructType([T.StructField("caption_id", T.LongType()),
@@ -44,11 +44,17 @@ LISTING_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Parquet files arriving in ``folder`` (matching ``file_glob``) as a stream.
+
+    If ``file_glob`` names a table that is itself a folder of files, all of its files arrive.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    table = os.path.join(folder, file_glob)
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", file_glob).parquet(folder)
 
 
 def run_available(writer) -> None:

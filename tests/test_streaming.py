@@ -11,7 +11,8 @@ from capstan.operators import clustering as km
 from capstan.operators.captions import extract_captions
 from capstan.operators.validation import record_validate
 from capstan.operators.renders import render_latest
-from capstan.sources.corpus import NESTED_SCHEMA
+from capstan.plans import from_tables as q
+from capstan.sources.corpus import LIST_SCHEMA, NESTED_SCHEMA
 from capstan.streaming import jobs as st
 
 
@@ -36,6 +37,15 @@ def test_captions_resume_without_loss_or_repeats(spark, scratch):
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_a_table_stored_as_a_folder_of_files_arrives_whole(spark, scratch):
+    src = os.path.join(scratch, "in")
+    _corpus(spark, range(30)).repartition(3).write.parquet(f"{src}/some.parquet")
+    _corpus(spark, range(30, 40)).write.parquet(f"{src}/other.parquet")
+    got = st.stream_captions(spark, src, scratch + "/out", scratch + "/chk",
+                             file_glob="some.parquet", max_files_per_trigger=2)
+    assert sorted(row.caption_id for row in got.collect()) == list(range(30))
+
+
 def test_limited_stream_takes_n_distinct(spark, scratch):
     src = os.path.join(scratch, "in")
     _corpus(spark, list(range(12)) * 2).write.parquet(src)
@@ -115,3 +125,11 @@ def test_limited_embedding_stream_stops_at_n_across_restarts(spark, scratch):
     second = st.stream_embed(spark, os.path.join(src, "*"), out, chk, limit=5)
     assert second.count() == 5 and second.select("caption_id").distinct().count() == 5
     assert second.filter(F.col("caption_id").isin(1, 2, 3)).count() == 3
+
+
+def test_vectors_in_a_folder_of_files_are_assigned(spark, scratch):
+    rows = [(i, [float(i % 4), 1.0]) for i in range(20)]
+    spark.createDataFrame(rows, st.VECTOR_SCHEMA).repartition(3).write.parquet(
+        f"{scratch}/caption_vectors.parquet")
+    got = q.stream_assign_clusters(spark, scratch, k=4).collect()
+    assert sorted((row.cluster_id, row.rows) for row in got) == [(i, 5) for i in range(4)]
