@@ -133,3 +133,10 @@ def test_vectors_in_a_folder_of_files_are_assigned(spark, scratch):
         f"{scratch}/caption_vectors.parquet")
     got = q.stream_assign_clusters(spark, scratch, k=4).collect()
     assert sorted((row.cluster_id, row.rows) for row in got) == [(i, 5) for i in range(4)]
+
+
+def test_captions_in_a_folder_of_files_are_extracted(spark, scratch):
+    _corpus(spark, range(30)).repartition(3).write.parquet(f"{scratch}/caption_records.parquet")
+    got = q.stream_captions(spark, scratch).collect()
+    assert sorted(map(tuple, got)) == [
+        (i, i // 2, f"caption {i}" if i % 5 else None) for i in range(30)]
