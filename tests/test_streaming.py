@@ -140,3 +140,9 @@ def test_captions_in_a_folder_of_files_are_extracted(spark, scratch):
     got = q.stream_captions(spark, scratch).collect()
     assert sorted(map(tuple, got)) == [
         (i, i // 2, f"caption {i}" if i % 5 else None) for i in range(30)]
+
+
+def test_captions_in_a_folder_of_files_are_embedded(spark, scratch):
+    _corpus(spark, range(30)).repartition(3).write.parquet(f"{scratch}/caption_records.parquet")
+    got = q.stream_embed(spark, scratch).collect()
+    assert sorted(row.caption_id for row in got) == [i for i in range(30) if i % 5]
