@@ -146,3 +146,11 @@ def test_captions_in_a_folder_of_files_are_embedded(spark, scratch):
     _corpus(spark, range(30)).repartition(3).write.parquet(f"{scratch}/caption_records.parquet")
     got = q.stream_embed(spark, scratch).collect()
     assert sorted(row.caption_id for row in got) == [i for i in range(30) if i % 5]
+
+
+def test_assignments_in_a_folder_of_files_are_counted(spark, scratch):
+    rows = [(i, "text", i % 3) for i in range(30)]
+    spark.createDataFrame(rows, st.ASSIGNMENT_SCHEMA).repartition(3).write.parquet(
+        f"{scratch}/caption_clusters.parquet")
+    got = q.stream_cluster_sizes(spark, scratch).collect()
+    assert sorted(map(tuple, got)) == [(0, 10), (1, 10), (2, 10)]
