@@ -154,3 +154,13 @@ def test_assignments_in_a_folder_of_files_are_counted(spark, scratch):
         f"{scratch}/caption_clusters.parquet")
     got = q.stream_cluster_sizes(spark, scratch).collect()
     assert sorted(map(tuple, got)) == [(0, 10), (1, 10), (2, 10)]
+
+
+def test_listings_in_a_folder_of_files_are_indexed(spark, scratch):
+    rows = [(f"runs/run_000001/combos/all_combo_{i % 5:03d}.png", dt.datetime(2024, 1, 1 + i), 1,
+             bytes([i])) for i in range(20)]
+    spark.createDataFrame(rows, st.LISTING_SCHEMA).repartition(3).write.parquet(
+        f"{scratch}/render_outputs.parquet")
+    got = q.stream_render_index(spark, scratch).collect()
+    assert sorted((row.content, row.versions) for row in got) == [
+        (bytes([i]), 4) for i in range(15, 20)]
