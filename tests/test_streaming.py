@@ -164,3 +164,12 @@ def test_listings_in_a_folder_of_files_are_indexed(spark, scratch):
     got = q.stream_render_index(spark, scratch).collect()
     assert sorted((row.content, row.versions) for row in got) == [
         (bytes([i]), 4) for i in range(15, 20)]
+
+
+def test_annotations_in_folders_of_files_are_validated(spark, scratch):
+    _corpus(spark, range(9)).repartition(3).write.parquet(f"{scratch}/caption_records.parquet")
+    spark.createDataFrame([(None, i, i, ["text"]) for i in range(6)], LIST_SCHEMA).repartition(
+        2).write.parquet(f"{scratch}/caption_lists.parquet")
+    got = q.stream_validate_quarantine(spark, scratch).collect()
+    assert sorted((row.layout, row.caption_id) for row in got) == [
+        ("list", i) for i in range(6)] + [("nested", i) for i in range(9)]
