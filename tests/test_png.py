@@ -113,6 +113,16 @@ def test_a_window_of_a_resized_image_equals_that_part_of_the_whole():
     assert np.array_equal(part, whole[5:45, 10:50])
 
 
+def test_an_image_is_resized_in_few_products_of_many_rows(monkeypatch):
+    products, weigh = [], png._cubic
+    monkeypatch.setattr(png, "_cubic", lambda x: products.append(x.shape) or weigh(x))
+    ramp = np.repeat(np.arange(0, 200, 20, dtype=np.uint8), 30).reshape(10, 10, 3)
+    out = png.resize_bicubic(ramp, 250, 250)
+    assert len(products) <= 40
+    assert (np.diff(out[25:-25, :, 0].astype(int), axis=0) >= 0).all()
+    assert out[112, 0, 0] == 80 and out[137, 9, 2] == 100
+
+
 def test_flipping_mirrors_each_row(spark):
     pixels = np.random.default_rng(7).integers(0, 256, (3, 256, 256), dtype=np.uint8)
     frame = spark.createDataFrame([(1, pixels.tobytes(), True), (2, pixels.tobytes(), False)],
