@@ -21,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -105,6 +105,8 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
 
 # Values held at once while near ties are scored exactly (64 MB).
 EXACT_BLOCK_VALUES = 8_000_000
+# Rows that are compared with all centroids at once, few enough for a processor's cache.
+SCORED_ROWS = 1024
 
 
 def nearest_centroids(matrix: np.ndarray, centroids: np.ndarray):
@@ -118,13 +120,19 @@ def nearest_centroids(matrix: np.ndarray, centroids: np.ndarray):
     n = matrix.shape[0]
     if n == 0:
         return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.float64)
-    x2 = np.einsum("nd,nd->n", matrix, matrix)
     c2 = np.einsum("kd,kd->k", centroids, centroids)
-    approx = x2[:, None] + c2[None, :] - 2.0 * (matrix @ centroids.T)
-    best = np.argmin(approx, axis=1)
-    slack = 1e-9 * (x2 + c2.max()) + 1e-12
-    unclear = np.nonzero((approx <= (approx[np.arange(n), best] + slack)[:, None])
-                         .sum(axis=1) > 1)[0]
+    slack = 1e-9 * (np.einsum("nd,nd->n", matrix, matrix) + c2.max()) + 1e-12
+    best, lead = np.empty(n, np.int64), np.empty(n)
+    for low in range(0, n, SCORED_ROWS):
+        # |x|^2 is the same for all centroids, so it is left out of the comparison.
+        approx = matrix[low:low + SCORED_ROWS] @ (-2.0 * centroids.T)
+        approx += c2
+        rows, first = np.arange(len(approx)), approx.argmin(axis=1)
+        least = approx[rows, first]
+        approx[rows, first] = np.inf
+        best[low:low + SCORED_ROWS] = first
+        lead[low:low + SCORED_ROWS] = approx.min(axis=1) - least
+    unclear = np.nonzero(lead <= slack)[0]
     block = max(1, EXACT_BLOCK_VALUES // max(centroids.size, 1))
     for low in range(0, len(unclear), block):
         rows = unclear[low:low + block]
@@ -203,13 +211,6 @@ class KMeansFit:
     k: int
 
 
-PARTIAL_SCHEMA = T.StructType([
-    T.StructField("start", T.IntegerType()), T.StructField("cluster_id", T.IntegerType()),
-    T.StructField("members", T.LongType()), T.StructField("cost", T.DoubleType()),
-    T.StructField("member_hash", T.LongType()),
-    T.StructField("total", T.ArrayType(T.DoubleType()))])
-
-
 def _mixed(ids: np.ndarray, salt: int = 0) -> np.ndarray:
     """Well-spread unsigned 64-bit hashes of integer ids."""
     x = ids.astype(np.int64).view(np.uint64) + np.uint64(salt % 2 ** 64)
@@ -218,47 +219,30 @@ def _mixed(ids: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _list_array(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as an Arrow list column."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(
-        pa.array(np.arange(rows + 1, dtype=np.int32) * width), pa.array(matrix.ravel()))
-
+def _blocks(vectors: DataFrame | RDD) -> RDD:
+    """The vectors as pairs of an id array and a matrix, which a pass takes as they are.
 
-def _partial_sums(features: DataFrame, centroid_sets: dict[int, np.ndarray]) -> DataFrame:
-    """Per task, start and nearest centroid: member count, cost, vector sum and the
-    XOR of the members' hashed ids, which tells whether the members are the same."""
-    sets = {s: np.asarray(c, dtype=np.float64) for s, c in centroid_sets.items()}
+    Rows are packed batch by batch; vectors that are in blocks already are returned unchanged.
+    """
+    if isinstance(vectors, RDD):
+        return vectors
 
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc = {s: (np.zeros(len(c), np.int64), np.zeros(len(c)),
-                   np.zeros(len(c), np.uint64), np.zeros_like(c)) for s, c in sets.items()}
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = _as_matrix(batch.column("embedding"))
-            if matrix.shape[0] == 0:
-                continue
-            hashes = _mixed(batch.column("caption_id").to_numpy())
-            for start, cents in sets.items():
-                best, dist = nearest_centroids(matrix, cents)
-                k = cents.shape[0]
-                counts, costs, members, sums = acc[start]
-                counts += np.bincount(best, minlength=k)
-                costs += np.bincount(best, weights=dist, minlength=k)
-                np.bitwise_xor.at(members, best, hashes)
-                onehot = np.zeros((k, matrix.shape[0]))
-                onehot[best, np.arange(matrix.shape[0])] = 1.0
-                sums += onehot @ matrix
-        for start, (counts, costs, members, sums) in acc.items():
-            used = np.nonzero(counts)[0]
-            if len(used):
+            if batch.num_rows:
+                ids = batch.column("caption_id").to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(used), start, np.int32)),
-                     pa.array(used.astype(np.int32)), pa.array(counts[used]),
-                     pa.array(costs[used]), pa.array(members[used].view(np.int64)),
-                     _list_array(sums[used])],
-                    names=PARTIAL_SCHEMA.names)
+                    [pa.array([ids.tobytes()]),
+                     pa.array([_as_matrix(batch.column("embedding")).tobytes()])],
+                    names=["ids", "vectors"])
 
-    return features.select("caption_id", "embedding").mapInArrow(kernel, PARTIAL_SCHEMA)
+    def unpack(row) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.frombuffer(row.ids, np.int64)
+        return ids, np.frombuffer(row.vectors, np.float64).reshape(len(ids), -1)
+
+    packed = vectors.select("caption_id", "embedding").mapInArrow(
+        pack, "ids binary, vectors binary")
+    return packed.rdd.map(unpack)
 
 
 @dataclass
@@ -273,40 +257,51 @@ class Step:
     assignment: tuple
 
 
-def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per start and cluster from the partial rows that meet in a task."""
-    totals: dict[tuple[int, int], list] = {}
-    for batch in batches:
-        rows = zip(*[batch.column(i).to_pylist() for i in range(5)], _as_matrix(batch.column(5)))
-        for start, cluster, members, cost, member_hash, total in rows:
-            row = totals.setdefault((start, cluster), [0, 0.0, 0, np.zeros(len(total))])
-            row[0] += members
-            row[1] += cost
-            row[2] ^= member_hash
-            row[3] += total
-    if totals:
-        starts, clusters = zip(*totals)
-        members, costs, hashes, sums = zip(*totals.values())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(starts, pa.int32()), pa.array(clusters, pa.int32()), pa.array(members),
-             pa.array(costs), pa.array(hashes), _list_array(np.array(sums))],
-            names=PARTIAL_SCHEMA.names)
-
-
-def _step(features: DataFrame, centroid_sets: dict[int, np.ndarray]) -> dict[int, Step]:
-    """One Lloyd step for every start, summed by Spark; k rows per start come back."""
-    rows = (_partial_sums(features, centroid_sets).repartition("start", "cluster_id")
-            .mapInArrow(_added_up, PARTIAL_SCHEMA).toArrow().sort_by(
-                [("start", "ascending"), ("cluster_id", "ascending")]))
-    starts, clusters, members, costs, hashes = (
-        rows.column(name).to_numpy() for name in PARTIAL_SCHEMA.names[:5])
-    means = _as_matrix(rows.column("total")) / members[:, None] if len(members) else []
+# Partial results that are brought together in one go; more are added up in tasks first.
+DIRECT_PARTS = 64
+
+
+def _combined(parts: RDD, add):
+    """All partial results, one per task, put together by ``add``."""
+    return parts.treeReduce(add, depth=1 if parts.getNumPartitions() <= DIRECT_PARTS else 2)
+
+
+def _step(vectors: DataFrame | RDD, centroid_sets: dict[int, np.ndarray]) -> dict[int, Step]:
+    """One Lloyd step for every start, summed by Spark; k rows per start come back.
+
+    Each task adds up, per start and nearest centroid, its members' count, cost and vectors
+    and the XOR of their hashed ids, which tells whether the members are the same.
+    """
+    sets = {s: np.asarray(c, dtype=np.float64) for s, c in centroid_sets.items()}
+
+    def partial(blocks: Iterator) -> Iterator[dict[int, tuple]]:
+        totals = {s: (np.zeros(len(c), np.int64), np.zeros(len(c)),
+                      np.zeros(len(c), np.uint64), np.zeros_like(c)) for s, c in sets.items()}
+        for ids, matrix in blocks:
+            hashes = _mixed(ids)
+            for start, cents in sets.items():
+                best, dist = nearest_centroids(matrix, cents)
+                k = cents.shape[0]
+                counts, costs, members, sums = totals[start]
+                counts += np.bincount(best, minlength=k)
+                costs += np.bincount(best, weights=dist, minlength=k)
+                np.bitwise_xor.at(members, best, hashes)
+                onehot = np.zeros((k, matrix.shape[0]))
+                onehot[best, np.arange(matrix.shape[0])] = 1.0
+                sums += onehot @ matrix
+        yield totals
+
+    def added(one: dict[int, tuple], other: dict[int, tuple]) -> dict[int, tuple]:
+        return {s: (one[s][0] + other[s][0], one[s][1] + other[s][1],
+                    one[s][2] ^ other[s][2], one[s][3] + other[s][3]) for s in one}
+
     found = {}
-    for start in np.unique(starts).tolist():
-        own = slice(*np.searchsorted(starts, [start, start + 1]))
-        found[start] = Step(means[own], members[own].astype(np.float64), clusters[own],
-                            float(costs[own].sum()),
-                            tuple(zip(members[own].tolist(), hashes[own].tolist())))
+    for start, totals in _combined(_blocks(vectors).mapPartitions(partial), added).items():
+        used = np.nonzero(totals[0])[0]
+        members, costs, hashes, sums = (part[used] for part in totals)
+        if len(used):
+            found[start] = Step(sums / members[:, None], members.astype(np.float64), used,
+                                float(costs.sum()), tuple(zip(members.tolist(), hashes.tolist())))
     return found
 
 
@@ -331,13 +326,7 @@ def _plus_plus(candidates: np.ndarray, weights: np.ndarray, k: int,
     return candidates[chosen]
 
 
-DRAW_SCHEMA = T.StructType([T.StructField("start", T.IntegerType()),
-                            T.StructField("key", T.DoubleType()),
-                            T.StructField("caption_id", T.LongType()),
-                            T.StructField("embedding", T.ArrayType(T.DoubleType()))])
-
-
-def _drawn(features: DataFrame, chosen: dict[int, np.ndarray | None], n: int, salt: int
+def _drawn(vectors: DataFrame | RDD, chosen: dict[int, np.ndarray | None], n: int, salt: int
            ) -> dict[int, np.ndarray]:
     """n vectors per start, drawn over all vectors without replacement.
 
@@ -346,43 +335,37 @@ def _drawn(features: DataFrame, chosen: dict[int, np.ndarray | None], n: int, sa
     ``-log(u) / weight`` with u from its hashed id, and the n smallest keys win: each
     task returns its own n smallest, so one pass over the data is enough.
     """
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = {start: None for start in chosen}
-        for batch in batches:
-            matrix = _as_matrix(batch.column("embedding"))
-            ids = batch.column("caption_id").to_numpy()
+    def smallest(one: dict[int, tuple], other: dict[int, tuple]) -> dict[int, tuple]:
+        kept = one | other
+        for start in one.keys() & other.keys():
+            keys, ids, rows = map(np.concatenate, zip(one[start], other[start]))
+            first = np.lexsort((ids, keys))[:n]
+            kept[start] = keys[first], ids[first], rows[first]
+        return kept
+
+    def draw(blocks: Iterator) -> Iterator[dict[int, tuple]]:
+        kept: dict[int, tuple] = {}
+        for ids, matrix in blocks:
             for start, centres in chosen.items():
                 weight = (np.ones(len(ids)) if centres is None
                           else nearest_centroids(matrix, centres)[1])
                 u = (_mixed(ids, _draw_salt(salt, start)) >> np.uint64(11)) + np.uint64(1)
                 some = np.nonzero(weight > 0)[0]
                 keys = -np.log(u[some] / 2.0 ** 53) / weight[some]
-                found = (keys, ids[some], matrix[some])
-                if kept[start] is not None:
-                    found = tuple(np.concatenate(pair) for pair in zip(kept[start], found))
-                first = np.lexsort((found[1], found[0]))[:n]
-                kept[start] = tuple(part[first] for part in found)
-        for start, found in kept.items():
-            if found is not None and len(found[0]):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found[0]), start, np.int32)), pa.array(found[0]),
-                     pa.array(found[1]), _list_array(found[2])], names=DRAW_SCHEMA.names)
+                first = np.lexsort((ids[some], keys))[:n]
+                kept = smallest(kept, {start: (keys[first], ids[some][first],
+                                               matrix[some[first]])})
+        yield kept
 
-    order = Window.partitionBy("start").orderBy("key", "caption_id")
-    rows = (features.select("caption_id", "embedding").mapInArrow(kernel, DRAW_SCHEMA)
-            .withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= n)
-            .select("start", "_r", "embedding").collect())
-    out: dict[int, list] = {}
-    for row in sorted(rows, key=lambda r: (r["start"], r["_r"])):
-        out.setdefault(row["start"], []).append(row["embedding"])
-    return {start: np.array(vectors, dtype=np.float64) for start, vectors in out.items()}
+    found = _combined(_blocks(vectors).mapPartitions(draw), smallest)
+    return {start: rows for start, (_, _, rows) in sorted(found.items()) if len(rows)}
 
 
 def _draw_salt(salt: int, start: int) -> int:
     return int(_mixed(np.array([salt * 1_000_003 + start]))[0])
 
 
-def seeded_starts(features: DataFrame, k: int, starts: int, seed: int, rounds: int = 4
+def seeded_starts(features: DataFrame | RDD, k: int, starts: int, seed: int, rounds: int = 4
                   ) -> dict[int, np.ndarray]:
     """min(k, distinct vectors) initial centres per start, seeded from all vectors.
 
@@ -405,10 +388,11 @@ def seeded_starts(features: DataFrame, k: int, starts: int, seed: int, rounds: i
             for start, step in _step(features, drawn).items()}
 
 
-def _mean_variance(features: DataFrame) -> float:
-    """Mean over dimensions of the per-dimension variance (one aggregate)."""
-    row = features.select(Summarizer.variance(array_to_vector("embedding")).alias("v")).first()
-    return float(np.mean(row["v"].toArray()))
+def _mean_variance(vectors: RDD, near: np.ndarray) -> float:
+    """Mean over dimensions of the per-dimension variance; ``near`` is any of the vectors."""
+    mean = _step(vectors, {0: near[None]})[0].means
+    around = _step(vectors, {0: mean})[0]
+    return around.cost / max(around.sizes[0] - 1, 1) / len(near)
 
 
 # Earlier passes from which the next centroids are extrapolated.
@@ -454,7 +438,7 @@ class Walk:
                 self.tries.append(guess.reshape(centres.shape))
 
 
-def _advance(features: DataFrame, walks: dict[int, Walk], k: int, salt: int) -> None:
+def _advance(features: DataFrame | RDD, walks: dict[int, Walk], k: int, salt: int) -> None:
     """One pass over the data for all walks; clusters without members get new centres."""
     sets = {2 * start + i: centres for start, walk in walks.items()
             for i, centres in enumerate(walk.tries)}
@@ -483,15 +467,15 @@ def kmeans_fit(usable: DataFrame, k: int = 50, starts: int = 10, seed: int = 42,
     is a fit that has not settled after ``max_iter`` passes.
     """
     partitions = parallelism(usable.sparkSession)
-    features = (usable.select("caption_id", "embedding")
-                .repartition(partitions, "caption_id").sortWithinPartitions("caption_id")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    features = _blocks(usable.select("caption_id", "embedding")
+                       .repartition(partitions, "caption_id").sortWithinPartitions("caption_id")
+                       ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if features.isEmpty():
             raise EmptyInput("no usable vectors to cluster")
-        threshold = tol * _mean_variance(features)
         walks = {start: Walk(centres)
                  for start, centres in seeded_starts(features, k, starts, seed).items()}
+        threshold = tol * _mean_variance(features, walks[0].tries[0][0])
         k_used = max(len(walk.tries[0]) for walk in walks.values())
         for number in range(max_iter):
             active = {start: walk for start, walk in walks.items()

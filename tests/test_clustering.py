@@ -127,3 +127,16 @@ def test_guesses_never_raise_the_cost(spark):
         km._advance(usable, walks, 15, 1)
         costs.append(walks[0].cost)
     assert all(later <= earlier + 1e-9 for earlier, later in zip(costs, costs[1:]))
+
+
+def test_a_pass_over_packed_vectors_sums_the_same_in_few_or_many_parts(spark):
+    matrix = np.random.default_rng(6).normal(size=(500, 3))
+    usable = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)],
+                                   "caption_id long, embedding array<double>")
+    own = ((matrix[:, None] - matrix[None, :7]) ** 2).sum(axis=2).argmin(axis=1)
+    for parts in (3, km.DIRECT_PARTS + 6):
+        blocks = km._blocks(usable.repartition(parts))
+        assert sum(len(ids) for ids, _ in blocks.collect()) == 500
+        step = km._step(blocks, {0: matrix[:7]})[0]
+        assert step.sizes.tolist() == np.bincount(own).tolist()
+        assert np.allclose(step.means, [matrix[own == c].mean(axis=0) for c in range(7)])
