@@ -173,3 +173,9 @@ def test_annotations_in_folders_of_files_are_validated(spark, scratch):
     got = q.stream_validate_quarantine(spark, scratch).collect()
     assert sorted((row.layout, row.caption_id) for row in got) == [
         ("list", i) for i in range(6)] + [("nested", i) for i in range(9)]
+
+
+def test_captions_in_a_folder_of_files_are_clustered(spark, scratch):
+    _corpus(spark, range(30)).repartition(3).write.parquet(f"{scratch}/caption_records.parquet")
+    got = q.cluster_captions_streaming(spark, scratch, k=2, starts=2).collect()
+    assert sorted(row.caption_id for row in got) == [i for i in range(30) if i % 5]
