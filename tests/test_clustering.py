@@ -140,3 +140,24 @@ def test_a_pass_over_packed_vectors_sums_the_same_in_few_or_many_parts(spark):
         step = km._step(blocks, {0: matrix[:7]})[0]
         assert step.sizes.tolist() == np.bincount(own).tolist()
         assert np.allclose(step.means, [matrix[own == c].mean(axis=0) for c in range(7)])
+
+
+def test_cluster_counts_share_passes_of_one_task_per_slot(spark, monkeypatch):
+    frame = _vectors(spark, np.random.default_rng(7).normal(size=(400, 3)))
+    tasks, combined = [], km._combined
+    monkeypatch.setattr(km, "parallelism", lambda _: 5 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(km, "_combined", lambda parts, add: (
+        tasks.append(parts.getNumPartitions()), combined(parts, add))[1])
+    alone = []
+    for k in (5, 9):
+        tasks.clear()
+        fit = km.kmeans_fit(frame, k, starts=2)
+        alone.append((fit.k, len(tasks)))
+    tasks.clear()
+    both = km.kmeans_fits(frame, [5, 9], starts=2)
+    assert [fit.k for fit in both] == [5, 9] == [k for k, _ in alone]
+    assert len(tasks) < sum(passes for _, passes in alone)
+    assert max(tasks) <= spark.sparkContext.defaultParallelism
+    for fit in both:
+        found = km.fitted_clusters(frame, fit).orderBy("cluster_id").collect()
+        assert np.allclose([row.centroid for row in found], fit.centroids)
