@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from capstan.operators import clustering as km
 from capstan.operators.inference import LetterShareEncoder, embedding_udf
+from capstan.plans import from_tables
 
 
 def _vectors(spark, points):
@@ -161,3 +162,16 @@ def test_cluster_counts_share_passes_of_one_task_per_slot(spark, monkeypatch):
     for fit in both:
         found = km.fitted_clusters(frame, fit).orderBy("cluster_id").collect()
         assert np.allclose([row.centroid for row in found], fit.centroids)
+
+
+def test_the_kept_clusters_of_a_vector_sample_are_their_vectors_means(spark, scratch):
+    points = np.random.default_rng(8).normal(size=(300, 3)).astype(np.float32)
+    _vectors(spark, points).write.parquet(f"{scratch}/caption_vectors.parquet")
+    rows = from_tables.cluster_vectors_sample(spark, scratch, n=200, k=6, starts=2).collect()
+    ids = np.array([row.caption_id for row in rows])
+    own = np.array([row.cluster_id for row in rows])
+    assert len(set(ids)) == 200 and set(own) == set(range(6))
+    means = np.array([points[ids[own == c]].astype(float).mean(axis=0) for c in range(6)])
+    distance = ((points[ids][:, None] - means) ** 2).sum(axis=2)
+    assert np.allclose(distance.min(axis=1), [row.distance for row in rows])
+    assert np.allclose(distance[np.arange(200), own], distance.min(axis=1))
