@@ -128,3 +128,25 @@ def test_batches_meet_their_pixels_without_a_shuffle(spark, scratch):
         for table in spark.catalog.listTables():
             if table.name.startswith("capstan_"):
                 spark.sql(f"DROP TABLE {table.name}")  # external: the files stay
+
+
+def small_corpus(spark, images: int):
+    rng = np.random.default_rng(4)
+    pictures = [encode_rgb(rng.integers(0, 255, (5, 7, 3)).astype(np.uint8))
+                for _ in range(images)]
+    return spark.createDataFrame([((pictures[i // 2], None), i // 2, i, ("x", None, None))
+                                  for i in range(2 * images)], NESTED_SCHEMA)
+
+
+def test_pixels_are_not_read_to_plan_batches(spark, scratch, monkeypatch):
+    plans, materialize = [], jobs.materialize
+
+    def noted(df, path, *more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, path, *more)
+
+    monkeypatch.setattr(jobs, "materialize", noted)
+    tables = jobs.training_examples(small_corpus(spark, 20), scratch)
+    assert tables.batches.count() == 40 and tables.images.columns == ["image_id", "pixels"]
+    assert any("decoded" in plan for plan in plans)
+    assert not [plan for plan in plans if "pixels" in plan]
