@@ -4,6 +4,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +151,14 @@ def test_pixels_are_not_read_to_plan_batches(spark, scratch, monkeypatch):
     assert tables.batches.count() == 40 and tables.images.columns == ["image_id", "pixels"]
     assert any("decoded" in plan for plan in plans)
     assert not [plan for plan in plans if "pixels" in plan]
+
+
+def test_crops_are_stored_in_small_row_groups(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "GROUP_ROWS", 2)
+    tables = jobs.training_examples(small_corpus(spark, 40), scratch)
+    assert jobs.training_batches(tables).count() == 80
+    footers = [pq.read_metadata(file.removeprefix("file://"))
+               for file in tables.images.inputFiles()]
+    assert sum(footer.num_rows for footer in footers) == 40
+    assert max(footer.row_group(i).num_rows for footer in footers
+               for i in range(footer.num_row_groups)) == 2
