@@ -162,3 +162,11 @@ def test_crops_are_stored_in_small_row_groups(spark, scratch, monkeypatch):
     assert sum(footer.num_rows for footer in footers) == 40
     assert max(footer.row_group(i).num_rows for footer in footers
                for i in range(footer.num_row_groups)) == 2
+
+
+def test_captions_meet_their_images_latents_without_a_shuffle(spark, scratch):
+    tables = jobs.training_examples(small_corpus(spark, 90), scratch)
+    features = jobs.training_feature_cache(tables, scratch)
+    plan = plan_of(features)
+    assert not moving_steps(plan, "latent_mean"), plan
+    assert features.select("caption_id").distinct().count() == features.count() == 180
