@@ -175,3 +175,31 @@ def test_the_kept_clusters_of_a_vector_sample_are_their_vectors_means(spark, scr
     distance = ((points[ids][:, None] - means) ** 2).sum(axis=2)
     assert np.allclose(distance.min(axis=1), [row.distance for row in rows])
     assert np.allclose(distance[np.arange(200), own], distance.min(axis=1))
+
+
+def test_slow_starts_settle_in_fewer_passes_with_guesses(spark, monkeypatch):
+    points = np.random.default_rng(9).uniform(size=(3000, 2))
+    usable, passes, step = _vectors(spark, points).cache(), [], km._step
+    monkeypatch.setattr(km, "_step", lambda *args: (passes.append(1), step(*args))[1])
+    fit = km.kmeans_fit(usable, k=12, starts=4)
+    guided = len(passes)
+    monkeypatch.setattr(km, "REACHES", ())
+    km.kmeans_fit(usable, k=12, starts=4)
+    assert guided < 0.8 * (len(passes) - guided)
+    distance = ((points[:, None] - np.array(fit.centroids)) ** 2).sum(axis=2)
+    own = distance.argmin(axis=1)
+    assert np.allclose(fit.centroids, [points[own == c].mean(axis=0) for c in range(12)])
+    assert np.isclose(fit.cost, distance.min(axis=1).sum())
+    assert fit.cost <= min(fit.start_costs) + 1e-9
+
+
+def test_a_task_of_a_pass_reads_one_stored_partition(spark, monkeypatch):
+    stored, combined = spark.sparkContext._jsc.getPersistentRDDs, km._combined
+    earlier, partitions = set(stored()), []
+    monkeypatch.setattr(km, "parallelism", lambda _: 5 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(km, "_combined", lambda parts, add: (
+        partitions.extend((rdd.getNumPartitions(), parts.getNumPartitions())
+                          for number, rdd in dict(stored()).items() if number not in earlier),
+        combined(parts, add))[1])
+    km.kmeans_fit(_vectors(spark, np.random.default_rng(10).normal(size=(200, 3))), 4, starts=2)
+    assert partitions and all(kept == tasks for kept, tasks in partitions)
